@@ -59,7 +59,7 @@ class Lake:
         return f"`{self.db(layer)}`.`{table}`"
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.db(layer))
+        return self.spark.catalog.tableExists(f"{self.db(layer)}.{table}")
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
