@@ -111,8 +111,13 @@ class Lake:
                .saveAsTable(full))
             return
         cols = self.read(layer, table).columns
-        (df.select(*cols).write.option("partitionOverwriteMode", "dynamic")
-           .insertInto(full, overwrite=True))
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            df.select(*cols).write.insertInto(full, overwrite=True)
+        finally:
+            self.spark.conf.set(key, before)
 
     # -- layered loaders -------------------------------------------------------
     def bronze_ingest(self, tables: Mapping[str, DataFrame],
