@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakemart.functions.money import money_sum
 from lakemart.operators.cleaning import drop_incomplete
 from lakemart.operators.dedupe import distinct_rows, smallest_per_key
 from lakemart.plans.layers import Lake
@@ -92,7 +93,7 @@ def seller_review(fact: DataFrame) -> DataFrame:
 
 def seller_revenue(fact: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` sellers with the largest summed line value; ties by seller id."""
-    per = fact.groupBy("seller_id").agg(F.sum("total_price").alias("total_revenue"))
+    per = fact.groupBy("seller_id").agg(money_sum("total_price").alias("total_revenue"))
     return _top(per, "total_revenue", "seller_id", k)
 
 
@@ -104,7 +105,7 @@ def most_sold_products(fact: DataFrame, k: int = 100) -> DataFrame:
 
 def top_customers_by_spend(fact: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` customers with the largest summed line value; ties by customer id."""
-    per = fact.groupBy("customer_id").agg(F.sum("total_price").alias("total_spend"))
+    per = fact.groupBy("customer_id").agg(money_sum("total_price").alias("total_spend"))
     return _top(per, "total_spend", "customer_id", k)
 
 

@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.functions.money import money_avg, money_sum
 from lakemart.functions.rules import stock_status
 from lakemart.operators.dedupe import distinct_rows, newest_per_key
 from lakemart.plans.layers import Lake
@@ -91,7 +92,7 @@ def daily_store_sales(lines: DataFrame) -> DataFrame:
             .groupBy(F.to_date("order_date").alias("order_date"), "store_id")
             .agg(F.any_value("store_name").alias("store_name"),
                  F.count_distinct("order_id").alias("total_orders"),
-                 F.sum("total_price").alias("revenue")))
+                 money_sum("total_price").alias("revenue")))
 
 
 def top_products_by_revenue(lines: DataFrame, products: DataFrame, k: int = 20) -> DataFrame:
@@ -103,7 +104,7 @@ def top_products_by_revenue(lines: DataFrame, products: DataFrame, k: int = 20)
     per = (distinct_rows(lines).join(prods, "product_id")
            .groupBy("product_id", "product_name", "category")
            .agg(F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
-                F.sum("total_price").alias("total_revenue")))
+                money_sum("total_price").alias("total_revenue")))
     return per.orderBy(F.desc_nulls_last("total_revenue"), F.asc("product_id")).limit(k)
 
 
@@ -125,8 +126,8 @@ def customer_features(lines: DataFrame, as_of: str | dt.date = AS_OF) -> DataFra
                  F.any_value("last_name").alias("last_name"),
                  F.count_distinct("order_id").alias("total_orders"),
                  F.count_distinct("store_id").alias("unique_stores_visited"),
-                 F.sum("total_price").alias("lifetime_value"),
-                 F.avg("total_price").alias("avg_order_value"),
+                 money_sum("total_price").alias("lifetime_value"),
+                 money_avg("total_price").alias("avg_order_value"),
                  F.min("order_date").alias("first_order_date"),
                  F.max("order_date").alias("last_order_date"),
                  F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY total_price)")
@@ -162,7 +163,7 @@ def daily_sales_all_status(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return (distinct_rows(lines, cluster_by="order_id").join(cur, "order_id")
             .groupBy(F.to_date("order_date").alias("order_day"))
             .agg(F.count_distinct("order_id").alias("total_orders"),
-                 F.sum("total_price").alias("revenue")))
+                 money_sum("total_price").alias("revenue")))
 
 
 def total_completed_orders(daily: DataFrame) -> DataFrame:
@@ -177,7 +178,7 @@ def last_month_store_revenue(daily: DataFrame, as_of: str | dt.date = AS_OF) ->
     prev_month = F.add_months(this_month, -1)
     return (daily.where((F.col("order_date") >= prev_month) & (F.col("order_date") < this_month))
             .groupBy("store_id")
-            .agg(F.any_value("store_name").alias("store_name"), F.sum("revenue").alias("revenue")))
+            .agg(F.any_value("store_name").alias("store_name"), money_sum("revenue").alias("revenue")))
 
 
 def person_order_summary(lines: DataFrame) -> DataFrame:
@@ -186,7 +187,7 @@ def person_order_summary(lines: DataFrame) -> DataFrame:
     return (lines.groupBy("customer_unique_id")
             .agg(F.count_distinct("customer_id").alias("accounts"),
                  F.count_distinct("order_id").alias("orders"),
-                 F.coalesce(F.sum(spend), F.lit(0.0)).alias("completed_spend")))
+                 F.coalesce(money_sum(spend), F.lit(0.0)).alias("completed_spend")))
 
 
 # -- jobs: (spark, source folder) -> result ------------------------------------------
