@@ -1,0 +1,99 @@
+"""Small dense networks in NumPy: forward, backward and Adam, for in-task training.
+
+Used inside Spark tasks (``mapInPandas``) where each task trains on its own
+partition; parameters travel as plain arrays.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+LEAK = 0.2
+
+
+def init_mlp(sizes: list[int], rng: np.random.Generator) -> list[np.ndarray]:
+    """Weights and biases, uniform in +-1/sqrt(fan_in), as a flat list [W0, b0, W1, b1, ...]."""
+    params = []
+    for fan_in, fan_out in zip(sizes[:-1], sizes[1:]):
+        bound = 1.0 / np.sqrt(fan_in)
+        params.append(rng.uniform(-bound, bound, (fan_in, fan_out)))
+        params.append(rng.uniform(-bound, bound, (fan_out,)))
+    return params
+
+
+def _act(name: str, z: np.ndarray) -> np.ndarray:
+    if name == "relu":
+        return np.maximum(z, 0.0)
+    if name == "leaky":
+        return np.where(z > 0, z, LEAK * z)
+    return z
+
+
+def _dact(name: str, z: np.ndarray) -> np.ndarray:
+    if name == "relu":
+        return (z > 0).astype(z.dtype)
+    if name == "leaky":
+        return np.where(z > 0, 1.0, LEAK)
+    return np.ones_like(z)
+
+
+def forward(params: list[np.ndarray], acts: list[str], x: np.ndarray):
+    """Output and the cache needed by :func:`backward`."""
+    cache = []
+    h = x
+    for i, act in enumerate(acts):
+        w, b = params[2 * i], params[2 * i + 1]
+        z = h @ w + b
+        cache.append((h, z))
+        h = _act(act, z)
+    return h, cache
+
+
+def backward(params: list[np.ndarray], acts: list[str], cache, grad_out: np.ndarray):
+    """Gradients of the parameters and of the input, given d(loss)/d(output)."""
+    grads = [None] * len(params)
+    g = grad_out
+    for i in reversed(range(len(acts))):
+        h, z = cache[i]
+        g = g * _dact(acts[i], z)
+        grads[2 * i] = h.T @ g
+        grads[2 * i + 1] = g.sum(axis=0)
+        g = g @ params[2 * i].T
+    return grads, g
+
+
+def bce_with_logits(logits: np.ndarray, target: float):
+    """Mean binary cross-entropy of sigmoid(logits) against a constant target, and its gradient."""
+    loss = np.mean(np.logaddexp(0.0, logits) - target * logits)
+    grad = (1.0 / (1.0 + np.exp(-logits)) - target) / logits.shape[0]
+    return float(loss), grad
+
+
+class Adam:
+    def __init__(self, params, lr=2e-4, b1=0.9, b2=0.999, eps=1e-8):
+        self.lr, self.b1, self.b2, self.eps = lr, b1, b2, eps
+        self.m = [np.zeros_like(p) for p in params]
+        self.v = [np.zeros_like(p) for p in params]
+        self.t = 0
+
+    def step(self, params, grads):
+        self.t += 1
+        for i, g in enumerate(grads):
+            self.m[i] = self.b1 * self.m[i] + (1 - self.b1) * g
+            self.v[i] = self.b2 * self.v[i] + (1 - self.b2) * g * g
+            mh = self.m[i] / (1 - self.b1 ** self.t)
+            vh = self.v[i] / (1 - self.b2 ** self.t)
+            params[i] = params[i] - self.lr * mh / (np.sqrt(vh) + self.eps)
+        return params
+
+
+def flatten(params: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([p.ravel() for p in params])
+
+
+def unflatten(flat: np.ndarray, like: list[np.ndarray]) -> list[np.ndarray]:
+    out, i = [], 0
+    for p in like:
+        out.append(flat[i:i + p.size].reshape(p.shape))
+        i += p.size
+    return out

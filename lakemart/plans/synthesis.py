@@ -1,0 +1,159 @@
+"""Synthetic customers from a generative adversarial network on the five features.
+
+Training is data-parallel federated averaging (McMahan et al., 2017): the
+scaled features are hash-partitioned once and checkpointed; each round, every
+task starts from the broadcast weights, trains the generator and
+discriminator on its own rows for a few local epochs (one discriminator step,
+then one generator step on fresh noise, per batch), and returns its weights
+and row count. The driver averages the weights by row count; only weights
+(a few thousand numbers per task) cross the network.
+
+Generator 16 -> 32 -> 64 -> 5 (ReLU, linear output); discriminator
+5 -> 64 -> 32 -> 1 (LeakyReLU 0.2, sigmoid); binary cross-entropy; Adam.
+Features are min-max scaled for training and samples are mapped back to
+original units; samples are neither clipped nor rounded.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakemart.functions.nets import (Adam, backward, bce_with_logits, flatten, forward, init_mlp,
+                                     unflatten)
+from lakemart.plans import retail
+from lakemart.plans.layers import Lake
+from lakemart.plans.models import MODEL_FEATURES, minmax_inverse, minmax_scale, minmax_stats
+from lakemart.session import shared_dir
+from lakemart.sources.tables import Tables
+
+NOISE = 16
+G_SIZES, G_ACTS = [NOISE, 32, 64, 5], ["relu", "relu", "linear"]
+D_SIZES, D_ACTS = [5, 64, 32, 1], ["leaky", "leaky", "linear"]
+
+
+@dataclass
+class GanModel:
+    gen: list[np.ndarray]
+    disc: list[np.ndarray]
+    stats: DataFrame
+    losses: DataFrame
+
+
+def local_train(gen, disc, x: np.ndarray, epochs: int, batch: int, lr: float,
+                rng: np.random.Generator):
+    """Train on one partition's rows; returns weights and mean losses of the last epoch."""
+    g_opt, d_opt = Adam(gen, lr), Adam(disc, lr)
+    d_losses, g_losses = [], []
+    for _ in range(epochs):
+        d_losses, g_losses = [], []
+        order = rng.permutation(len(x))
+        for s in range(0, len(x), batch):
+            real = x[order[s:s + batch]]
+            n = len(real)
+            # discriminator step on real and generated rows
+            fake, _ = forward(gen, G_ACTS, rng.standard_normal((n, NOISE)))
+            lr_, cr = forward(disc, D_ACTS, real)
+            lf, cf = forward(disc, D_ACTS, fake)
+            l1, g1 = bce_with_logits(lr_, 1.0)
+            l0, g0 = bce_with_logits(lf, 0.0)
+            gr, _ = backward(disc, D_ACTS, cr, g1)
+            gf, _ = backward(disc, D_ACTS, cf, g0)
+            disc = d_opt.step(disc, [a + b for a, b in zip(gr, gf)])
+            # generator step on fresh noise
+            fake, cg = forward(gen, G_ACTS, rng.standard_normal((n, NOISE)))
+            lg, cd = forward(disc, D_ACTS, fake)
+            lgen, gl = bce_with_logits(lg, 1.0)
+            _, gx = backward(disc, D_ACTS, cd, gl)
+            gg, _ = backward(gen, G_ACTS, cg, gx)
+            gen = g_opt.step(gen, gg)
+            d_losses.append(l1 + l0)
+            g_losses.append(lgen)
+    return gen, disc, float(np.mean(d_losses or [0.0])), float(np.mean(g_losses or [0.0]))
+
+
+def train_gan(features: DataFrame, epochs: int = 100, local_epochs: int = 10,
+              batch: int = 64, lr: float = 2e-4, seed: int = 42,
+              partitions: int = 8) -> GanModel:
+    """Train on the five features of ``features`` (one row per customer)."""
+    spark = features.sparkSession
+    stats = minmax_stats(features, MODEL_FEATURES).checkpoint()
+    scaled = (minmax_scale(features, MODEL_FEATURES, stats)
+              .na.fill(0.0, subset=MODEL_FEATURES)
+              .repartition(partitions, "customer_id")
+              .checkpoint())
+    rng = np.random.default_rng(seed)
+    gen, disc = init_mlp(G_SIZES, rng), init_mlp(D_SIZES, rng)
+    history = []
+    rounds = max(1, -(-epochs // local_epochs))
+    for r in range(rounds):
+        ep = min(local_epochs, epochs - r * local_epochs)
+        g_flat, d_flat = flatten(gen), flatten(disc)
+        g_like, d_like = gen, disc
+
+        def one_round(batches, r=r, ep=ep, g_flat=g_flat, d_flat=d_flat,
+                      g_like=g_like, d_like=d_like):
+            x = [b[MODEL_FEATURES].to_numpy(dtype=np.float64) for b in batches]
+            x = np.concatenate(x) if x else np.empty((0, 5))
+            if len(x) == 0:
+                return
+            part = TaskContext.get().partitionId()
+            local_rng = np.random.default_rng([seed, r, part])
+            g, d, dl, gl = local_train(unflatten(g_flat, g_like), unflatten(d_flat, d_like),
+                                       x, ep, batch, lr, local_rng)
+            yield pd.DataFrame({"n": [len(x)], "g": [flatten(g).tolist()],
+                                "d": [flatten(d).tolist()], "d_loss": [dl], "g_loss": [gl]})
+
+        res = scaled.select(*MODEL_FEATURES).mapInPandas(
+            one_round, "n long, g array<double>, d array<double>, d_loss double, g_loss double"
+        ).collect()
+        total = sum(x.n for x in res)
+        gen = unflatten(sum(np.asarray(x.g) * x.n for x in res) / total, gen)
+        disc = unflatten(sum(np.asarray(x.d) * x.n for x in res) / total, disc)
+        history.append((r * local_epochs + ep,
+                        sum(x.d_loss * x.n for x in res) / total,
+                        sum(x.g_loss * x.n for x in res) / total))
+    losses = spark.createDataFrame(history, "epoch int, d_loss double, g_loss double")
+    return GanModel(gen, disc, stats, losses)
+
+
+def sample(spark: SparkSession, model: GanModel, n: int = 500, seed: int = 7) -> DataFrame:
+    """``n`` synthetic rows in original units; row i's noise depends only on (seed, i)."""
+    g_flat, g_like = flatten(model.gen), model.gen
+
+    def gen_rows(batches):
+        g = unflatten(g_flat, g_like)
+        for b in batches:
+            ids = b["id"].to_numpy()
+            z = np.stack([np.random.default_rng([seed, int(i)]).standard_normal(NOISE) for i in ids]) \
+                if len(ids) else np.empty((0, NOISE))
+            out, _ = forward(g, G_ACTS, z)
+            df = pd.DataFrame(out, columns=MODEL_FEATURES)
+            df.insert(0, "customer_id", [f"synthetic-{i}" for i in ids])
+            yield df
+
+    schema = "customer_id string, " + ", ".join(f"{c} double" for c in MODEL_FEATURES)
+    scaled = spark.range(n).mapInPandas(gen_rows, schema)
+    return minmax_inverse(scaled, MODEL_FEATURES, model.stats).drop("customer_id")
+
+
+def _features(spark: SparkSession, source_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return retail.customer_features(retail.sold_lines(Tables(spark, source_dir)))
+
+
+def gan_synthetic_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train once and save 500 synthetic customers as ``synthetic_customers``."""
+    model = train_gan(_features(spark, source_dir))
+    lake = Lake.fresh(spark, "synthetic_customers")
+    return lake.replace(sample(spark, model), "gold", "synthetic_customers")
+
+
+def gan_training_losses_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Generator and discriminator loss every tenth epoch."""
+    return train_gan(_features(spark, source_dir)).losses

@@ -1,0 +1,63 @@
+import numpy as np
+import pytest
+
+from lakemart.functions.nets import backward, bce_with_logits, forward, init_mlp
+from lakemart.plans import retail, synthesis
+from lakemart.plans.models import MODEL_FEATURES
+from lakemart.sources.tables import Tables
+
+
+def test_gradients_match_finite_differences():
+    rng = np.random.default_rng(0)
+    sizes, acts = [5, 7, 4, 1], ["leaky", "relu", "linear"]
+    params = init_mlp(sizes, rng)
+    x = rng.standard_normal((6, 5))
+
+    def loss(ps, xx):
+        out, _ = forward(ps, acts, xx)
+        return bce_with_logits(out, 1.0)[0]
+
+    out, cache = forward(params, acts, x)
+    _, g = bce_with_logits(out, 1.0)
+    grads, gx = backward(params, acts, cache, g)
+    eps = 1e-6
+    for i, p in enumerate(params):
+        idx = tuple(rng.integers(0, s) for s in p.shape)
+        bumped = [q.copy() for q in params]
+        bumped[i][idx] += eps
+        lowered = [q.copy() for q in params]
+        lowered[i][idx] -= eps
+        num = (loss(bumped, x) - loss(lowered, x)) / (2 * eps)
+        assert num == pytest.approx(grads[i][idx], rel=1e-4, abs=1e-7)
+    xb = x.copy()
+    xb[0, 0] += eps
+    xl = x.copy()
+    xl[0, 0] -= eps
+    assert (loss(params, xb) - loss(params, xl)) / (2 * eps) == pytest.approx(gx[0, 0], rel=1e-4, abs=1e-7)
+
+
+@pytest.fixture(scope="module")
+def model(spark, sf01):
+    feats = retail.customer_features(retail.sold_lines(Tables(spark, sf01)))
+    return synthesis.train_gan(feats, epochs=40, local_epochs=10), feats
+
+
+def test_losses_recorded_every_tenth_epoch(model):
+    m, _ = model
+    rows = m.losses.collect()
+    assert [r.epoch for r in rows] == [10, 20, 30, 40]
+    assert all(np.isfinite(r.d_loss) and np.isfinite(r.g_loss) for r in rows)
+
+
+def test_samples_are_deterministic_and_in_range(spark, model):
+    m, feats = model
+    a = synthesis.sample(spark, m, n=200).collect()
+    b = synthesis.sample(spark, m, n=200).repartition(3).collect()
+    assert len(a) == 200
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    lo = {c: feats.agg({c: "min"}).first()[0] for c in MODEL_FEATURES}
+    hi = {c: feats.agg({c: "max"}).first()[0] for c in MODEL_FEATURES}
+    for c in MODEL_FEATURES:
+        vals = [r[c] for r in a]
+        span = hi[c] - lo[c]
+        assert min(vals) > lo[c] - 2 * span and max(vals) < hi[c] + 2 * span
