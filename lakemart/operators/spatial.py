@@ -12,6 +12,8 @@ levels where candidates are few anyway.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,21 +24,33 @@ def _offsets():
                      for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
 
 
-def knn_join(queries: DataFrame, points: DataFrame, k: int = 4,
-             base_cell: float = 0.05, extent: float = 360.0) -> DataFrame:
+def knn_join(queries: DataFrame, points: DataFrame, k: int = 4) -> DataFrame:
     """For each query ``(qid, x, y)`` the ``k`` nearest ``(pid, x, y)`` points.
 
     Distance is Euclidean in the input units; ties by ``pid`` ascending.
-    Returns ``qid, rank, pid, distance``. ``extent`` bounds the coordinate
-    range, so the last level's neighbourhood covers every point.
+    Returns ``qid, rank, pid, distance``.
+
+    The first grid holds about k/4 points per cell on average (from the points'
+    bounding box and count, one small aggregate); the last grid is the first
+    whose cell is at least the span of all coordinates, where the 3 x 3
+    neighbourhood of any query covers every point.
     """
-    spark = queries.sparkSession
     pending = queries.select("qid", "x", "y")
     pts = points.select("pid", F.col("x").alias("px"), F.col("y").alias("py"))
+    both = (pending.select("x", "y", F.lit(False).alias("p"))
+            .unionByName(pts.select(F.col("px").alias("x"), F.col("py").alias("y"), F.lit(True).alias("p"))))
+    px, py = F.when(F.col("p"), F.col("x")), F.when(F.col("p"), F.col("y"))
+    box = both.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.count(px),
+                   F.min(px), F.max(px), F.min(py), F.max(py)).first()
+    if box[0] is None or box[4] == 0:
+        return queries.sparkSession.createDataFrame([], "qid long, rank int, pid long, distance double")
+    span = max(box[1] - box[0], box[3] - box[2], 1e-9)
+    n = box[4]
+    area = max(box[6] - box[5], 1e-9) * max(box[8] - box[7], 1e-9)
+    cell = min(max(math.sqrt(area * k / n) / 2.0, span * 1e-6), span)
     results = []
-    cell = base_cell
     while True:
-        last = cell * 1.0 >= extent
+        last = cell >= span
         qc = pending.select("qid", "x", "y", F.explode(_offsets()).alias("o")).select(
             "qid", "x", "y",
             (F.floor(F.col("x") / cell) + F.col("o.dx")).alias("cx"),

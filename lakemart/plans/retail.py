@@ -89,9 +89,8 @@ def daily_store_sales(lines: DataFrame) -> DataFrame:
     Only status exactly ``completed`` counts (case and blanks matter).
     """
     return (lines.where(F.col("status") == COMPLETED)
-            .groupBy(F.to_date("order_date").alias("order_date"), "store_id")
-            .agg(F.any_value("store_name").alias("store_name"),
-                 F.count_distinct("order_id").alias("total_orders"),
+            .groupBy(F.to_date("order_date").alias("order_date"), "store_id", "store_name")
+            .agg(F.count_distinct("order_id").alias("total_orders"),
                  money_sum("total_price").alias("revenue")))
 
 
@@ -121,10 +120,9 @@ def customer_features(lines: DataFrame, as_of: str | dt.date = AS_OF) -> DataFra
     """
     as_of = as_of if isinstance(as_of, str) else as_of.isoformat()
     done = lines.where(F.col("status") == COMPLETED)
-    return (done.groupBy("customer_id")
-            .agg(F.any_value("first_name").alias("first_name"),
-                 F.any_value("last_name").alias("last_name"),
-                 F.count_distinct("order_id").alias("total_orders"),
+    # names depend on the account id alone, so grouping by them keeps a hash aggregate
+    return (done.groupBy("customer_id", "first_name", "last_name")
+            .agg(F.count_distinct("order_id").alias("total_orders"),
                  F.count_distinct("store_id").alias("unique_stores_visited"),
                  money_sum("total_price").alias("lifetime_value"),
                  money_avg("total_price").alias("avg_order_value"),
@@ -177,8 +175,8 @@ def last_month_store_revenue(daily: DataFrame, as_of: str | dt.date = AS_OF) ->
     this_month = F.trunc(F.lit(as_of).cast("date"), "month")
     prev_month = F.add_months(this_month, -1)
     return (daily.where((F.col("order_date") >= prev_month) & (F.col("order_date") < this_month))
-            .groupBy("store_id")
-            .agg(F.any_value("store_name").alias("store_name"), money_sum("revenue").alias("revenue")))
+            .groupBy("store_id", "store_name")
+            .agg(money_sum("revenue").alias("revenue")))
 
 
 def person_order_summary(lines: DataFrame) -> DataFrame:
