@@ -122,6 +122,78 @@ def build_index(docs: DataFrame, path: str, encoder: Encoder | None = None,
     return docs.sparkSession.read.parquet(path)
 
 
+# -- vector search -----------------------------------------------------------------------------
+def vector_top_k(queries: DataFrame, index: DataFrame, k: int = 4, metric: str = "l2",
+                 keys: Sequence[str] = ("review_id", "order_id", "chunk_no"),
+                 max_block: int = 2048) -> DataFrame:
+    """Exact ``k`` nearest index rows per query by embedding.
+
+    ``queries`` has ``query_id, embedding``; ``index`` has ``keys..., embedding``.
+    Queries are taken in blocks of at most ``max_block`` rows (their count is
+    checked first); each block is shipped to the tasks, every task scores its
+    index rows against the block with one matrix product per Arrow batch and
+    keeps only its top ``k`` per query, and a window group limit picks the
+    global top ``k``. No query x row pair is materialised. ``metric`` is
+    ``l2`` (ascending distance) or ``dot`` (descending similarity); ties by keys.
+    """
+    keys = list(keys)
+    spark = queries.sparkSession
+    n = queries.count()
+    blocks = max(1, -(-n // max_block))
+    tagged = queries.withColumn("__b", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                           for f in index.schema.fields if f.name in keys)
+    out_schema = f"query_id string, {key_schema}, score double"
+    parts = []
+    for b in range(blocks):
+        rows = tagged.where(F.col("__b") == b).select("query_id", "embedding").collect()
+        if not rows:
+            continue
+        if len(rows) > 2 * max_block:
+            raise ValueError(f"query block {b} holds {len(rows)} rows, above the bound")
+        qids = [r.query_id for r in rows]
+        qmat = np.asarray([r.embedding for r in rows], dtype=np.float64)
+
+        def score(batches, qids=qids, qmat=qmat):
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                emb = np.stack(pdf["embedding"].map(lambda v: np.asarray(v, dtype=np.float64)))
+                sims = emb @ qmat.T
+                if metric == "l2":
+                    d2 = (emb * emb).sum(1)[:, None] - 2 * sims + (qmat * qmat).sum(1)[None, :]
+                    vals = np.sqrt(np.maximum(d2, 0.0))
+                    order = vals
+                else:
+                    vals = sims
+                    order = -sims
+                take = min(k, len(pdf))
+                idx = np.argpartition(order, take - 1, axis=0)[:take] if take < len(pdf) \
+                    else np.tile(np.arange(len(pdf))[:, None], (1, len(qids)))
+                frames = []
+                for j, q in enumerate(qids):
+                    sel = idx[:, j]
+                    # include every row tied with the k-th value so the global tie-break is exact
+                    bound = order[sel, j].max()
+                    sel = np.nonzero(order[:, j] <= bound)[0]
+                    f = pdf.iloc[sel][keys].copy()
+                    f.insert(0, "query_id", q)
+                    f["score"] = vals[sel, j]
+                    frames.append(f)
+                yield pd.concat(frames, ignore_index=True)
+
+        parts.append(index.select(*keys, "embedding").mapInPandas(score, out_schema))
+    if not parts:
+        return spark.createDataFrame([], f"query_id string, rank int, {key_schema}, score double")
+    cand = parts[0]
+    for p in parts[1:]:
+        cand = cand.unionByName(p)
+    primary = F.asc("score") if metric == "l2" else F.desc("score")
+    w = Window.partitionBy("query_id").orderBy(primary, *[F.asc(c) for c in keys])
+    return (cand.withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= k).select("query_id", "rank", *keys, "score"))
+
+
 # -- keyword search --------------------------------------------------------------------------
 def bm25_top_k(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2,
                b: float = 0.75, keys: Sequence[str] = DOC_KEYS) -> DataFrame:
@@ -242,6 +314,13 @@ def review_index_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_index(_docs(spark, source_dir), f"{run_dir(spark, 'review_index')}/index")
 
 
+def review_vector_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the review index, embed the sample questions alike, search the index."""
+    index = build_index(_docs(spark, source_dir), f"{run_dir(spark, 'review_index')}/index")
+    questions = embed_text(query_table(spark))
+    return vector_top_k(questions.select("query_id", "embedding"), index, k=4)
+
+
 def review_bm25_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return bm25_top_k(_docs(spark, source_dir), query_table(spark))
 

@@ -101,3 +101,30 @@ def test_embeddings_unit_norm(spark, docs):
         assert norm == pytest.approx(1.0, abs=1e-5) or norm == 0.0
     custom = rt.embed_text(docs.limit(5), encoder=lambda ts: [[len(t), 1.0] for t in ts])
     assert all(len(r.embedding) == 2 for r in custom.collect())
+
+
+def test_vector_top_k_matches_brute_force(spark):
+    import numpy as np
+    rng = np.random.default_rng(3)
+    # made-up vectors for the test, with one exact duplicate to exercise ties
+    vecs = rng.standard_normal((300, 8)).astype("float32")
+    vecs[7] = vecs[5]
+    index = spark.createDataFrame(
+        [(f"r{i}", "o", 0, [float(x) for x in v]) for i, v in enumerate(vecs)],
+        "review_id string, order_id string, chunk_no int, embedding array<double>").repartition(5)
+    qv = rng.standard_normal((20, 8))
+    qv[0] = vecs[5]
+    queries = spark.createDataFrame([(f"q{j}", [float(x) for x in v]) for j, v in enumerate(qv)],
+                                    "query_id string, embedding array<double>")
+    for metric in ("l2", "dot"):
+        got = {}
+        for r in rt.vector_top_k(queries, index, k=4, metric=metric, max_block=7).collect():
+            got.setdefault(r.query_id, []).append((r.rank, r.review_id))
+        for j, q in enumerate(qv):
+            if metric == "l2":
+                s = np.sqrt(((vecs.astype("float64") - q) ** 2).sum(1))
+                order = sorted(range(300), key=lambda i: (round(s[i], 9), f"r{i}"))
+            else:
+                s = vecs.astype("float64") @ q
+                order = sorted(range(300), key=lambda i: (-round(s[i], 9), f"r{i}"))
+            assert [rid for _, rid in sorted(got[f"q{j}"])] == [f"r{i}" for i in order[:4]]
