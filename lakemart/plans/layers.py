@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,30 @@ from lakemart.operators.merge import merge_upsert
 from lakemart.session import run_dir, shared_dir
 
 LAYERS = ("bronze", "silver", "gold")
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
+def run_concurrently(tasks: Mapping[str, Callable[[], DataFrame]],
+                     max_workers: int = 4) -> dict[str, DataFrame]:
+    """Run independent table jobs from several driver threads.
+
+    Each task submits its own Spark jobs; running small per-table jobs side by
+    side keeps the cluster busy instead of waiting on each in turn.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, overwriting a partitioned table replaces only the partitions written."""
+    before = spark.conf.get(_OVERWRITE_MODE)
+    spark.conf.set(_OVERWRITE_MODE, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(_OVERWRITE_MODE, before)
 
 
 class Lake:
@@ -111,13 +137,11 @@ class Lake:
                .saveAsTable(full))
             return
         cols = self.read(layer, table).columns
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
+        if self.spark.conf.get(_OVERWRITE_MODE).lower() == "dynamic":
             df.select(*cols).write.insertInto(full, overwrite=True)
-        finally:
-            self.spark.conf.set(key, before)
+        else:
+            with dynamic_partition_overwrite(self.spark):
+                df.select(*cols).write.insertInto(full, overwrite=True)
 
     # -- layered loaders -------------------------------------------------------
     def bronze_ingest(self, tables: Mapping[str, DataFrame],
@@ -129,14 +153,18 @@ class Lake:
         """
         self.create_layers()
         d = load_date if isinstance(load_date, str) else load_date.isoformat()
-        reports = []
-        for name, df in tables.items():
+
+        def land(name: str, df: DataFrame) -> DataFrame:
             self.write_partition(stamp_load_date(df, d), "bronze", name)
             landed = self.read("bronze", name).where(F.col(LOAD_COLUMN) == F.lit(d).cast("date"))
-            reports.append(landed.groupBy().count().select(
+            return landed.groupBy().count().select(
                 F.lit(name).alias("table_name"), F.col("count").alias("rows_loaded"),
-                F.lit(d).cast("date").alias("load_date")))
-        return reduce(DataFrame.unionByName, reports)
+                F.lit(d).cast("date").alias("load_date"))
+
+        with dynamic_partition_overwrite(self.spark):
+            reports = run_concurrently({n: (lambda n=n, df=df: land(n, df))
+                                        for n, df in tables.items()})
+        return reduce(DataFrame.unionByName, reports.values())
 
     def silver_upsert(self, table: str, now: dt.datetime | str | None = None,
                       keys: Sequence[str] | None = None) -> DataFrame:

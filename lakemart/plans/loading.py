@@ -13,7 +13,7 @@ from lakemart.operators.cleaning import LOAD_COLUMN, drop_incomplete
 from lakemart.operators.dedupe import newest_per_key
 from lakemart.operators.merge import merge_upsert
 from lakemart.operators.reconcile import count_matching_rows, union_all
-from lakemart.plans.layers import Lake
+from lakemart.plans.layers import Lake, run_concurrently
 from lakemart.sources.files import csv_export, csv_scan
 from lakemart.sources.tables import MARKETPLACE_TABLES, RETAIL_TABLES, Tables
 
@@ -37,8 +37,9 @@ def marketplace_silver_upsert(spark: SparkSession, source_dir: str,
     """Land the marketplace tables, then upsert each one's newest load into silver."""
     lake = lake or Lake.fresh(spark, "silver_upsert")
     marketplace_bronze_ingest(spark, source_dir, load_date, lake).collect()
-    return union_all([lake.silver_upsert(n, now=now) for n in MARKETPLACE_TABLES]) \
-        .select("table_name", "source_rows", "silver_rows")
+    done = run_concurrently({n: (lambda n=n: lake.silver_upsert(n, now=now))
+                             for n in MARKETPLACE_TABLES})
+    return union_all(list(done.values())).select("table_name", "source_rows", "silver_rows")
 
 
 def retail_bronze_snapshot(spark: SparkSession, source_dir: str,
@@ -46,12 +47,14 @@ def retail_bronze_snapshot(spark: SparkSession, source_dir: str,
     """Copy the six retail tables whole into bronze, replacing the last snapshot."""
     t = Tables(spark, source_dir)
     lake = lake or Lake.fresh(spark, "retail_bronze")
-    reports = []
-    for name in RETAIL_TABLES:
+    def copy(name: str) -> DataFrame:
         stored = lake.replace(t[name], "bronze", name)
-        reports.append(stored.groupBy().count().select(
-            F.lit(name).alias("table_name"), F.col("count").alias("rows_copied")))
-    return union_all(reports)
+        return stored.groupBy().count().select(
+            F.lit(name).alias("table_name"), F.col("count").alias("rows_copied"))
+
+    lake.create_layers()
+    done = run_concurrently({n: (lambda n=n: copy(n)) for n in RETAIL_TABLES})
+    return union_all(list(done.values()))
 
 
 # -- restartable daily loads ---------------------------------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.text import strip_code_fences
 from lakemart.operators.reconcile import union_all
 from lakemart.operators.scalars import with_scalars
-from lakemart.plans.layers import Lake
+from lakemart.plans.layers import Lake, run_concurrently
 from lakemart.sources.tables import ALL_TABLES, Tables, read_table
 
 USD_PER_TIB = 5.0
@@ -208,8 +208,8 @@ def _gold_views(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 def table_health_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the gold outputs into one lake and check each is non-empty."""
     lake = Lake.fresh(spark, "table_health")
-    stored = {name: lake.replace(df, "gold", name)
-              for name, df in _gold_views(spark, source_dir).items()}
+    stored = run_concurrently({n: (lambda n=n, df=df: lake.replace(df, "gold", n))
+                               for n, df in _gold_views(spark, source_dir).items()})
     return table_health(stored)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.money import money_avg, money_sum
 from lakemart.functions.rules import stock_status
 from lakemart.operators.dedupe import distinct_rows, newest_per_key
-from lakemart.plans.layers import Lake
+from lakemart.plans.layers import Lake, run_concurrently
 from lakemart.sources.tables import Tables
 
 AS_OF = "2025-01-01"
@@ -199,14 +199,17 @@ def retail_silver_build(spark: SparkSession, source_dir: str, lake: Lake | None
         "order_items": silver_order_items(t.order_lines, t.catalog_products),
         "inventory": silver_inventory(t.store_inventory, t.store_sites, t.catalog_products),
     }
-    counts = []
-    for name, df in built.items():
-        stored = lake.replace(df, "silver", name)
-        counts.append(stored.groupBy().count().select(
-            F.lit(name).alias("table_name"), F.col("count").alias("rows")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
+    stored = run_concurrently({n: (lambda n=n, df=df: lake.replace(df, "silver", n))
+                               for n, df in built.items()})
+    return _row_counts(stored)
+
+
+def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    out = None
+    for name, df in tables.items():
+        row = df.groupBy().count().select(F.lit(name).alias("table_name"),
+                                          F.col("count").alias("rows"))
+        out = row if out is None else out.unionByName(row)
     return out
 
 
@@ -263,13 +266,9 @@ def retail_gold_build(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
             silver_inventory(t.store_inventory, t.store_sites, t.catalog_products)),
         "gold_customer_features": customer_features(lines, as_of),
     }
-    out = None
-    for name, df in marts.items():
-        stored = lake.replace(df, "gold", name)
-        row = stored.groupBy().count().select(F.lit(name).alias("table_name"),
-                                              F.col("count").alias("rows"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    stored = run_concurrently({n: (lambda n=n, df=df: lake.replace(df, "gold", n))
+                               for n, df in marts.items()})
+    return _row_counts(stored)
 
 
 def store_price_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
