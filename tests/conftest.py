@@ -20,6 +20,11 @@ def sf01(data_root) -> str:
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    return f"{data_root}/odd"
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="lakemart-test-")
