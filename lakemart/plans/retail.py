@@ -76,10 +76,17 @@ def silver_inventory(inventory: DataFrame, stores: DataFrame, products: DataFram
 
 
 def sold_lines(t: Tables) -> DataFrame:
-    """Silver order items joined to silver orders on ``order_id``."""
+    """Silver order items joined to silver orders on ``order_id``.
+
+    Lines meet orders first, on the ``order_id`` partitioning their dedupe
+    already produced, and products last: if the product list ever outgrows the
+    broadcast threshold, the lines are shuffled twice rather than three times.
+    """
     orders = silver_orders(t.purchase_orders, t.customer_accounts, t.store_sites)
-    items = silver_order_items(t.order_lines, t.catalog_products)
-    return items.join(orders, "order_id")
+    prods = t.catalog_products.select("product_id", F.col("name").alias("product_name"), "category")
+    return (distinct_rows(t.order_lines, cluster_by="order_id")
+            .join(orders, "order_id")
+            .join(prods, "product_id"))
 
 
 # -- gold marts -------------------------------------------------------------------
