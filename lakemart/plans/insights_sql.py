@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact parts of the insight reports."""
+"""Expected-result SQL (DuckDB dialect) for the exact parts of the insight reports."""
 
 from lakemart.plans.retail_sql import SOLD_LINES_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order-detail fact and its reports.
+"""Expected-result SQL (DuckDB dialect) for the order-detail fact and its reports.
 
 The fact is stated literally: distinct raw rows, newest order version, inner
 and left joins, the per-key pick, then the NULL/NaN drop.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the retail queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the retail queries return.
 
 Each constant runs over views named like the raw tables and is used by the
 tests to check the Spark plans row for row.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the retrieval queries with exact results."""
+"""Expected-result SQL (DuckDB dialect) for the retrieval queries with exact results."""
 
 REVIEW_CHUNKS_FIXED_SQL = """
 WITH docs AS (

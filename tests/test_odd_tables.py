@@ -1,4 +1,4 @@
-"""The same reference checks over the small tables with NULLs, repeats and repeated keys."""
+"""The same SQL checks over the small tables with NULLs, repeats and repeated keys."""
 
 import pytest
 
