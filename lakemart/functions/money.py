@@ -22,8 +22,3 @@ def as_money(c: Column | str) -> Column:
 def money_sum(c: Column | str) -> Column:
     """Exact sum as a double; NULLs skipped, NULL when all are NULL."""
     return F.sum(as_money(c)).cast("double")
-
-
-def money_avg(c: Column | str) -> Column:
-    """Exact sum divided by the count of non-NULL amounts, as a double."""
-    return (F.sum(as_money(c)).cast("double") / F.count(c if isinstance(c, Column) else F.col(c)))

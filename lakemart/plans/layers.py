@@ -145,9 +145,11 @@ class Lake:
 
     # -- layered loaders -------------------------------------------------------
     def bronze_ingest(self, tables: Mapping[str, DataFrame],
-                      load_date: dt.date | str) -> DataFrame:
+                      load_date: dt.date | str, keep_history: bool = True) -> DataFrame:
         """Land raw tables in bronze stamped with ``load_date``.
 
+        With ``keep_history`` (the default) a load replaces only its own day;
+        without it each load replaces the whole table, so one day remains.
         Returns one row per table: ``table_name, rows_loaded, load_date``,
         counted from the landed partition.
         """
@@ -155,7 +157,10 @@ class Lake:
         d = load_date if isinstance(load_date, str) else load_date.isoformat()
 
         def land(name: str, df: DataFrame) -> DataFrame:
-            self.write_partition(stamp_load_date(df, d), "bronze", name)
+            if keep_history:
+                self.write_partition(stamp_load_date(df, d), "bronze", name)
+            else:
+                self.replace(stamp_load_date(df, d), "bronze", name, partition_by=[LOAD_COLUMN])
             landed = self.read("bronze", name).where(F.col(LOAD_COLUMN) == F.lit(d).cast("date"))
             return landed.groupBy().count().select(
                 F.lit(name).alias("table_name"), F.col("count").alias("rows_loaded"),

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.functions.money import money_avg, money_sum
+from lakemart.functions.money import as_money, money_sum
 from lakemart.functions.rules import stock_status
 from lakemart.operators.dedupe import distinct_rows, newest_per_key
 from lakemart.plans.layers import Lake, run_concurrently
@@ -124,24 +124,40 @@ def customer_features(lines: DataFrame, as_of: str | dt.date = AS_OF) -> DataFra
 
     ``median_order_value`` is the lower median of the customer's line values
     (exact, ``percentile_disc``); NULL line values are skipped everywhere.
+
+    Planned in two parts that meet on ``customer_id`` without a further
+    shuffle: (1) lines are first reduced to one row per order -- the sold lines
+    are already hash-partitioned by ``order_id``, so this step shuffles
+    nothing -- and the per-order rows are rolled up per customer; (2) the
+    median is a mergeable per-customer aggregate over the line values. No
+    ``Expand`` multiplies the lines for the two distinct counts.
     """
     as_of = as_of if isinstance(as_of, str) else as_of.isoformat()
     done = lines.where(F.col("status") == COMPLETED)
     # names depend on the account id alone, so grouping by them keeps a hash aggregate
-    return (done.groupBy("customer_id", "first_name", "last_name")
-            .agg(F.count_distinct("order_id").alias("total_orders"),
-                 F.count_distinct("store_id").alias("unique_stores_visited"),
-                 money_sum("total_price").alias("lifetime_value"),
-                 money_avg("total_price").alias("avg_order_value"),
-                 F.min("order_date").alias("first_order_date"),
-                 F.max("order_date").alias("last_order_date"),
-                 F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY total_price)")
-                 .alias("median_order_value"))
-            .withColumn("days_since_last_order",
-                        F.datediff(F.lit(as_of).cast("date"), F.to_date("last_order_date")))
+    per_order = (done.groupBy("order_id", "customer_id", "first_name", "last_name", "store_id")
+                 .agg(F.sum(as_money("total_price")).alias("value"),
+                      F.count("total_price").alias("priced_lines"),
+                      F.min("order_date").alias("first_date"),
+                      F.max("order_date").alias("last_date")))
+    per_customer = (per_order.groupBy("customer_id", "first_name", "last_name")
+                    .agg(F.count(F.lit(1)).alias("total_orders"),
+                         F.count_distinct("store_id").alias("unique_stores_visited"),
+                         F.sum("value").alias("value"),
+                         F.sum("priced_lines").alias("priced_lines"),
+                         F.min("first_date").alias("first_order_date"),
+                         F.max("last_date").alias("last_order_date")))
+    medians = done.groupBy("customer_id").agg(
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY total_price)").alias("median_order_value"))
+    lifetime = F.col("value").cast("double")
+    return (per_customer.join(medians, "customer_id")
             .select("customer_id", "first_name", "last_name", "total_orders",
-                    "unique_stores_visited", "lifetime_value", "avg_order_value",
-                    "first_order_date", "last_order_date", "days_since_last_order",
+                    "unique_stores_visited", lifetime.alias("lifetime_value"),
+                    F.when(F.col("priced_lines") > 0, lifetime / F.col("priced_lines"))
+                    .alias("avg_order_value"),
+                    "first_order_date", "last_order_date",
+                    F.datediff(F.lit(as_of).cast("date"), F.to_date("last_order_date"))
+                    .alias("days_since_last_order"),
                     "median_order_value"))
 
 
@@ -176,14 +192,16 @@ def total_completed_orders(daily: DataFrame) -> DataFrame:
     return daily.agg(F.coalesce(F.sum("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"))
 
 
-def last_month_store_revenue(daily: DataFrame, as_of: str | dt.date = AS_OF) -> DataFrame:
-    """Completed revenue per store in the calendar month before ``as_of``."""
+def last_month_store_revenue(daily: DataFrame, as_of: str | dt.date = AS_OF,
+                             by_store: bool = True) -> DataFrame:
+    """Completed revenue in the calendar month before ``as_of``, per store or overall."""
     as_of = as_of if isinstance(as_of, str) else as_of.isoformat()
     this_month = F.trunc(F.lit(as_of).cast("date"), "month")
     prev_month = F.add_months(this_month, -1)
-    return (daily.where((F.col("order_date") >= prev_month) & (F.col("order_date") < this_month))
-            .groupBy("store_id", "store_name")
-            .agg(money_sum("revenue").alias("revenue")))
+    month = daily.where((F.col("order_date") >= prev_month) & (F.col("order_date") < this_month))
+    if not by_store:
+        return month.agg(money_sum("revenue").alias("revenue"))
+    return month.groupBy("store_id", "store_name").agg(money_sum("revenue").alias("revenue"))
 
 
 def person_order_summary(lines: DataFrame) -> DataFrame:

@@ -92,3 +92,12 @@ def test_csv_sample_has_ten_source_rows(spark, sf01):
     assert back.count() == 10
     src = Tables(spark, sf01).order_reviews
     assert back.exceptAll(src).count() == 0
+
+
+def test_bronze_without_history_keeps_one_day(spark, sf001):
+    lake = Lake.fresh(spark, "t_bronze_flat")
+    t = Tables(spark, sf001)
+    lake.bronze_ingest({"store_sites": t.store_sites}, "2025-01-01", keep_history=False).collect()
+    lake.bronze_ingest({"store_sites": t.store_sites}, "2025-01-02", keep_history=False).collect()
+    days = [r.load_date for r in lake.read("bronze", "store_sites").select("load_date").distinct().collect()]
+    assert days == [dt.date(2025, 1, 2)]
