@@ -99,16 +99,12 @@ class Lake:
         return self.spark.createDataFrame(rows, "layer string, database string, location string")
 
     # -- writers -------------------------------------------------------------
-    def replace(self, df: DataFrame, layer: str, table: str,
-                partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Replace a table with ``df`` (which may read the table itself)."""
         full = self.name(layer, table)
         staging = self.name(layer, f"{table}__staging")
         self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        w = df.write.mode("overwrite").format(self.fmt)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.saveAsTable(staging)
+        df.write.mode("overwrite").format(self.fmt).saveAsTable(staging)
         self.spark.sql(f"DROP TABLE IF EXISTS {full}")
         self.spark.sql(f"ALTER TABLE {staging} RENAME TO {full}")
         return self.spark.table(full)
@@ -125,11 +121,12 @@ class Lake:
         return self.replace(df, layer, table)
 
     def write_partition(self, df: DataFrame, layer: str, table: str,
-                        partition_col: str = LOAD_COLUMN) -> None:
+                        partition_col: str = LOAD_COLUMN, only_present: bool = True) -> None:
         """Write ``df`` into a table partitioned by ``partition_col``.
 
         Only the partitions present in ``df`` are replaced, so rerunning a day
-        replaces that day and keeps the others.
+        replaces that day and keeps the others; with ``only_present`` false
+        every existing partition is replaced.
         """
         full = self.name(layer, table)
         if not self.exists(layer, table):
@@ -137,7 +134,9 @@ class Lake:
                .saveAsTable(full))
             return
         cols = self.read(layer, table).columns
-        if self.spark.conf.get(_OVERWRITE_MODE).lower() == "dynamic":
+        if not only_present:
+            df.select(*cols).write.option(_OVERWRITE_MODE, "static").insertInto(full, overwrite=True)
+        elif self.spark.conf.get(_OVERWRITE_MODE).lower() == "dynamic":
             df.select(*cols).write.insertInto(full, overwrite=True)
         else:
             with dynamic_partition_overwrite(self.spark):
@@ -157,18 +156,19 @@ class Lake:
         d = load_date if isinstance(load_date, str) else load_date.isoformat()
 
         def land(name: str, df: DataFrame) -> DataFrame:
-            if keep_history:
-                self.write_partition(stamp_load_date(df, d), "bronze", name)
-            else:
-                self.replace(stamp_load_date(df, d), "bronze", name, partition_by=[LOAD_COLUMN])
+            self.write_partition(stamp_load_date(df, d), "bronze", name,
+                                 only_present=keep_history)
             landed = self.read("bronze", name).where(F.col(LOAD_COLUMN) == F.lit(d).cast("date"))
             return landed.groupBy().count().select(
                 F.lit(name).alias("table_name"), F.col("count").alias("rows_loaded"),
                 F.lit(d).cast("date").alias("load_date"))
 
-        with dynamic_partition_overwrite(self.spark):
-            reports = run_concurrently({n: (lambda n=n, df=df: land(n, df))
-                                        for n, df in tables.items()})
+        jobs = {n: (lambda n=n, df=df: land(n, df)) for n, df in tables.items()}
+        if keep_history:
+            with dynamic_partition_overwrite(self.spark):
+                reports = run_concurrently(jobs)
+        else:
+            reports = run_concurrently(jobs)
         return reduce(DataFrame.unionByName, reports.values())
 
     def silver_upsert(self, table: str, now: dt.datetime | str | None = None,
