@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 def distinct_rows(df: DataFrame, cluster_by: str | None = None) -> DataFrame:
     """Exact repeated rows count once (NULLs equal NULLs, NaN equals NaN).
 
-    ``cluster_by`` hash-partitions on that column first, so a later join or
-    aggregation on it reuses the same shuffle instead of adding a second one.
+    By default copies are collapsed map-side before the shuffle, so a row
+    repeated a third of the table costs one row on the network. ``cluster_by``
+    instead hash-partitions on that column first so a later join on it reuses
+    the shuffle; use it only where copies are known to be few.
     """
     if cluster_by:
         df = df.repartition(cluster_by)

@@ -136,12 +136,16 @@ LINE_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "quantit
                 "unit_price", "total_price", "freight_value", "shipping_limit_date"]
 
 
-def validate_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def validate_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
+                   copies_per_task: int = 100_000) -> DataFrame:
     """Every raw line with ``reason`` (NULL when good), first failing check wins:
     duplicate, unknown_order, unknown_product, bad_quantity, missing_price.
 
-    Verbatim copies are counted with one aggregation (no window over a copy
-    group); the first copy is checked, the others are duplicates.
+    Verbatim copies are counted with one aggregation (combined map-side, no
+    window over a copy group); the first copy is checked and the others are
+    duplicates. A copy group is re-expanded in slices of at most
+    ``copies_per_task`` rows spread over tasks, so a line repeated a third of
+    the table is neither materialised in one array nor written by one task.
     """
     copies = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
     known_orders = orders.select("order_id").distinct().withColumn("__ko", F.lit(True))
@@ -152,8 +156,16 @@ def validate_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
                     .when(F.col("__kp").isNull(), "unknown_product")
                     .when(F.col("quantity") <= 0, "bad_quantity")
                     .when(F.col("total_price").isNull(), "missing_price"))
-    exploded = checked.select(*LINE_COLUMNS, first_reason.alias("__first"),
-                              F.explode(F.sequence(F.lit(1), F.col("__n"))).alias("__copy"))
+    c = F.lit(copies_per_task)
+    slices = F.sequence(F.lit(0), ((F.col("__n") - 1) / c).cast("long"))
+    sliced = checked.select(*LINE_COLUMNS, "__n", first_reason.alias("__first"),
+                            F.explode(slices).alias("__slice"))
+    big = sliced.where(F.col("__n") > c).repartition("__slice", *LINE_COLUMNS[:2])
+    sliced = sliced.where(F.col("__n") <= c).unionByName(big)
+    lo = F.col("__slice") * c + 1
+    hi = F.least(F.col("__n"), (F.col("__slice") + 1) * c)
+    exploded = sliced.select(*LINE_COLUMNS, "__first",
+                             F.explode(F.sequence(lo, hi)).alias("__copy"))
     reason = F.when(F.col("__copy") > 1, "duplicate").otherwise(F.col("__first"))
     return exploded.select(*LINE_COLUMNS, reason.alias("reason"))
 

@@ -15,8 +15,10 @@ How it is planned for scale:
   aggregation runs before the shuffle), and the fact never holds the product.
 * Rows without a geolocation, review or payment are dropped by the NULL rule
   anyway, so those joins are inner joins.
-* Lines, orders, reviews and payments all meet on ``order_id``; each input is
-  shuffled once on it and the join chain reuses that partitioning. Products,
+* Exact copies are collapsed map-side before any shuffle (a line repeated a
+  third of the table costs one row on the network). Lines, orders, reviews
+  and payments then all meet on ``order_id``; the join chain reuses that one
+  partitioning, and adaptive skew-join handling splits a hot order. Products,
   sellers and the reduced geolocation are bounded lists and get broadcast when
   their runtime size is under the broadcast threshold.
 * Orders meet customers on ``customer_id`` before meeting the lines, so the
@@ -59,11 +61,10 @@ REVIEW_ORDER = ["review_score", "review_comment_title", "review_comment_message"
 
 def order_details(t: Tables) -> DataFrame:
     """The order-detail fact (see the module notes for the plan)."""
-    lines = distinct_rows(t.order_lines, cluster_by="order_id")
+    lines = distinct_rows(t.order_lines)
     geo = smallest_per_key(t.zip_geolocation, ["geolocation_zip_code_prefix"], GEO_ORDER)
     pay = smallest_per_key(t.order_payments, ["order_id"], PAYMENT_ORDER)
-    rev = smallest_per_key(t.order_reviews.repartition("order_id"),
-                           ["order_id", "review_id"], REVIEW_ORDER)
+    rev = smallest_per_key(t.order_reviews, ["order_id", "review_id"], REVIEW_ORDER)
     orders = (current_orders(t.purchase_orders)
               .join(t.customer_accounts, "customer_id")
               .join(geo, F.col("customer_zip_code_prefix") == F.col("geolocation_zip_code_prefix")))

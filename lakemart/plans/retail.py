@@ -8,8 +8,8 @@ stores; the gold marts aggregate them.
 Join strategy: stores and products are bounded reference lists, so the
 planner broadcasts them (adaptive execution checks their runtime size against
 ``spark.sql.autoBroadcastJoinThreshold`` and falls back to a shuffle join).
-Orders and lines meet on ``order_id`` after the lines are deduplicated on the
-same hash partitioning, so the line table is shuffled once.
+Lines are deduplicated with copies collapsed map-side before the shuffle,
+then meet orders on ``order_id``.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ def silver_order_items(lines: DataFrame, products: DataFrame) -> DataFrame:
     ``total_price`` is carried as stored, never recomputed.
     """
     prods = products.select("product_id", F.col("name").alias("product_name"), "category")
-    return (distinct_rows(lines, cluster_by="order_id")
+    return (distinct_rows(lines)
             .join(prods, "product_id")
             .select("order_id", "order_item_id", "product_id", "product_name", "category",
                     "quantity", "unit_price", "total_price"))
@@ -78,13 +78,13 @@ def silver_inventory(inventory: DataFrame, stores: DataFrame, products: DataFram
 def sold_lines(t: Tables) -> DataFrame:
     """Silver order items joined to silver orders on ``order_id``.
 
-    Lines meet orders first, on the ``order_id`` partitioning their dedupe
-    already produced, and products last: if the product list ever outgrows the
-    broadcast threshold, the lines are shuffled twice rather than three times.
+    Lines meet orders first and products last: if the product list ever
+    outgrows the broadcast threshold, the per-order steps that follow can still
+    reuse the ``order_id`` partitioning of the order join.
     """
     orders = silver_orders(t.purchase_orders, t.customer_accounts, t.store_sites)
     prods = t.catalog_products.select("product_id", F.col("name").alias("product_name"), "category")
-    return (distinct_rows(t.order_lines, cluster_by="order_id")
+    return (distinct_rows(t.order_lines)
             .join(orders, "order_id")
             .join(prods, "product_id"))
 
@@ -181,7 +181,7 @@ def store_price_quantiles(lines: DataFrame, n: int = 5, accuracy: int = 10000) -
 def daily_sales_all_status(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per calendar day: distinct orders and revenue over every status."""
     cur = current_orders(orders).select("order_id", "order_date")
-    return (distinct_rows(lines, cluster_by="order_id").join(cur, "order_id")
+    return (distinct_rows(lines).join(cur, "order_id")
             .groupBy(F.to_date("order_date").alias("order_day"))
             .agg(F.count_distinct("order_id").alias("total_orders"),
                  money_sum("total_price").alias("revenue")))

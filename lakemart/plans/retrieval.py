@@ -212,7 +212,7 @@ def bm25_top_k(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2
     wanted = qterms.select("term").distinct()
     doc_terms = (toks.select(*keys, F.size("__toks").alias("__len"),
                              F.explode("__toks").alias("term"))
-                 .join(F.broadcast(wanted), "term", "left_semi")
+                 .join(wanted, "term", "left_semi")
                  .groupBy(*keys, "__len", "term").agg(F.count(F.lit(1)).alias("__tf")))
     dfreq = doc_terms.groupBy("term").agg(F.count(F.lit(1)).alias("__df"))
     n, d = F.col("__N"), F.col("__df")

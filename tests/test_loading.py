@@ -101,3 +101,17 @@ def test_bronze_without_history_keeps_one_day(spark, sf001):
     lake.bronze_ingest({"store_sites": t.store_sites}, "2025-01-02", keep_history=False).collect()
     days = [r.load_date for r in lake.read("bronze", "store_sites").select("load_date").distinct().collect()]
     assert days == [dt.date(2025, 1, 2)]
+
+
+def test_validation_spreads_a_huge_copy_group(spark):
+    # made-up line repeated 25 times, expanded in slices of 4 copies
+    row = ("o1", 1, "p1", "s1", 1, 2.0, 2.0, 0.5, dt.datetime(2024, 1, 1))
+    lines = spark.createDataFrame([row] * 25, ", ".join([
+        "order_id string", "order_item_id int", "product_id string", "seller_id string",
+        "quantity int", "unit_price double", "total_price double", "freight_value double",
+        "shipping_limit_date timestamp_ntz"]))
+    orders = spark.createDataFrame([("o1",)], "order_id string")
+    products = spark.createDataFrame([("p1",)], "product_id string")
+    out = loading.validate_lines(lines, orders, products, copies_per_task=4)
+    reasons = sorted((r.reason or "") for r in out.collect())
+    assert reasons == [""] + ["duplicate"] * 24
