@@ -52,3 +52,26 @@ def test_median_by_state_rank_bound(spark, sf01):
         mid = (len(v) + 1) / 2
         tol = max(1, 0.01 * len(v))
         assert lo + 1 - tol <= mid <= hi + tol
+
+
+def test_knn_with_a_hot_cell_matches_brute_force(spark):
+    import math
+    import random
+
+    from lakemart.operators.spatial import knn_join
+    rnd = random.Random(5)
+    # made-up points: a dense cluster holding most points, plus scattered ones and exact ties
+    pts = [(i, 10 + rnd.random() * 0.01, 20 + rnd.random() * 0.01) for i in range(300)]
+    pts += [(300 + i, rnd.uniform(0, 50), rnd.uniform(0, 50)) for i in range(60)]
+    pts += [(400, 30.0, 30.0), (401, 30.0, 30.0)]
+    qs = [(i, 10 + rnd.random() * 0.01, 20 + rnd.random() * 0.01) for i in range(200)]
+    qs += [(1000 + i, rnd.uniform(-5, 55), rnd.uniform(-5, 55)) for i in range(40)]
+    qs += [(2000, 30.0, 30.0)]
+    p = spark.createDataFrame(pts, "pid long, x double, y double")
+    q = spark.createDataFrame(qs, "qid long, x double, y double")
+    got = {}
+    for r in knn_join(q, p, k=4, max_group=32).collect():
+        got.setdefault(r.qid, []).append((r.rank, r.pid))
+    for qid, x, y in qs:
+        want = sorted(pts, key=lambda t: (math.sqrt((x - t[1]) ** 2 + (y - t[2]) ** 2), t[0]))[:4]
+        assert [pid for _, pid in sorted(got[qid])] == [t[0] for t in want]
