@@ -62,19 +62,21 @@ def _local_top_k(k: int, chunk: int = 1024):
 
 
 def knn_join(queries: DataFrame, points: DataFrame, k: int = 4,
-             max_group: int = 4096) -> DataFrame:
+             max_group: int = 4096, points_per_cell: int = 64) -> DataFrame:
     """For each query ``(qid, x, y)`` the ``k`` nearest ``(pid, x, y)`` points.
 
     Distance is Euclidean in the input units; ties by ``pid`` ascending.
-    Returns ``qid, rank, pid, distance``. The first grid holds about k/4
-    points per cell on average (from one small aggregate over the bounding
-    box and count).
+    Returns ``qid, rank, pid, distance``. The first grid holds about
+    ``points_per_cell`` points per cell on average (from one small aggregate
+    over the bounding box and count), enough that most queries settle in the
+    first round while a query's distance work stays a few hundred points.
     """
     spark = queries.sparkSession
+    # both inputs are materialised once: every level reads them again
     pending = queries.select(F.col("qid").cast("long"), F.col("x").cast("double"),
-                             F.col("y").cast("double"))
+                             F.col("y").cast("double")).checkpoint()
     pts = points.select(F.col("pid").cast("long"), F.col("x").cast("double").alias("px"),
-                        F.col("y").cast("double").alias("py"))
+                        F.col("y").cast("double").alias("py")).checkpoint()
     both = (pending.select("x", "y", F.lit(False).alias("p"))
             .unionByName(pts.select(F.col("px").alias("x"), F.col("py").alias("y"),
                                     F.lit(True).alias("p"))))
@@ -85,7 +87,7 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int = 4,
         return spark.createDataFrame([], "qid long, rank int, pid long, distance double")
     span = max(box[1] - box[0], box[3] - box[2], 1e-9)
     area = max(box[6] - box[5], 1e-9) * max(box[8] - box[7], 1e-9)
-    cell = min(max(math.sqrt(area * k / box[4]) / 2.0, span * 1e-6), span)
+    cell = min(max(math.sqrt(area * max(points_per_cell, k) / box[4]), span * 1e-6), span)
     results = []
     while True:
         last = cell >= span
