@@ -76,3 +76,17 @@ def test_schema_documents_and_prompts(spark, sf001):
 def test_table_health(spark, sf001):
     rows = {r.table_name: (r.rows, r.ok) for r in ops.table_health_job(spark, sf001).collect()}
     assert len(rows) == 5 and all(ok for _, ok in rows.values())
+
+
+def test_table_reconciles_with_itself_and_reports_changes(spark, sf001):
+    from lakemart.operators.reconcile import reconcile
+    orders = Tables(spark, sf001).purchase_orders.dropDuplicates(["order_id"])
+    same = reconcile(spark, orders, orders, ["order_id"], ["customer_id", "status"])
+    assert same.rows.count() == 0 and same.schema_diff.count() == 0
+    changed = orders.withColumn("status", F.when(F.col("order_id") < "4", F.lit("x"))
+                                .otherwise(F.col("status"))).drop("store_id")
+    res = reconcile(spark, orders, changed, ["order_id"], ["customer_id", "status"])
+    assert {r.column_name for r in res.schema_diff.collect()} == {"store_id"}
+    kinds = {r.status_kind for r in res.rows.collect()}
+    assert kinds <= {"mismatch"}
+    assert all(r.diff_columns == ["status"] for r in res.rows.collect())

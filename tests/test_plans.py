@@ -58,3 +58,15 @@ def test_mismatch_report_has_no_python(t):
     plan = plan_of(insights.order_payment_mismatch(t.purchase_orders, t.order_lines,
                                                    t.order_payments))
     assert "Python" not in plan
+
+
+def test_latest_partition_prunes_at_scan(spark, t):
+    from lakemart.operators.dedupe import latest_partition
+    from lakemart.plans.layers import Lake
+    lake = Lake.fresh(spark, "t_prune")
+    lake.bronze_ingest({"store_sites": t.store_sites}, "2025-01-01").collect()
+    lake.bronze_ingest({"store_sites": t.store_sites}, "2025-01-02").collect()
+    df = latest_partition(lake.read("bronze", "store_sites"))
+    plan = plan_of(df)
+    assert "PartitionFilters: [isnotnull(load_date" in plan and "Subquery" in plan
+    assert {r.load_date.isoformat() for r in df.collect()} == {"2025-01-02"}
