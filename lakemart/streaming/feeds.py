@@ -11,9 +11,9 @@ results across restarts through their checkpoint folders:
   written to a change log under their batch id, so a replayed batch overwrites
   its own output. The current-state table reads the newest version per order
   from the log.
-* :class:`DailyRevenueStream` -- orders and lines land in bronze logs per batch;
-  each batch recomputes only the calendar days it touches and overwrites those
-  day partitions of the sink (a marker row per day lets a day become empty).
+* :class:`DailyRevenueStream` -- orders and lines as one event stream keyed by
+  order; per-order state turns each change into exact contribution deltas
+  per day and store, written per batch id.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.operators.dedupe import newest_per_key
 from lakemart.plans.loading import ORDER_COLUMNS
-from lakemart.plans import retail
 
 
 def read_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -78,83 +77,130 @@ class OrderStateStream:
 
 
 # -- daily completed revenue per store --------------------------------------------------------
+_EVENT_COLUMNS = ["kind", "order_id", "version", "status", "day", "store_id", "store_name",
+                  "known", "line_key", "micros"]
+_DELTA_SCHEMA = ("order_date date, store_id string, store_name string, d_orders long, "
+                 "d_micros long, d_priced long")
+_STATE_SCHEMA = ("has_version boolean, version string, status string, day date, store_id string, "
+                 "store_name string, known boolean, line_keys array<string>, line_micros array<long>")
+
+
+def _contribution(st: dict):
+    """The (day, store) an order counts towards, with its line value, or None."""
+    if not (st["has_version"] and st["status"] == "completed" and st["known"] and st["line_keys"]):
+        return None
+    priced = [m for m in st["line_micros"] if m is not None]
+    return (st["day"], st["store_id"], st["store_name"]), sum(priced), len(priced)
+
+
+def _update_order(key, batches, state):
+    """Fold one order's new versions and lines into its state; emit contribution deltas."""
+    import pandas as pd
+
+    if state.exists:
+        (has_v, version, status, day, store_id, store_name, known, keys, micros) = state.get
+        st = {"has_version": has_v, "version": version, "status": status, "day": day,
+              "store_id": store_id, "store_name": store_name, "known": known,
+              "line_keys": list(keys or []), "line_micros": list(micros or [])}
+    else:
+        st = {"has_version": False, "version": None, "status": None, "day": None,
+              "store_id": None, "store_name": None, "known": False,
+              "line_keys": [], "line_micros": []}
+    before = _contribution(st)
+    seen = set(st["line_keys"])
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            if row.kind == "o":
+                new = (row.version, row.status if isinstance(row.status, str) else None)
+                cur = (st["version"], st["status"])
+                if not st["has_version"] or (new[0], new[1] or "") > (cur[0], cur[1] or "") \
+                        or (new[0] == cur[0] and cur[1] is None and new[1] is not None):
+                    st.update(has_version=True, version=row.version, status=new[1], day=row.day,
+                              store_id=row.store_id, store_name=row.store_name,
+                              known=bool(row.known))
+            elif row.line_key not in seen:
+                seen.add(row.line_key)
+                st["line_keys"].append(row.line_key)
+                st["line_micros"].append(None if pd.isna(row.micros) else int(row.micros))
+    after = _contribution(st)
+    state.update((st["has_version"], st["version"], st["status"], st["day"], st["store_id"],
+                  st["store_name"], st["known"], st["line_keys"], st["line_micros"]))
+    rows = []
+    if before != after:
+        if before is not None:
+            (d, sid, name), m, n = before
+            rows.append((d, sid, name, -1, -m, -n))
+        if after is not None:
+            (d, sid, name), m, n = after
+            rows.append((d, sid, name, 1, m, n))
+    yield pd.DataFrame(rows, columns=["order_date", "store_id", "store_name", "d_orders",
+                                      "d_micros", "d_priced"])
+
+
 class DailyRevenueStream:
-    """Daily store revenue kept up to date from streamed orders and lines."""
+    """Daily completed revenue per store, kept current from streamed orders and lines.
+
+    Orders and lines are merged into one event stream keyed by ``order_id``.
+    Each order's state holds its newest version and its distinct lines; when a
+    micro-batch changes what the order contributes to a (day, store) -- a new
+    version, a status change, a late line -- the old contribution is retracted
+    and the new one added. Line values are summed as integer micro-units, so
+    retractions are exact. The deltas of each batch are written under its
+    batch id (a replayed batch overwrites its own output) and the result sums
+    the deltas per day and store. Work per batch is proportional to the batch;
+    state is one row per order, as no event may be dropped for lateness.
+    Unknown products drop a line, and an order counts only while its newest
+    version has a known customer and store, exactly as in the batch mart.
+    """
 
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame, stores: DataFrame,
                  products: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
         self.customers, self.stores, self.products = customers, stores, products
-        self.orders_log = f"{self.root}/bronze/orders"
-        self.lines_log = f"{self.root}/bronze/lines"
-        self.sink = f"{self.root}/daily_store_sales"
-
-    def _land(self, batch: DataFrame, log: str, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
-
-    def _logs(self):
-        r = self.spark.read
-        orders = r.parquet(self.orders_log).drop("batch_id") if self._exists(self.orders_log) else None
-        lines = r.parquet(self.lines_log).drop("batch_id") if self._exists(self.lines_log) else None
-        return orders, lines
-
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).schema
-            return True
-        except Exception:
-            return False
-
-    def _refresh(self, days: DataFrame) -> None:
-        """Recompute the given calendar days from the logs and overwrite their partitions."""
-        orders, lines = self._logs()
-        if orders is None or lines is None:
-            return
-        days = days.distinct().checkpoint()
-        cur = retail.current_orders(orders)
-        cur_days = cur.join(days, F.to_date("order_date") == F.col("day"), "left_semi")
-        day_lines = lines.join(cur_days.select("order_id"), "order_id", "left_semi")
-        sold = (retail.silver_order_items(day_lines, self.products)
-                .join(retail.silver_orders(cur_days, self.customers, self.stores), "order_id"))
-        fresh = retail.daily_store_sales(sold)
-        markers = days.select(F.col("day").alias("order_date"),
-                              F.lit(None).cast("string").alias("store_id"),
-                              F.lit(None).cast("string").alias("store_name"),
-                              F.lit(0).cast("bigint").alias("total_orders"),
-                              F.lit(None).cast("double").alias("revenue"))
-        out = fresh.unionByName(markers)
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            out.write.mode("overwrite").partitionBy("order_date").parquet(self.sink)
-        finally:
-            self.spark.conf.set(key, before)
-
-    def _order_days(self, order_ids: DataFrame) -> DataFrame:
-        orders, _ = self._logs()
-        if orders is None:
-            return self.spark.createDataFrame([], "day date")
-        return (orders.join(order_ids, "order_id", "left_semi")
-                .select(F.to_date("order_date").alias("day")))
-
-    def start_orders(self, stream: DataFrame) -> StreamingQuery:
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            self._land(batch, self.orders_log, batch_id)
-            self._refresh(self._order_days(batch.select("order_id").distinct()))
-        return (stream.writeStream.foreachBatch(on_batch)
-                .option("checkpointLocation", f"{self.root}/checkpoint/orders")
-                .trigger(availableNow=True).start())
-
-    def start_lines(self, stream: DataFrame) -> StreamingQuery:
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            self._land(batch, self.lines_log, batch_id)
-            self._refresh(self._order_days(batch.select("order_id").distinct()))
-        return (stream.writeStream.foreachBatch(on_batch)
-                .option("checkpointLocation", f"{self.root}/checkpoint/lines")
+        self.deltas = f"{self.root}/deltas"
+
+    def events(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
+        cust = self.customers.select("customer_id", F.lit(True).alias("__ck"))
+        stores = self.stores.select("store_id", "store_name", F.lit(True).alias("__sk"))
+        o = (orders.join(cust, "customer_id", "left").join(stores, "store_id", "left")
+             .select(F.lit("o").alias("kind"), "order_id",
+                     F.date_format("updated_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("version"),
+                     "status", F.to_date("order_date").alias("day"), "store_id", "store_name",
+                     (F.col("__ck").isNotNull() & F.col("__sk").isNotNull()).alias("known"),
+                     F.lit(None).cast("string").alias("line_key"),
+                     F.lit(None).cast("long").alias("micros")))
+        known_lines = lines.join(self.products.select("product_id"), "product_id", "left_semi")
+        line_cols = ["order_id", "order_item_id", "product_id", "seller_id", "quantity",
+                     "unit_price", "total_price", "freight_value", "shipping_limit_date"]
+        micros = (F.col("total_price").cast("decimal(24,6)") * F.lit(1000000)).cast("long")
+        ln = known_lines.select(
+            F.lit("l").alias("kind"), "order_id", F.lit(None).cast("string").alias("version"),
+            F.lit(None).cast("string").alias("status"), F.lit(None).cast("date").alias("day"),
+            F.lit(None).cast("string").alias("store_id"),
+            F.lit(None).cast("string").alias("store_name"), F.lit(None).cast("boolean").alias("known"),
+            F.to_json(F.struct(*line_cols)).alias("line_key"), micros.alias("micros"))
+        return o.select(*_EVENT_COLUMNS).unionByName(ln.select(*_EVENT_COLUMNS))
+
+    def start(self, orders: DataFrame, lines: DataFrame) -> StreamingQuery:
+        deltas = self.events(orders, lines).groupBy("order_id").applyInPandasWithState(
+            _update_order, _DELTA_SCHEMA, _STATE_SCHEMA, "append", "NoTimeout")
+        target = self.deltas
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+        return (deltas.writeStream.outputMode("append").foreachBatch(write)
+                .option("checkpointLocation", f"{self.root}/checkpoint")
                 .trigger(availableNow=True).start())
 
     def result(self) -> DataFrame:
-        return (self.spark.read.parquet(self.sink).where(F.col("store_id").isNotNull())
-                .select("order_date", "store_id", "store_name", "total_orders", "revenue"))
+        d = self.spark.read.schema(_DELTA_SCHEMA + ", batch_id long").parquet(self.deltas)
+        per = d.groupBy("order_date", "store_id", "store_name").agg(
+            F.sum("d_orders").alias("total_orders"), F.sum("d_micros").alias("micros"),
+            F.sum("d_priced").alias("priced"))
+        revenue = F.when(F.col("priced") > 0,
+                         (F.col("micros").cast("decimal(38,6)") / F.lit(1000000)).cast("double"))
+        return (per.where(F.col("total_orders") > 0)
+                .select("order_date", "store_id", "store_name", "total_orders",
+                        revenue.alias("revenue")))

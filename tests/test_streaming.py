@@ -46,14 +46,20 @@ def test_order_state_matches_batch_merge(spark, sf001):
     assert cur.exceptAll(batch).count() == 0 and batch.exceptAll(cur).count() == 0
 
 
-def test_daily_revenue_stream_orders_before_lines(spark, sf001):
+def test_daily_revenue_stream_equals_batch_across_restarts(spark, sf001):
     t = Tables(spark, sf001)
     root = tempfile.mkdtemp(prefix="stream-")
-    _split(t.purchase_orders, f"{root}/orders", 2)
-    _split(t.order_lines, f"{root}/lines", 2)
+    _split(t.purchase_orders, f"{root}/stage_orders", 3)
+    _split(t.order_lines, f"{root}/stage_lines", 3)
     job = DailyRevenueStream(spark, root, t.customer_accounts, t.store_sites, t.catalog_products)
-    run_to_end(job.start_orders(read_stream(spark, f"{root}/orders/*", t.purchase_orders.schema)))
-    run_to_end(job.start_lines(read_stream(spark, f"{root}/lines/*", t.order_lines.schema)))
+    # lines of a drop may arrive before their orders; the query restarts between drops
+    for i in (2, 0, 1):
+        spark.read.parquet(f"{root}/stage_lines/drop{i}").write.parquet(f"{root}/lines/d{i}")
+        run_to_end(job.start(read_stream(spark, f"{root}/orders/*", t.purchase_orders.schema),
+                             read_stream(spark, f"{root}/lines/*", t.order_lines.schema)))
+        spark.read.parquet(f"{root}/stage_orders/drop{i}").write.parquet(f"{root}/orders/d{i}")
+    run_to_end(job.start(read_stream(spark, f"{root}/orders/*", t.purchase_orders.schema),
+                         read_stream(spark, f"{root}/lines/*", t.order_lines.schema)))
     want = retail.daily_store_sales(retail.sold_lines(t))
     got = job.result()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
