@@ -67,6 +67,11 @@ class IncrementalLoader:
     a row), and only then records the days as complete in a load log. A run
     that stops midway leaves the log unchanged, so the next run redoes the
     same days idempotently.
+
+    The day is a function of the business columns (the date of
+    ``date_column``), so a row can only match rows of its own day: silver is
+    partitioned by that day and a run rewrites just the days it loads, making
+    a daily load cost one day, not the whole table.
     """
 
     def __init__(self, lake: Lake, table: str, date_column: str, now: str | None = None):
@@ -87,23 +92,26 @@ class IncrementalLoader:
         lake = self.lake
         lake.create_layers()
         last = self.last_complete().first()["last_day"]
-        day = F.to_date(F.col(self.date_column))
-        pending = feed.withColumn(LOAD_COLUMN, day)
+        pending = feed.withColumn(LOAD_COLUMN, F.to_date(F.col(self.date_column)))
         if last is not None:
             pending = pending.where(F.col(LOAD_COLUMN) > F.lit(last))
         lake.write_partition(pending, "bronze", self.table)
         step("bronze")
         bronze = lake.read("bronze", self.table)
         new_rows = bronze if last is None else bronze.where(F.col(LOAD_COLUMN) > F.lit(last))
-        target = lake.read("silver", self.table) if lake.exists("silver", self.table) else None
-        merged = merge_upsert(target, new_rows.drop(LOAD_COLUMN), now=self.now)
-        lake.replace(merged, "silver", self.table)
-        step("silver")
         days = new_rows.select(LOAD_COLUMN).distinct()
+        target = None
+        if lake.exists("silver", self.table):
+            target = lake.read("silver", self.table).join(days, LOAD_COLUMN, "left_semi")
+        merged = merge_upsert(target, new_rows.drop(LOAD_COLUMN), now=self.now) \
+            .withColumn(LOAD_COLUMN, F.to_date(F.col(self.date_column)))
+        # materialised first: the partitions being replaced are also being read
+        lake.write_partition(merged.checkpoint(), "silver", self.table)
+        step("silver")
         (days.write.mode("append").format(lake.fmt)
          .saveAsTable(lake.name("silver", self.log_table)))
         step("log")
-        return lake.read("silver", self.table)
+        return lake.read("silver", self.table).drop(LOAD_COLUMN)
 
 
 # -- order change feed -----------------------------------------------------------------

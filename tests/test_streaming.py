@@ -102,6 +102,6 @@ def test_incremental_loader_restarts_cleanly(spark):
         pass
     loader.run(feed)
     loader.run(feed)
-    silver = lake.read("silver", "orders").drop("insert_dt", "update_dt")
+    silver = lake.read("silver", "orders").drop("insert_dt", "update_dt", "load_date")
     assert silver.count() == 3
     assert silver.exceptAll(feed.distinct()).count() == 0
