@@ -129,6 +129,9 @@ class Lake:
         every existing partition is replaced.
         """
         full = self.name(layer, table)
+        # one shuffle by partition value: few files per partition, and adaptive
+        # execution splits a partition value that holds too many rows
+        df = df.hint("rebalance", partition_col)
         if not self.exists(layer, table):
             (df.write.mode("overwrite").format(self.fmt).partitionBy(partition_col)
                .saveAsTable(full))
