@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.operators.scalars import with_scalars
+from lakemart.session import shared_dir
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, out: str,
@@ -22,11 +23,15 @@ def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, out: str,
     Groups whose estimate is under twice ``exact_below`` are recounted exactly
     from (key, value) pairs restricted to those groups, so counts under
     ``exact_below`` are exact while large groups only ever ship sketches.
+    The projected input and the per-group estimates are checkpointed once, so
+    the (possibly costly) input plan runs a single time for both passes.
     """
     keys = list(keys)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("__est"))
+    shared_dir(df.sparkSession)
+    base = df.select(*keys, column).checkpoint()
+    est = base.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("__est")).checkpoint()
     small = est.where(F.col("__est") < 2 * exact_below).select(*keys)
-    exact = (df.select(*keys, column).join(small, keys, "left_semi")
+    exact = (base.join(small, keys, "left_semi")
              .groupBy(*keys).agg(F.count_distinct(column).alias("__exact")))
     return (est.join(exact, keys, "left")
             .select(*keys, F.coalesce("__exact", "__est").cast("bigint").alias(out)))

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemart.session import shared_dir
+
 _CAND_SCHEMA = "qid long, pid long, distance double"
 
 
@@ -72,6 +74,7 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int = 4,
     first round while a query's distance work stays a few hundred points.
     """
     spark = queries.sparkSession
+    shared_dir(spark)
     # both inputs are materialised once: every level reads them again
     pending = queries.select(F.col("qid").cast("long"), F.col("x").cast("double"),
                              F.col("y").cast("double")).checkpoint()

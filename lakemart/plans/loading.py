@@ -14,6 +14,7 @@ from lakemart.operators.dedupe import newest_per_key
 from lakemart.operators.merge import merge_upsert
 from lakemart.operators.reconcile import count_matching_rows, union_all
 from lakemart.plans.layers import Lake, run_concurrently
+from lakemart.session import shared_dir
 from lakemart.sources.files import csv_export, csv_scan
 from lakemart.sources.tables import MARKETPLACE_TABLES, RETAIL_TABLES, Tables
 
@@ -91,6 +92,7 @@ class IncrementalLoader:
         step = on_step or (lambda name: None)
         lake = self.lake
         lake.create_layers()
+        shared_dir(lake.spark)
         last = self.last_complete().first()["last_day"]
         pending = feed.withColumn(LOAD_COLUMN, F.to_date(F.col(self.date_column)))
         if last is not None:

@@ -22,7 +22,6 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakemart.functions.nets import (Adam, backward, bce_with_logits, flatten, forward, init_mlp,
                                      unflatten)
@@ -82,6 +81,7 @@ def train_gan(features: DataFrame, epochs: int = 100, local_epochs: int = 10,
               partitions: int = 8) -> GanModel:
     """Train on the five features of ``features`` (one row per customer)."""
     spark = features.sparkSession
+    shared_dir(spark)
     stats = minmax_stats(features, MODEL_FEATURES).checkpoint()
     scaled = (minmax_scale(features, MODEL_FEATURES, stats)
               .na.fill(0.0, subset=MODEL_FEATURES)

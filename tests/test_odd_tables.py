@@ -1,7 +1,5 @@
 """The same SQL checks over the small tables with NULLs, repeats and repeated keys."""
 
-import pytest
-
 from lakemart.plans import insights, insights_sql, marketplace, marketplace_sql, retail, retail_sql
 from lakemart.sources.tables import ALL_TABLES, Tables
 from tests.oracle import assert_same, duck

@@ -3,7 +3,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakemart.functions.chunking import recursive_split
 from lakemart.plans import retrieval as rt
