@@ -70,11 +70,11 @@ def bce_with_logits(logits: np.ndarray, target: float):
 
 
 class Adam:
-    def __init__(self, params, lr=2e-4, b1=0.9, b2=0.999, eps=1e-8):
+    def __init__(self, params, lr=2e-4, b1=0.9, b2=0.999, eps=1e-8, m=None, v=None, t=0):
         self.lr, self.b1, self.b2, self.eps = lr, b1, b2, eps
-        self.m = [np.zeros_like(p) for p in params]
-        self.v = [np.zeros_like(p) for p in params]
-        self.t = 0
+        self.m = m if m is not None else [np.zeros_like(p) for p in params]
+        self.v = v if v is not None else [np.zeros_like(p) for p in params]
+        self.t = t
 
     def step(self, params, grads):
         self.t += 1

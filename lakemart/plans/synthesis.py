@@ -1,12 +1,14 @@
 """Synthetic customers from a generative adversarial network on the five features.
 
 Training is data-parallel federated averaging (McMahan et al., 2017): the
-scaled features are hash-partitioned once and checkpointed; each round, every
-task starts from the broadcast weights, trains the generator and
-discriminator on its own rows for a few local epochs (one discriminator step,
-then one generator step on fresh noise, per batch), and returns its weights
-and row count. The driver averages the weights by row count; only weights
-(a few thousand numbers per task) cross the network.
+scaled features are hash-partitioned once (about ``rows_per_task`` rows per
+task) and checkpointed; each round, every task starts from the shipped
+weights and Adam moments, trains the generator and discriminator on its own
+rows for a few local epochs (one discriminator step, then one generator step
+on fresh noise, per batch), and returns them with its row count. The driver
+averages by row count; only weights and moments (a few thousand numbers per
+task) cross the network. A task's noise depends only on (seed, round, task),
+so a retried task reproduces its result.
 
 Generator 16 -> 32 -> 64 -> 5 (ReLU, linear output); discriminator
 5 -> 64 -> 32 -> 1 (LeakyReLU 0.2, sigmoid); binary cross-entropy; Adam.
@@ -45,9 +47,14 @@ class GanModel:
 
 
 def local_train(gen, disc, x: np.ndarray, epochs: int, batch: int, lr: float,
-                rng: np.random.Generator):
-    """Train on one partition's rows; returns weights and mean losses of the last epoch."""
-    g_opt, d_opt = Adam(gen, lr), Adam(disc, lr)
+                rng: np.random.Generator, opt_state=None, beta1: float = 0.5):
+    """Train on one partition's rows from the given weights and optimiser state.
+
+    Returns the weights, the optimiser state and the mean losses of the last epoch.
+    """
+    gs, ds = opt_state or (None, None)
+    g_opt = Adam(gen, lr, b1=beta1, **(gs or {}))
+    d_opt = Adam(disc, lr, b1=beta1, **(ds or {}))
     d_losses, g_losses = [], []
     for _ in range(epochs):
         d_losses, g_losses = [], []
@@ -73,48 +80,69 @@ def local_train(gen, disc, x: np.ndarray, epochs: int, batch: int, lr: float,
             gen = g_opt.step(gen, gg)
             d_losses.append(l1 + l0)
             g_losses.append(lgen)
-    return gen, disc, float(np.mean(d_losses or [0.0])), float(np.mean(g_losses or [0.0]))
+    state = ({"m": g_opt.m, "v": g_opt.v, "t": g_opt.t}, {"m": d_opt.m, "v": d_opt.v, "t": d_opt.t})
+    return gen, disc, state, float(np.mean(d_losses or [0.0])), float(np.mean(g_losses or [0.0]))
 
 
 def train_gan(features: DataFrame, epochs: int = 100, local_epochs: int = 10,
               batch: int = 64, lr: float = 2e-4, seed: int = 42,
-              partitions: int = 8) -> GanModel:
-    """Train on the five features of ``features`` (one row per customer)."""
+              rows_per_task: int = 50_000, max_tasks: int = 256) -> GanModel:
+    """Train on the five features of ``features`` (one row per customer).
+
+    The rows are spread over ``ceil(rows / rows_per_task)`` tasks (at most
+    ``max_tasks``): small inputs train in one task, exactly like a single
+    machine; large ones train data-parallel with weights and Adam moments
+    averaged by row count after every ``local_epochs`` epochs.
+    """
     spark = features.sparkSession
     shared_dir(spark)
     stats = minmax_stats(features, MODEL_FEATURES).checkpoint()
     scaled = (minmax_scale(features, MODEL_FEATURES, stats)
-              .na.fill(0.0, subset=MODEL_FEATURES)
-              .repartition(partitions, "customer_id")
-              .checkpoint())
+              .na.fill(0.0, subset=MODEL_FEATURES).checkpoint())
+    tasks = max(1, min(max_tasks, -(-scaled.count() // rows_per_task)))
+    scaled = scaled.repartition(tasks, "customer_id").checkpoint()
     rng = np.random.default_rng(seed)
     gen, disc = init_mlp(G_SIZES, rng), init_mlp(D_SIZES, rng)
+    zeros = [np.zeros_like(p) for p in gen], [np.zeros_like(p) for p in disc]
+    moments = {"gm": zeros[0], "gv": zeros[0], "dm": zeros[1], "dv": zeros[1], "t": 0}
     history = []
     rounds = max(1, -(-epochs // local_epochs))
     for r in range(rounds):
         ep = min(local_epochs, epochs - r * local_epochs)
-        g_flat, d_flat = flatten(gen), flatten(disc)
+        flat = {k: flatten(v) for k, v in {"g": gen, "d": disc, "gm": moments["gm"],
+                                           "gv": moments["gv"], "dm": moments["dm"],
+                                           "dv": moments["dv"]}.items()}
+        t0 = moments["t"]
         g_like, d_like = gen, disc
 
-        def one_round(batches, r=r, ep=ep, g_flat=g_flat, d_flat=d_flat,
-                      g_like=g_like, d_like=d_like):
+        def one_round(batches, r=r, ep=ep, flat=flat, t0=t0, g_like=g_like, d_like=d_like):
             x = [b[MODEL_FEATURES].to_numpy(dtype=np.float64) for b in batches]
             x = np.concatenate(x) if x else np.empty((0, 5))
             if len(x) == 0:
                 return
             part = TaskContext.get().partitionId()
             local_rng = np.random.default_rng([seed, r, part])
-            g, d, dl, gl = local_train(unflatten(g_flat, g_like), unflatten(d_flat, d_like),
-                                       x, ep, batch, lr, local_rng)
-            yield pd.DataFrame({"n": [len(x)], "g": [flatten(g).tolist()],
-                                "d": [flatten(d).tolist()], "d_loss": [dl], "g_loss": [gl]})
+            opt = ({"m": unflatten(flat["gm"], g_like), "v": unflatten(flat["gv"], g_like), "t": t0},
+                   {"m": unflatten(flat["dm"], d_like), "v": unflatten(flat["dv"], d_like), "t": t0})
+            g, d, st, dl, gl = local_train(unflatten(flat["g"], g_like), unflatten(flat["d"], d_like),
+                                           x, ep, batch, lr, local_rng, opt)
+            yield pd.DataFrame({"n": [len(x)], "g": [flatten(g).tolist()], "d": [flatten(d).tolist()],
+                                "gm": [flatten(st[0]["m"]).tolist()], "gv": [flatten(st[0]["v"]).tolist()],
+                                "dm": [flatten(st[1]["m"]).tolist()], "dv": [flatten(st[1]["v"]).tolist()],
+                                "t": [st[0]["t"]], "d_loss": [dl], "g_loss": [gl]})
 
         res = scaled.select(*MODEL_FEATURES).mapInPandas(
-            one_round, "n long, g array<double>, d array<double>, d_loss double, g_loss double"
-        ).collect()
+            one_round, "n long, g array<double>, d array<double>, gm array<double>, "
+                       "gv array<double>, dm array<double>, dv array<double>, t long, "
+                       "d_loss double, g_loss double").collect()
         total = sum(x.n for x in res)
-        gen = unflatten(sum(np.asarray(x.g) * x.n for x in res) / total, gen)
-        disc = unflatten(sum(np.asarray(x.d) * x.n for x in res) / total, disc)
+
+        def avg(field, like):
+            return unflatten(sum(np.asarray(x[field]) * x.n for x in res) / total, like)
+
+        gen, disc = avg("g", gen), avg("d", disc)
+        moments = {"gm": avg("gm", gen), "gv": avg("gv", gen), "dm": avg("dm", disc),
+                   "dv": avg("dv", disc), "t": max(x.t for x in res)}
         history.append((r * local_epochs + ep,
                         sum(x.d_loss * x.n for x in res) / total,
                         sum(x.g_loss * x.n for x in res) / total))

@@ -37,15 +37,15 @@ def test_gradients_match_finite_differences():
 
 
 @pytest.fixture(scope="module")
-def model(spark, sf01):
-    feats = retail.customer_features(retail.sold_lines(Tables(spark, sf01)))
-    return synthesis.train_gan(feats, epochs=40, local_epochs=10), feats
+def model(spark, data_root):
+    feats = retail.customer_features(retail.sold_lines(Tables(spark, f"{data_root}/sf0.1"))).cache()
+    return synthesis.train_gan(feats, epochs=100, local_epochs=10), feats
 
 
 def test_losses_recorded_every_tenth_epoch(model):
     m, _ = model
     rows = m.losses.collect()
-    assert [r.epoch for r in rows] == [10, 20, 30, 40]
+    assert [r.epoch for r in rows] == [10 * i for i in range(1, 11)]
     assert all(np.isfinite(r.d_loss) and np.isfinite(r.g_loss) for r in rows)
 
 
@@ -61,3 +61,19 @@ def test_samples_are_deterministic_and_in_range(spark, model):
         vals = [r[c] for r in a]
         span = hi[c] - lo[c]
         assert min(vals) > lo[c] - 2 * span and max(vals) < hi[c] + 2 * span
+
+
+def test_sample_means_are_close_to_real(spark, model):
+    m, feats = model
+    fake = synthesis.sample(spark, m, n=1000)
+    for c in MODEL_FEATURES:
+        real_mean, real_sd = feats.agg({c: "avg"}).first()[0], feats.agg({c: "stddev"}).first()[0]
+        fake_mean = fake.agg({c: "avg"}).first()[0]
+        assert abs(fake_mean - real_mean) <= real_sd, c
+
+
+def test_training_splits_large_inputs_over_tasks(spark, sf01):
+    feats = retail.customer_features(retail.sold_lines(Tables(spark, sf01)))
+    m = synthesis.train_gan(feats, epochs=10, local_epochs=5, rows_per_task=200)
+    assert m.losses.count() == 2
+    assert all(np.isfinite(p).all() for p in m.gen)
