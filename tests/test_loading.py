@@ -115,3 +115,18 @@ def test_validation_spreads_a_huge_copy_group(spark):
     out = loading.validate_lines(lines, orders, products, copies_per_task=4)
     reasons = sorted((r.reason or "") for r in out.collect())
     assert reasons == [""] + ["duplicate"] * 24
+
+
+def test_warehouse_overwrite_replaces_and_error_mode_refuses(spark, sf001):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from lakemart.sources.warehouse import ServingWarehouse
+    wh = ServingWarehouse(spark)
+    sites = Tables(spark, sf001).store_sites
+    wh.publish(sites, "sites")
+    back = wh.publish(sites.limit(3), "sites", mode="overwrite")
+    assert back.count() == 3
+    with pytest.raises(AnalysisException):
+        wh.publish(sites, "sites", mode="errorifexists")
+    assert wh.read("sites").count() == 3

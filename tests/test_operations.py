@@ -90,3 +90,12 @@ def test_table_reconciles_with_itself_and_reports_changes(spark, sf001):
     kinds = {r.status_kind for r in res.rows.collect()}
     assert kinds <= {"mismatch"}
     assert all(r.diff_columns == ["status"] for r in res.rows.collect())
+
+
+def test_command_line_lists_and_runs(spark, sf001, tmp_path, capsys):
+    from lakemart.__main__ import main
+    from lakemart.jobs import JOBS
+    assert main(["--list"]) == 0
+    assert set(capsys.readouterr().out.split()) == set(JOBS)
+    assert main(["payment-mismatch", sf001, str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).columns == ["order_id", "goods", "paid", "diff"]
