@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemart.functions.nets import (Adam, backward, bce_with_logits, flatten, forward, init_mlp,
                                      unflatten)
@@ -150,8 +151,17 @@ def train_gan(features: DataFrame, epochs: int = 100, local_epochs: int = 10,
     return GanModel(gen, disc, stats, losses)
 
 
-def sample(spark: SparkSession, model: GanModel, n: int = 500, seed: int = 7) -> DataFrame:
-    """``n`` synthetic rows in original units; row i's noise depends only on (seed, i)."""
+COUNT_FEATURES = ("total_orders", "unique_stores_visited", "days_since_last_order")
+
+
+def sample(spark: SparkSession, model: GanModel, n: int = 500, seed: int = 7,
+           clip: bool = False, round_counts: bool = False) -> DataFrame:
+    """``n`` synthetic rows in original units; row i's noise depends only on (seed, i).
+
+    Samples are left unbounded and fractional unless ``clip`` (to the observed
+    minimum and maximum) or ``round_counts`` (whole numbers for the count-like
+    features) is set.
+    """
     g_flat, g_like = flatten(model.gen), model.gen
 
     def gen_rows(batches):
@@ -167,7 +177,13 @@ def sample(spark: SparkSession, model: GanModel, n: int = 500, seed: int = 7) ->
 
     schema = "customer_id string, " + ", ".join(f"{c} double" for c in MODEL_FEATURES)
     scaled = spark.range(n).mapInPandas(gen_rows, schema)
-    return minmax_inverse(scaled, MODEL_FEATURES, model.stats).drop("customer_id")
+    if clip:
+        scaled = scaled.select("customer_id", *[F.least(F.greatest(F.col(c), F.lit(0.0)), F.lit(1.0))
+                                                .alias(c) for c in MODEL_FEATURES])
+    out = minmax_inverse(scaled, MODEL_FEATURES, model.stats).drop("customer_id")
+    if round_counts:
+        out = out.withColumns({c: F.round(F.col(c)) for c in COUNT_FEATURES})
+    return out
 
 
 def _features(spark: SparkSession, source_dir: str) -> DataFrame:

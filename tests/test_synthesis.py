@@ -77,3 +77,12 @@ def test_training_splits_large_inputs_over_tasks(spark, sf01):
     m = synthesis.train_gan(feats, epochs=10, local_epochs=5, rows_per_task=200)
     assert m.losses.count() == 2
     assert all(np.isfinite(p).all() for p in m.gen)
+
+
+def test_clipped_rounded_samples_stay_in_range(spark, model):
+    m, feats = model
+    rows = synthesis.sample(spark, m, n=300, clip=True, round_counts=True).collect()
+    for c in MODEL_FEATURES:
+        lo, hi = feats.agg({c: "min"}).first()[0], feats.agg({c: "max"}).first()[0]
+        assert all(lo - 1e-6 <= r[c] <= hi + 1e-6 for r in rows)
+    assert all(float(r.total_orders).is_integer() for r in rows)
