@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import predict_batch_udf, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,15 +88,18 @@ Encoder = Callable[[list[str]], np.ndarray]
 
 
 def embed_text(df: DataFrame, text_col: str = "text", encoder: Encoder | None = None,
-               dim: int = 256, out: str = "embedding") -> DataFrame:
+               dim: int = 256, out: str = "embedding",
+               encoder_factory: Callable[[], Encoder] | None = None,
+               batch_size: int = 64) -> DataFrame:
     """Add a float vector per text.
 
-    With ``encoder`` (texts -> array of shape (n, d)), it runs once per Arrow
-    batch in a pandas UDF, so a model is loaded per task, not per row. The
-    default is a lexical encoder on the JVM: letter/digit tokens hashed into
-    ``dim`` buckets, L2-normalised.
+    A caller's model runs through ``predict_batch_udf``: ``encoder_factory``
+    (or a plain ``encoder``) is turned into the model once per Python worker
+    and fed fixed-size batches of texts, returning an array of shape (n, d).
+    The default is a lexical encoder on the JVM: letter/digit tokens hashed
+    into ``dim`` buckets, L2-normalised.
     """
-    if encoder is None:
+    if encoder is None and encoder_factory is None:
         pipe = Pipeline(stages=[
             RegexTokenizer(inputCol=text_col, outputCol="__tok", pattern=TOKEN_PATTERN, gaps=False),
             HashingTF(inputCol="__tok", outputCol="__tf", numFeatures=dim),
@@ -106,19 +109,27 @@ def embed_text(df: DataFrame, text_col: str = "text", encoder: Encoder | None =
         return model.transform(df).withColumn(out, vector_to_array("__vec", "float32")) \
             .drop("__tok", "__tf", "__vec")
 
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def encode(texts: pd.Series) -> pd.Series:
-        vecs = np.asarray(encoder(texts.fillna("").tolist()), dtype=np.float32)
-        return pd.Series(list(vecs))
+    factory = encoder_factory or (lambda: encoder)
 
-    return df.withColumn(out, encode(F.col(text_col)))
+    def make_predict_fn():
+        model = factory()
+
+        def predict(texts: np.ndarray) -> np.ndarray:
+            return np.asarray(model([str(t) for t in texts]), dtype=np.float32)
+        return predict
+
+    encode = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()),
+                               batch_size=batch_size)
+    return df.withColumn(out, encode(F.coalesce(F.col(text_col), F.lit(""))))
 
 
 def build_index(docs: DataFrame, path: str, encoder: Encoder | None = None,
-                size: int = 500, overlap: int = 50) -> DataFrame:
+                size: int = 500, overlap: int = 50,
+                encoder_factory: Callable[[], Encoder] | None = None) -> DataFrame:
     """Chunk, embed and persist the corpus as Parquet; returns the stored index."""
     chunks = chunk_recursive(docs, size, overlap)
-    embed_text(chunks, encoder=encoder).write.mode("overwrite").parquet(path)
+    embed_text(chunks, encoder=encoder, encoder_factory=encoder_factory) \
+        .write.mode("overwrite").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
