@@ -1,7 +1,8 @@
 """Run one job: ``python -m lakemart <job> <source folder> [<output folder>]``.
 
-The result is written as Parquet to the output folder, or its first rows are
-shown when no folder is given. ``python -m lakemart --list`` names the jobs.
+The result is written as Parquet to the output folder (which must not exist
+yet), or its first rows are shown when no folder is given.
+``python -m lakemart --list`` names the jobs.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def main(argv: list[str]) -> int:
     spark = get_session(app=f"lakemart-{argv[0]}")
     result = JOBS[argv[0]](spark, argv[1])
     if len(argv) > 2:
-        result.write.mode("overwrite").parquet(argv[2])
+        result.write.mode("errorifexists").parquet(argv[2])
     else:
         result.show(20, truncate=False)
     return 0

@@ -125,11 +125,15 @@ def embed_text(df: DataFrame, text_col: str = "text", encoder: Encoder | None =
 
 def build_index(docs: DataFrame, path: str, encoder: Encoder | None = None,
                 size: int = 500, overlap: int = 50,
-                encoder_factory: Callable[[], Encoder] | None = None) -> DataFrame:
-    """Chunk, embed and persist the corpus as Parquet; returns the stored index."""
+                encoder_factory: Callable[[], Encoder] | None = None,
+                mode: str = "errorifexists") -> DataFrame:
+    """Chunk, embed and persist the corpus as Parquet; returns the stored index.
+
+    An existing index at ``path`` is kept (the write fails) unless ``mode`` says otherwise.
+    """
     chunks = chunk_recursive(docs, size, overlap)
     embed_text(chunks, encoder=encoder, encoder_factory=encoder_factory) \
-        .write.mode("overwrite").parquet(path)
+        .write.mode(mode).parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
