@@ -13,3 +13,20 @@ The package is organised by concern:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_to_workers() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Pandas UDFs and ``mapInPandas`` tasks call functions defined here; pickling
+    them by value means executors need not have the package installed or on
+    their path (an installed copy works the same way).
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_to_workers()
