@@ -54,3 +54,24 @@ def test_store_price_quantiles_are_monotone(spark, sf01):
     for bounds in by_store.values():
         vals = [b for _, b in sorted(bounds)]
         assert len(vals) == 6 and vals == sorted(vals)
+
+
+def test_store_price_quantiles_rank_bound(spark, sf01):
+    lines = retail.sold_lines(Tables(spark, sf01))
+    q = {}
+    for r in retail.store_price_quantiles(lines).collect():
+        q.setdefault(r.store_id, {})[r.position] = r.boundary
+    vals = {}
+    for r in lines.where("status = 'completed' AND total_price IS NOT NULL").collect():
+        vals.setdefault(r.store_id, []).append(r.total_price)
+    for store, v in vals.items():
+        v.sort()
+        n = len(v)
+        assert q[store][0] == v[0] and q[store][5] == v[-1]
+        tol = max(1, 0.01 * n)
+        for pos in range(1, 5):
+            b = q[store][pos]
+            lo = sum(1 for x in v if x < b) + 1
+            hi = sum(1 for x in v if x <= b)
+            target = pos / 5 * n
+            assert lo - tol <= target <= hi + tol, (store, pos)

@@ -127,3 +127,16 @@ def test_vector_top_k_matches_brute_force(spark):
                 s = vecs.astype("float64") @ q
                 order = sorted(range(300), key=lambda i: (-round(s[i], 9), f"r{i}"))
             assert [rid for _, rid in sorted(got[f"q{j}"])] == [f"r{i}" for i in order[:4]]
+
+
+def test_recursive_chunks_cover_every_word():
+    # made-up text for the test: paragraphs, lines, a very long word
+    text = ("alpha beta gamma\n\n" + "delta epsilon " * 80 + "\nzeta eta\n\n" + "x" * 1300
+            + " theta")
+    chunks = recursive_split(text, 500, 50)
+    assert all(0 < len(c) <= 500 for c in chunks)
+    joined = " ".join(chunks)
+    for word in text.split():
+        if len(word) <= 500:
+            assert word in joined
+    assert sum(len(c) for c in chunks if set(c) == {"x"}) >= 1300
