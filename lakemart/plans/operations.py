@@ -53,7 +53,7 @@ def job_cost_by_user_month(jobs: DataFrame, usd_per_tib: float = USD_PER_TIB) ->
     one = jobs.dropDuplicates(["job_id"])
     return (one.groupBy("user_email",
                         F.trunc(F.to_date("creation_time"), "month").alias("month"))
-            .agg(F.count_distinct("job_id").alias("jobs"),
+            .agg(F.count(F.lit(1)).alias("jobs"),
                  F.coalesce(F.sum("total_bytes_processed"), F.lit(0)).cast("bigint")
                  .alias("total_bytes"))
             .withColumn("estimated_cost_usd",

@@ -205,12 +205,19 @@ def last_month_store_revenue(daily: DataFrame, as_of: str | dt.date = AS_OF,
 
 
 def person_order_summary(lines: DataFrame) -> DataFrame:
-    """Per person (``customer_unique_id``): accounts used, orders, completed spend."""
-    spend = F.when(F.col("status") == COMPLETED, F.col("total_price"))
-    return (lines.groupBy("customer_unique_id")
+    """Per person (``customer_unique_id``): accounts used, orders, completed spend.
+
+    Lines are first reduced to one row per order (no shuffle: sold lines are
+    partitioned by ``order_id``), so only per-order rows reach the per-person
+    aggregation and its one remaining distinct count.
+    """
+    spend = F.when(F.col("status") == COMPLETED, as_money("total_price"))
+    per_order = (lines.groupBy("order_id", "customer_id", "customer_unique_id")
+                 .agg(F.sum(spend).alias("spend")))
+    return (per_order.groupBy("customer_unique_id")
             .agg(F.count_distinct("customer_id").alias("accounts"),
-                 F.count_distinct("order_id").alias("orders"),
-                 F.coalesce(money_sum(spend), F.lit(0.0)).alias("completed_spend")))
+                 F.count(F.lit(1)).alias("orders"),
+                 F.coalesce(F.sum("spend").cast("double"), F.lit(0.0)).alias("completed_spend")))
 
 
 # -- jobs: (spark, source folder) -> result ------------------------------------------
