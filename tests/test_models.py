@@ -65,3 +65,21 @@ def test_tier_classifier_beats_chance(spark, feats):
     (m,) = trained.metrics.collect()
     assert m.balanced_accuracy > 1 / 3
     assert trained.predictions.where("in_training").count() > 0
+
+
+def test_labels_and_scalers_match_sql(spark, sf01, feats):
+    from lakemart.plans import models_sql
+    from lakemart.sources.tables import RETAIL_TABLES
+    from tests.oracle import assert_same, duck
+    con = duck(sf01, RETAIL_TABLES)
+    assert_same(models.with_value_tier(feats), con, models_sql.VALUE_TIER_SQL)
+    assert_same(models.with_churn_label(feats), con, models_sql.CHURN_LABEL_SQL)
+    tiers = models.with_value_tier(feats).select("customer_id", "value_tier")
+    assert_same(models.encode_labels(tiers, "value_tier").select("customer_id", "value_tier", "label_code"),
+                con, models_sql.ENCODE_LABELS_SQL)
+    assert_same(models.standard_scale(feats, models.MODEL_FEATURES), con, models_sql.STANDARD_SCALE_SQL)
+    stats = models.minmax_stats(feats, models.MODEL_FEATURES)
+    scaled = models.minmax_scale(feats, models.MODEL_FEATURES, stats)
+    assert_same(scaled, con, models_sql.MINMAX_SCALE_SQL)
+    assert_same(models.minmax_inverse(scaled, models.MODEL_FEATURES, stats), con,
+                models_sql.MINMAX_INVERSE_SQL)

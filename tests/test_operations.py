@@ -99,3 +99,15 @@ def test_command_line_lists_and_runs(spark, sf001, tmp_path, capsys):
     assert set(capsys.readouterr().out.split()) == set(JOBS)
     assert main(["payment-mismatch", sf001, str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["order_id", "goods", "paid", "diff"]
+
+
+def test_operations_match_sql(spark, sf01):
+    from lakemart.plans import loading, operations_sql
+    from tests.oracle import assert_same, duck
+    con = duck(sf01, ALL_TABLES)
+    t = Tables(spark, sf01)
+    assert_same(ops.job_cost_by_user_month(t.warehouse_jobs), con,
+                operations_sql.JOB_COST_BY_USER_MONTH_SQL)
+    assert_same(ops.route_tickets(t.support_tickets), con, operations_sql.ROUTE_TICKETS_SQL)
+    assert_same(loading.drop_incomplete_lines(spark, sf01), con,
+                operations_sql.DROP_INCOMPLETE_LINES_SQL)
