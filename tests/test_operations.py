@@ -111,3 +111,20 @@ def test_operations_match_sql(spark, sf01):
     assert_same(ops.route_tickets(t.support_tickets), con, operations_sql.ROUTE_TICKETS_SQL)
     assert_same(loading.drop_incomplete_lines(spark, sf01), con,
                 operations_sql.DROP_INCOMPLETE_LINES_SQL)
+
+
+def test_reports_match_sql(spark, sf01):
+    from lakemart.plans import loading, loading_sql, operations_sql
+    from tests.oracle import assert_same, duck
+    con = duck(sf01, ALL_TABLES)
+    for job, sql in [
+        (ops.schema_documents_job, operations_sql.SCHEMA_DOCUMENTS_SQL),
+        (ops.render_prompts_job, operations_sql.RENDER_PROMPTS_SQL),
+        (ops.job_cost_report_job, operations_sql.JOB_COST_REPORT_SQL),
+        (ops.baseline_mean_job, operations_sql.BASELINE_MEAN_SQL),
+        (ops.table_health_job, operations_sql.TABLE_HEALTH_SQL),
+        (loading.order_lines_validation, loading_sql.ORDER_LINES_VALIDATION_SQL),
+        (loading.marketplace_silver_upsert, loading_sql.MARKETPLACE_SILVER_UPSERT_SQL),
+        (loading.csv_ingest_job, loading_sql.CSV_INGEST_SQL),
+    ]:
+        assert_same(job(spark, sf01), con, sql)
