@@ -115,3 +115,16 @@ SELECT customer_unique_id, count(DISTINCT customer_id) AS accounts,
        coalesce(sum(CASE WHEN status = 'completed' THEN total_price END), 0.0) AS completed_spend
 FROM sold_lines GROUP BY customer_unique_id
 """
+
+RETAIL_SILVER_BUILD_SQL = """
+SELECT 'orders' AS table_name, count(*) AS rows FROM (""" + SILVER_ORDERS_SQL + """)
+UNION ALL SELECT 'order_items', count(*) FROM (""" + SILVER_ORDER_ITEMS_SQL + """)
+UNION ALL SELECT 'inventory', count(*) FROM (""" + SILVER_INVENTORY_SQL + """)
+"""
+
+RETAIL_GOLD_BUILD_SQL = """
+SELECT 'gold_daily_store_sales' AS table_name, count(*) AS rows FROM (""" + DAILY_STORE_SALES_SQL + """)
+UNION ALL SELECT 'gold_top_products', count(*) FROM (""" + TOP_PRODUCTS_BY_REVENUE_SQL + """)
+UNION ALL SELECT 'gold_inventory_health', count(*) FROM (""" + INVENTORY_HEALTH_SQL + """)
+UNION ALL SELECT 'gold_customer_features', count(*) FROM (""" + CUSTOMER_FEATURES_SQL + """)
+"""

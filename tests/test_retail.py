@@ -75,3 +75,9 @@ def test_store_price_quantiles_rank_bound(spark, sf01):
             hi = sum(1 for x in v if x <= b)
             target = pos / 5 * n
             assert lo - tol <= target <= hi + tol, (store, pos)
+
+
+def test_build_reports_match_sql(spark, sf01):
+    con = duck(sf01, RETAIL_TABLES)
+    assert_same(retail.retail_silver_build(spark, sf01), con, retail_sql.RETAIL_SILVER_BUILD_SQL)
+    assert_same(retail.retail_gold_build(spark, sf01), con, retail_sql.RETAIL_GOLD_BUILD_SQL)

@@ -140,3 +140,12 @@ def test_recursive_chunks_cover_every_word():
         if len(word) <= 500:
             assert word in joined
     assert sum(len(c) for c in chunks if set(c) == {"x"}) >= 1300
+
+
+def test_bm25_and_context_match_sql(spark, sf01, docs):
+    from lakemart.plans import retrieval_sql
+    from tests.oracle import assert_same, duck
+    con = duck(sf01, ["order_reviews"])
+    hits = rt.bm25_top_k(docs, rt.query_table(spark))
+    assert_same(hits, con, retrieval_sql.REVIEW_BM25_SEARCH_SQL)
+    assert_same(rt.assemble_context(hits, docs), con, retrieval_sql.ASSEMBLE_CONTEXT_SQL)
