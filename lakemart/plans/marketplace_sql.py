@@ -88,3 +88,12 @@ ORDER_DETAILS_PREVIEW_SQL = _FACT + """
 SELECT * FROM order_details
 ORDER BY total_price DESC, order_id, order_item_id, review_id LIMIT 10
 """
+
+SERVING_PUBLISH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM ({sql})"
+    for name, sql in [("order_details", ORDER_DETAILS_SQL),
+                      ("customer_order_count", CUSTOMER_ORDER_COUNT_SQL),
+                      ("seller_review", SELLER_REVIEW_SQL),
+                      ("seller_revenue", SELLER_REVENUE_SQL),
+                      ("top_products", MOST_SOLD_PRODUCTS_SQL),
+                      ("top_seller_products", TOP_SELLER_PRODUCTS_SQL)])

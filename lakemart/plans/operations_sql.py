@@ -1,6 +1,7 @@
 """Expected-result SQL (DuckDB dialect) for the operations queries."""
 
 from lakemart.plans.marketplace_sql import ORDER_DETAILS_SQL
+from lakemart.plans.operations import SAMPLE_ANALYST_SQL
 from lakemart.plans.retail_sql import (CUSTOMER_FEATURES_SQL, DAILY_STORE_SALES_SQL,
                                        INVENTORY_HEALTH_SQL, TOP_PRODUCTS_BY_REVENUE_SQL)
 from lakemart.sources.tables import ALL_TABLES
@@ -79,3 +80,12 @@ SELECT job_id, user_email, creation_time, statement_type, query, total_bytes_pro
 FROM warehouse_jobs WHERE user_email = (SELECT user_email FROM busiest)
 ORDER BY creation_time DESC, job_id LIMIT 100
 """
+
+
+def adhoc_sql_over_gold(analyst_sql: str) -> str:
+    """The analyst's SQL with the gold marts it names defined as common table expressions."""
+    return ("WITH daily_store_sales AS (" + DAILY_STORE_SALES_SQL + "),\n"
+            "inventory_health AS (" + INVENTORY_HEALTH_SQL + ")\n" + analyst_sql)
+
+
+ADHOC_SQL_VIEWS_SQL = adhoc_sql_over_gold(SAMPLE_ANALYST_SQL)

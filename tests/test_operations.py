@@ -128,3 +128,11 @@ def test_reports_match_sql(spark, sf01):
         (loading.csv_ingest_job, loading_sql.CSV_INGEST_SQL),
     ]:
         assert_same(job(spark, sf01), con, sql)
+
+
+def test_adhoc_and_publish_match_sql(spark, sf01):
+    from lakemart.plans import marketplace, marketplace_sql, operations_sql
+    from tests.oracle import assert_same, duck
+    con = duck(sf01, ALL_TABLES)
+    assert_same(ops.adhoc_sql_views_job(spark, sf01), con, operations_sql.ADHOC_SQL_VIEWS_SQL)
+    assert_same(marketplace.serving_publish(spark, sf01), con, marketplace_sql.SERVING_PUBLISH_SQL)
