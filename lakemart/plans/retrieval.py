@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from lakemart.functions.chunking import recursive_split
 from lakemart.functions.text import TOKEN_PATTERN, tokens
-from lakemart.operators.scalars import with_scalars
+from lakemart.operators.scalars import broadcast_if_small, with_scalars
 from lakemart.session import run_dir
 from lakemart.sources.tables import Tables
 
@@ -214,6 +214,10 @@ def bm25_top_k(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2
                b: float = 0.75, keys: Sequence[str] = DOC_KEYS) -> DataFrame:
     """Okapi BM25 (Robertson and Zaragoza, 2009): the ``k`` best documents per query.
 
+    The distinct query terms are broadcast when their count is under a checked
+    bound, so document tokens are filtered where they are read; a larger term
+    set falls back to a shuffle join.
+
     score = sum over distinct query tokens t of idf(t) * tf * (k1 + 1) /
     (tf + k1 * (1 - b + b * len / avglen)), idf = ln(1 + (N - df + 0.5) / (df + 0.5)).
     Only documents with score > 0 rank; ties by the document keys.
@@ -224,7 +228,7 @@ def bm25_top_k(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2
                      F.avg(F.size("__toks")).alias("__avglen"))
     qterms = (queries.select("query_id", F.explode(F.array_distinct(tokens(F.col("text"))))
                              .alias("term")).distinct())
-    wanted = qterms.select("term").distinct()
+    wanted = broadcast_if_small(qterms.select("term").distinct())
     doc_terms = (toks.select(*keys, F.size("__toks").alias("__len"),
                              F.explode("__toks").alias("term"))
                  .join(wanted, "term", "left_semi")
