@@ -268,7 +268,7 @@ def first_line_answer(prompt: str, context: str) -> str:
     return context.split("\n", 1)[0].strip()
 
 
-def render_prompts(df: DataFrame, template: str = PROMPT_TEMPLATE) -> DataFrame:
+def fill_template(df: DataFrame, template: str = PROMPT_TEMPLATE) -> DataFrame:
     """Fill ``%s`` slots of ``template`` with each row's context and question."""
     return df.withColumn("prompt", F.format_string(template, F.coalesce("context", F.lit("")),
                                                    F.col("question")))
@@ -286,7 +286,7 @@ def answer_questions(questions: DataFrame, docs: DataFrame,
     ctx = assemble_context(hits, docs, max_rank=k)
     asked = questions.select("query_id", F.col("text").alias("question")) \
         .join(ctx, "query_id", "left")
-    prompts = render_prompts(asked)
+    prompts = fill_template(asked)
     schema = T.StructType([T.StructField("answer", T.StringType()),
                            T.StructField("error", T.StringType())])
 
