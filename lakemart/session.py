@@ -12,6 +12,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # streaming state (orders, distinct lines) outgrows memory on large feeds
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
@@ -24,6 +27,7 @@ def get_session(app: str = "lakemart", master: str | None = None,
     On a cluster leave ``master`` unset so spark-submit decides; size
     ``shuffle_partitions`` to the data (about 128 MB of shuffle per partition),
     adaptive execution then coalesces small partitions and splits skewed ones.
+    Streaming state is kept in RocksDB, off the JVM heap.
     """
     builder = SparkSession.builder.appName(app)
     if master:
