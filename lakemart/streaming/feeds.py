@@ -18,6 +18,7 @@ results across restarts through their checkpoint folders:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +33,14 @@ def read_stream(spark: SparkSession, folder: str, schema, files_per_batch: int =
             .parquet(folder))
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files under ``path``, or no rows when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()
@@ -48,6 +57,9 @@ def dedupe_lines(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuer
 
 
 # -- current state of orders --------------------------------------------------------------
+_ORDER_SCHEMA = ("order_id string, customer_id string, store_id string, order_date timestamp_ntz, "
+                 "status string, updated_at timestamp_ntz, batch_id long")
+
 class OrderStateStream:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -72,7 +84,7 @@ class OrderStateStream:
 
     def current(self) -> DataFrame:
         """The current-state table: newest version per order over the change log."""
-        changes = self.spark.read.parquet(self.log).select(*ORDER_COLUMNS)
+        changes = _read_or_empty(self.spark, self.log, _ORDER_SCHEMA).select(*ORDER_COLUMNS)
         return newest_per_key(changes, ["order_id"], ["updated_at", "status"])
 
 
@@ -195,7 +207,7 @@ class DailyRevenueStream:
                 .trigger(availableNow=True).start())
 
     def result(self) -> DataFrame:
-        d = self.spark.read.schema(_DELTA_SCHEMA + ", batch_id long").parquet(self.deltas)
+        d = _read_or_empty(self.spark, self.deltas, _DELTA_SCHEMA + ", batch_id long")
         per = d.groupBy("order_date", "store_id", "store_name").agg(
             F.sum("d_orders").alias("total_orders"), F.sum("d_micros").alias("micros"),
             F.sum("d_priced").alias("priced"))

@@ -105,3 +105,11 @@ def test_incremental_loader_restarts_cleanly(spark):
     silver = lake.read("silver", "orders").drop("insert_dt", "update_dt", "load_date")
     assert silver.count() == 3
     assert silver.exceptAll(feed.distinct()).count() == 0
+
+
+def test_results_before_any_batch_are_empty(spark, sf001):
+    t = Tables(spark, sf001)
+    root = tempfile.mkdtemp(prefix="stream-")
+    assert OrderStateStream(spark, root).current().count() == 0
+    job = DailyRevenueStream(spark, root, t.customer_accounts, t.store_sites, t.catalog_products)
+    assert job.result().count() == 0
