@@ -11,8 +11,11 @@ How it is planned for scale:
 * The fan-out is removed before the joins. Within one fact key the candidate
   rows are {the order's geolocation points} x {the order's payments}, so the
   kept row pairs the smallest geolocation row of the zip with the smallest
-  payment of the order. Both are reduced with one aggregation each (a partial
-  aggregation runs before the shuffle), and the fact never holds the product.
+  payment of the order (reviews likewise keep one version per review id).
+  Each is reduced with one aggregation (a partial aggregation runs before the
+  shuffle), and the fact never holds the product. This relies on the sources'
+  keys: one row per product, seller and account id, and one line per
+  (order_id, order_item_id) once verbatim copies are removed.
 * Rows without a geolocation, review or payment are dropped by the NULL rule
   anyway, so those joins are inner joins.
 * Exact copies are collapsed map-side before any shuffle (a line repeated a
