@@ -28,7 +28,8 @@ def nearest_seller_zips(customers: DataFrame, sellers: DataFrame, geo: DataFrame
     sz = sellers.select(F.col("seller_zip_code_prefix").alias("zip")).distinct() \
         .join(cent, "zip").withColumnRenamed("zip", "pid")
     return knn_join(cz, sz, k=k).select(
-        F.col("qid").alias("customer_zip"), "rank", F.col("pid").alias("seller_zip"), "distance")
+        F.col("qid").cast("int").alias("customer_zip"), "rank",
+        F.col("pid").cast("int").alias("seller_zip"), "distance")
 
 
 def zip_centroids_job(spark: SparkSession, source_dir: str) -> DataFrame:
