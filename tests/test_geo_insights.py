@@ -11,6 +11,8 @@ def test_zip_centroids(spark, sf01):
 def test_nearest_seller_zips_matches_brute_force(spark, sf01):
     t = Tables(spark, sf01)
     df = geo.nearest_seller_zips(t.customer_accounts, t.marketplace_sellers, t.zip_geolocation)
+    assert df.schema.simpleString() == \
+        "struct<customer_zip:int,rank:int,seller_zip:int,distance:double>"
     assert_same(df, duck(sf01, MARKETPLACE_TABLES), insights_sql.NEAREST_SELLER_ZIPS_SQL)
 
 
