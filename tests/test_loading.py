@@ -130,3 +130,15 @@ def test_warehouse_overwrite_replaces_and_error_mode_refuses(spark, sf001):
     with pytest.raises(AnalysisException):
         wh.publish(sites, "sites", mode="errorifexists")
     assert wh.read("sites").count() == 3
+
+
+def test_gold_write_adds_columns_and_keeps_old_ones(spark):
+    # made-up rows for the test
+    lake = Lake.fresh(spark, "t_gold_merge")
+    lake.write_gold(spark.createDataFrame([("a", 1, "x")], "k string, v int, old string"), "t")
+    out = lake.write_gold(spark.createDataFrame([("b", 2, 3.5), ("c", None, None)],
+                                                "k string, v int, new double"), "t")
+    assert out.columns == ["k", "v", "old", "new"]
+    rows = sorted(out.collect())
+    assert [r.k for r in rows] == ["b", "c"]
+    assert all(r.old is None for r in rows) and rows[0].new == 3.5
