@@ -142,3 +142,11 @@ def test_gold_write_adds_columns_and_keeps_old_ones(spark):
     rows = sorted(out.collect())
     assert [r.k for r in rows] == ["b", "c"]
     assert all(r.old is None for r in rows) and rows[0].new == 3.5
+
+
+def test_merge_can_refresh_insert_dt(spark):
+    # made-up rows for the test
+    tgt = stamp_audit(spark.createDataFrame([(1, "a")], "k int, v string"), "2024-01-01 00:00:00")
+    src = spark.createDataFrame([(1, "a")], "k int, v string")
+    (row,) = merge_upsert(tgt, src, now="2024-02-01 00:00:00", preserve_insert_dt=False).collect()
+    assert str(row.insert_dt) == "2024-02-01 00:00:00" == str(row.update_dt)

@@ -81,3 +81,10 @@ def test_build_reports_match_sql(spark, sf01):
     con = duck(sf01, RETAIL_TABLES)
     assert_same(retail.retail_silver_build(spark, sf01), con, retail_sql.RETAIL_SILVER_BUILD_SQL)
     assert_same(retail.retail_gold_build(spark, sf01), con, retail_sql.RETAIL_GOLD_BUILD_SQL)
+
+
+def test_last_month_revenue_overall_equals_store_sum(spark, sf01):
+    daily = retail.daily_store_sales(retail.sold_lines(Tables(spark, sf01)))
+    per_store = retail.last_month_store_revenue(daily).collect()
+    (overall,) = retail.last_month_store_revenue(daily, by_store=False).collect()
+    assert abs(overall.revenue - sum(r.revenue for r in per_store)) < 1e-6
