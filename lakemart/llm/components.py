@@ -11,44 +11,34 @@ from lakemart.llm.tables import stored
 def components(links: DataFrame) -> DataFrame:
     """Label every id in ``links`` (a, b) with the smallest id it can reach.
 
-    Returns (id, component). Each round hooks every vertex to its smallest
-    neighbour, follows these pointers to their ends and contracts the graph, so
-    at least half of the vertices that still have links disappear per round. A
-    hub with very many links costs one partial minimum per task.
+    Returns (id, component). In each round every vertex, and the vertex it points
+    to, take the smallest label that the vertex's neighbours lead to in two steps, so
+    trees of pointers merge and halve in depth: long chains need few rounds. A hub
+    with very many links costs one partial minimum per task.
     """
-    links = stored(links.where("a <> b").select(F.least("a", "b").alias("a"),
-                                                F.greatest("a", "b").alias("b")).distinct())
-    labels = stored(links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-                    .withColumn("component", F.col("id")))
-    while not links.isEmpty():
-        both = links.union(links.select("b", "a"))
-        parent = stored(both.groupBy(F.col("a").alias("child")).agg(F.min("b").alias("parent"))
-                        .select("child", F.least("child", "parent").alias("parent")))
-        while True:
-            above = parent.select(F.col("child").alias("parent"), F.col("parent").alias("top"))
-            further = stored(parent.join(above, "parent")
-                             .select("child", F.col("top").alias("parent"),
-                                     (F.col("top") != F.col("parent")).alias("moved")))
-            parent = further.drop("moved")
-            if further.where("moved").isEmpty():
-                break
-        labels = stored(
-            labels.join(parent, labels.component == parent.child, "left")
-            .select("id", F.coalesce("parent", "component").alias("component")))
-        top = [parent.select(F.col("child").alias(c), F.col("parent").alias(f"{c}_top")) for c in "ab"]
-        links = stored(links.join(top[0], "a").join(top[1], "b").where("a_top <> b_top")
-                       .select(F.least("a_top", "b_top").alias("a"),
-                               F.greatest("a_top", "b_top").alias("b")).distinct())
-    return labels
+    both = links.where("a <> b")
+    both = stored(both.select("a", "b").union(both.select("b", "a")).distinct())
+    labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("least"))
+                    .select("id", F.least("id", "least").alias("component")))
+    while True:
+        above = labels.select(F.col("id").alias("component"), F.col("component").alias("top"))
+        led = labels.join(above, "component").select("id", "component", "top")
+        offers = (both.join(led.select(F.col("id").alias("b"), "top"), "b").groupBy(F.col("a").alias("id"))
+                  .agg(F.min("top").alias("offer")).join(led, "id"))
+        offers = offers.select(F.explode(F.array(
+            F.struct("id", F.least("offer", "top").alias("component"), F.col("component").alias("before")),
+            F.struct(F.col("component").alias("id"), F.col("offer").alias("component"), F.lit(None).cast("long").alias("before"))
+        )).alias("o")).select("o.*")
+        labels = stored(offers.groupBy("id").agg(F.min(F.least("component", "before")).alias("component"), F.max("before").alias("before")))
+        moved = not labels.where("component < before").isEmpty()
+        labels = labels.select("id", "component")
+        if not moved:
+            return labels
 
 
 def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Update ``labels`` (id, component) for further links between old or new ids."""
-    ends = stored(links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-                  .join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    sides = [ends.select(F.col("id").alias(c), F.col("component").alias(f"{c}_top")) for c in "ab"]
-    merged = components(links.join(sides[0], "a").join(sides[1], "b")
-                        .select(F.col("a_top").alias("a"), F.col("b_top").alias("b")))
-    merged = merged.withColumnsRenamed({"id": "old", "component": "new"})
-    return stored(labels.union(ends).distinct().join(merged, F.col("component") == F.col("old"), "left")
+    """Update ``labels`` (id, component) for further links between their components."""
+    merged = components(links).withColumnsRenamed({"id": "old", "component": "new"})
+    known = labels.union(merged.select("old", "old")).distinct()
+    return stored(known.join(merged, F.col("component") == F.col("old"), "left")
                   .select("id", F.coalesce("new", "component").alias("component")))

@@ -203,7 +203,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     for pairs_of in (central_pairs, remaining_pairs):
         more = stored(confirmed(pairs_of(rare, percent), texts, percent))
         if not more.isEmpty():
-            groups = joined(groups, more)
+            tops = rare.select("id", "component").distinct()
+            sides = [tops.select(F.col("id").alias(c), F.col("component").alias(f"{c}_top")) for c in "ab"]
+            groups = joined(groups, more.join(sides[0], "a").join(sides[1], "b")
+                            .select(F.col("a_top").alias("a"), F.col("b_top").alias("b")))
             rare = stored(rare.drop("component").join(groups, "id", "left")
                           .withColumn("component", F.coalesce("component", "id")))
 
