@@ -8,7 +8,7 @@ The package is organised by concern:
   version, upsert, ranking, sketches, spatial nearest neighbours, reconciliation).
 * ``functions`` -- column expressions (status rules, tiers, text cleaning, tokens).
 * ``plans``     -- the jobs themselves: layers, retail marts, the marketplace fact
-  and its reports, operations reports, models, synthesis and retrieval.
+  and its reports, operations reports, models and retrieval.
 * ``streaming`` -- Structured Streaming variants of the incremental jobs.
 """
 

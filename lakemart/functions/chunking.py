@@ -1,71 +1,44 @@
-"""Per-text splitting helpers used inside Arrow-batched UDFs.
+"""Cutting one text into overlapping chunks at natural breaks.
 
-These run on one text at a time inside a task; Spark distributes the texts.
+These helpers work on one text inside a task; Spark distributes the texts.
 """
 
 from __future__ import annotations
 
-# Separators tried in order: paragraph, line, word, then single characters.
-DEFAULT_SEPARATORS = ("\n\n", "\n", " ", "")
+import re
 
+# Where a chunk may end, best first: behind a blank line, a line, a word.
+_BREAKS = tuple(re.compile(p) for p in (r"\n\s*\n", r"\n", r"\s+"))
 
-def _split(text: str, sep: str) -> list[str]:
-    return list(text) if sep == "" else text.split(sep)
 
+def _end(text: str, start: int, size: int) -> int:
+    """The last place of the best kind of break in the second half of the room for a chunk."""
+    low, high = start + size // 2, start + size
+    for kind in _BREAKS:
+        ends = [m.end() for m in kind.finditer(text, low, high)]
+        if ends:
+            return ends[-1]
+    return high
 
-def _merge(pieces: list[str], sep: str, size: int, overlap: int) -> list[str]:
-    """Greedily pack pieces (joined by ``sep``) into chunks of at most ``size``,
-    starting each new chunk with trailing pieces of the last one (up to ``overlap``)."""
-    chunks: list[str] = []
-    window: list[str] = []
-    total = 0
-    for piece in pieces:
-        add = len(piece) + (len(sep) if window else 0)
-        if window and total + add > size:
-            chunks.append(sep.join(window))
-            while window and (total > overlap or total + len(piece) + len(sep) > size):
-                total -= len(window[0]) + (len(sep) if len(window) > 1 else 0)
-                window.pop(0)
-            add = len(piece) + (len(sep) if window else 0)
-        window.append(piece)
-        total += add
-    if window:
-        chunks.append(sep.join(window))
-    return chunks
 
+def chunk_spans(text: str, size: int = 500, overlap: int = 50) -> list[tuple[int, int]]:
+    """Spans (start, end) of at most ``size`` characters that cover the text in order.
 
-def recursive_split(text: str, size: int = 500, overlap: int = 50,
-                    separators: tuple[str, ...] = DEFAULT_SEPARATORS) -> list[str]:
-    """Split ``text`` into chunks of at most ``size`` characters.
-
-    The first separator that occurs in the text is used; pieces still longer
-    than ``size`` are split again with the following separators. Adjacent
-    chunks share up to ``overlap`` characters of whole pieces. Empty pieces
-    are dropped, so blank runs do not make chunks; an empty text gives none.
+    Each span but the first begins up to ``overlap`` characters before the end of the
+    last one, at the start of a word if there is one in reach.
     """
-    if text is None:
-        return []
-    if len(text) <= size:
-        return [text] if text.strip() else []
-    sep = separators[-1]
-    rest: tuple[str, ...] = ()
-    for i, s in enumerate(separators):
-        if s == "" or s in text:
-            sep, rest = s, separators[i + 1:]
-            break
-    good: list[str] = []
-    out: list[str] = []
-    for piece in _split(text, sep):
-        if not piece.strip() and sep != "":
-            continue
-        if len(piece) <= size:
-            good.append(piece)
-            continue
-        if good:
-            out.extend(_merge(good, sep, size, overlap))
-            good = []
-        out.extend(recursive_split(piece, size, overlap, rest) if rest else
-                   [piece[i:i + size] for i in range(0, len(piece), size - overlap)])
-    if good:
-        out.extend(_merge(good, sep, size, overlap))
-    return out
+    if not 0 <= overlap < size // 2:
+        raise ValueError("overlap must be less than half of size")
+    spans, start = [], 0
+    while len(text) - start > size:
+        end = _end(text, start, size)
+        spans.append((start, end))
+        word = re.compile(r"(?<=\s)\S").search(text, end - overlap, end)
+        start = word.start() if word else end - overlap
+    return [*spans, (start, len(text))] if text else []
+
+
+def recursive_split(text: str | None, size: int = 500, overlap: int = 50) -> list[str]:
+    """The chunks of a text, exact substrings of it; blank ones are left out."""
+    chunks = [text[a:b] for a, b in chunk_spans(text or "", size, overlap)]
+    return [c for c in chunks if c.strip()]

@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A token is a maximal run of Unicode letters and digits.
-TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 # Leading/trailing white space in the Unicode sense (Spark's trim strips spaces only).
 _EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
 
 def tokens(text: Column) -> Column:
     """Lower-cased tokens of ``text`` as ``array<string>``."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.lower)
 
 
 def strip_blank_edges(text: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.plans import (geo, insights, loading, marketplace, models, operations, retail,
-                            retrieval, synthesis)
+                            retrieval)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -28,7 +28,6 @@ JOBS: dict[str, Job] = {
     "table-health": operations.table_health_job,
     "churn": models.retail_churn_job,
     "value-tier-model": models.tier_classifier_job,
-    "synthetic-customers": synthesis.gan_synthetic_customers_job,
     "review-index": retrieval.review_index_build_job,
     "review-search": retrieval.review_bm25_search_job,
     "nearest-seller-zips": geo.nearest_seller_zips_job,

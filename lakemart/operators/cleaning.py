@@ -45,8 +45,3 @@ def strip_audit(df: DataFrame) -> DataFrame:
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows holding a NULL in any column, or NaN in any floating column."""
     return df.na.drop(how="any", subset=list(subset) if subset else None)
-
-
-def floating_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields
-            if isinstance(f.dataType, (T.DoubleType, T.FloatType))]

@@ -14,14 +14,3 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     no pairs are formed beyond one per row of ``df``.
     """
     return df.join(F.broadcast(one_row), how="cross")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large
-    input; beyond the bound the planner keeps its shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

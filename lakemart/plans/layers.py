@@ -84,7 +84,17 @@ class Lake:
     def name(self, layer: str, table: str) -> str:
         return f"`{self.db(layer)}`.`{table}`"
 
+    def _settle(self, layer: str, table: str) -> None:
+        """Finish or undo a replacement that stopped midway: a table set aside comes back if no new one took its place."""
+        aside = f"{table}__before"
+        if self.spark.catalog.tableExists(f"{self.db(layer)}.{aside}"):
+            if self.spark.catalog.tableExists(f"{self.db(layer)}.{table}"):
+                self.spark.sql(f"DROP TABLE {self.name(layer, aside)}")
+            else:
+                self.spark.sql(f"ALTER TABLE {self.name(layer, aside)} RENAME TO {self.name(layer, table)}")
+
     def exists(self, layer: str, table: str) -> bool:
+        self._settle(layer, table)
         return self.spark.catalog.tableExists(f"{self.db(layer)}.{table}")
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -100,13 +110,18 @@ class Lake:
 
     # -- writers -------------------------------------------------------------
     def replace(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Replace a table with ``df`` (which may read the table itself)."""
+        """Replace a table with ``df`` (which may read the table itself).
+
+        The old table is set aside until the new one is in place, so a stop at any point loses nothing.
+        """
         full = self.name(layer, table)
         staging = self.name(layer, f"{table}__staging")
         self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
         df.write.mode("overwrite").format(self.fmt).saveAsTable(staging)
-        self.spark.sql(f"DROP TABLE IF EXISTS {full}")
+        if self.exists(layer, table):
+            self.spark.sql(f"ALTER TABLE {full} RENAME TO {self.name(layer, f'{table}__before')}")
         self.spark.sql(f"ALTER TABLE {staging} RENAME TO {full}")
+        self._settle(layer, table)
         return self.spark.table(full)
 
     def write_gold(self, df: DataFrame, table: str, layer: str = "gold") -> DataFrame:
@@ -145,6 +160,19 @@ class Lake:
             with dynamic_partition_overwrite(self.spark):
                 df.select(*cols).write.insertInto(full, overwrite=True)
 
+    def write_day(self, df: DataFrame, layer: str, table: str, day: str, keep_history: bool = True) -> None:
+        """Replace one ``load_date`` of a table with ``df``, also where ``df`` has no rows.
+
+        All rows go to one partition, so they are written where they are read, without a shuffle.
+        """
+        if not keep_history or not self.exists(layer, table):
+            (stamp_load_date(df, day).write.mode("overwrite").format(self.fmt).partitionBy(LOAD_COLUMN)
+             .saveAsTable(self.name(layer, table)))
+            return
+        columns = [c for c in self.read(layer, table).columns if c != LOAD_COLUMN]
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(layer, table)} PARTITION ({LOAD_COLUMN} = DATE'{day}') "
+                       "SELECT * FROM {rows}", rows=df.select(*columns))
+
     # -- layered loaders -------------------------------------------------------
     def bronze_ingest(self, tables: Mapping[str, DataFrame],
                       load_date: dt.date | str, keep_history: bool = True) -> DataFrame:
@@ -159,19 +187,14 @@ class Lake:
         d = load_date if isinstance(load_date, str) else load_date.isoformat()
 
         def land(name: str, df: DataFrame) -> DataFrame:
-            self.write_partition(stamp_load_date(df, d), "bronze", name,
-                                 only_present=keep_history)
+            self.write_day(df, "bronze", name, d, keep_history)
             landed = self.read("bronze", name).where(F.col(LOAD_COLUMN) == F.lit(d).cast("date"))
             return landed.groupBy().count().select(
                 F.lit(name).alias("table_name"), F.col("count").alias("rows_loaded"),
                 F.lit(d).cast("date").alias("load_date"))
 
         jobs = {n: (lambda n=n, df=df: land(n, df)) for n, df in tables.items()}
-        if keep_history:
-            with dynamic_partition_overwrite(self.spark):
-                reports = run_concurrently(jobs)
-        else:
-            reports = run_concurrently(jobs)
+        reports = run_concurrently(jobs)
         return reduce(DataFrame.unionByName, reports.values())
 
     def silver_upsert(self, table: str, now: dt.datetime | str | None = None,

@@ -65,7 +65,8 @@ class IncrementalLoader:
     Each run takes every day of the feed after the last *complete* day, lands
     those days in bronze (replacing only their partitions), upserts them into
     silver (NULL-safe on all business columns, so a repeated day never doubles
-    a row), and only then records the days as complete in a load log. A run
+    a row), and only then records the days as complete in a load log. The newest
+    day stays open, as more of its rows may arrive, and is loaded again by the next run. A run
     that stops midway leaves the log unchanged, so the next run redoes the
     same days idempotently.
 
@@ -110,7 +111,9 @@ class IncrementalLoader:
         # materialised first: the partitions being replaced are also being read
         lake.write_partition(merged.checkpoint(), "silver", self.table)
         step("silver")
-        (days.write.mode("append").format(lake.fmt)
+        newest = days.agg(F.max(LOAD_COLUMN).alias("newest"))
+        complete = days.join(F.broadcast(newest), F.col(LOAD_COLUMN) < F.col("newest")).drop("newest")
+        (complete.write.mode("append").format(lake.fmt)
          .saveAsTable(lake.name("silver", self.log_table)))
         step("log")
         return lake.read("silver", self.table).drop(LOAD_COLUMN)

@@ -156,10 +156,6 @@ def render_prompts(tickets: DataFrame, documents: DataFrame) -> DataFrame:
                         F.col("summary"), F.lit("\nSQL:")).alias("prompt"))
 
 
-def clean_generated_sql(df: DataFrame, column: str, out: str = "sql_text") -> DataFrame:
-    return df.withColumn(out, strip_code_fences(F.col(column)))
-
-
 # -- jobs ----------------------------------------------------------------------------------
 def job_cost_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost report for the user who logged the most jobs."""

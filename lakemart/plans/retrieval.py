@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from lakemart.functions.chunking import recursive_split
 from lakemart.functions.text import TOKEN_PATTERN, tokens
-from lakemart.operators.scalars import broadcast_if_small, with_scalars
+from lakemart.operators.scalars import with_scalars
 from lakemart.session import run_dir
 from lakemart.sources.tables import Tables
 
@@ -214,21 +214,21 @@ def bm25_top_k(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2
                b: float = 0.75, keys: Sequence[str] = DOC_KEYS) -> DataFrame:
     """Okapi BM25 (Robertson and Zaragoza, 2009): the ``k`` best documents per query.
 
-    The distinct query terms are broadcast when their count is under a checked
-    bound, so document tokens are filtered where they are read; a larger term
-    set falls back to a shuffle join.
+    A document is a distinct (keys, text); ``document`` in the result is the hash of its
+    text, which tells apart two texts under the same keys. Adaptive execution decides
+    how the query terms reach the document tokens.
 
     score = sum over distinct query tokens t of idf(t) * tf * (k1 + 1) /
     (tf + k1 * (1 - b + b * len / avglen)), idf = ln(1 + (N - df + 0.5) / (df + 0.5)).
     Only documents with score > 0 rank; ties by the document keys.
     """
-    keys = list(keys)
-    toks = docs.select(*keys, tokens(F.col("text")).alias("__toks"))
+    keys = [*keys, "document"]
+    toks = docs.withColumn("document", F.xxhash64("text")).select(*keys, tokens(F.col("text")).alias("__toks"))
     stats = toks.agg(F.count(F.lit(1)).alias("__N"),
                      F.avg(F.size("__toks")).alias("__avglen"))
     qterms = (queries.select("query_id", F.explode(F.array_distinct(tokens(F.col("text"))))
                              .alias("term")).distinct())
-    wanted = broadcast_if_small(qterms.select("term").distinct())
+    wanted = qterms.select("term").distinct()
     doc_terms = (toks.select(*keys, F.size("__toks").alias("__len"),
                              F.explode("__toks").alias("term"))
                  .join(wanted, "term", "left_semi")
@@ -252,7 +252,7 @@ def bm25_top_k(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2
 def assemble_context(hits: DataFrame, docs: DataFrame, max_rank: int = 4,
                      keys: Sequence[str] = DOC_KEYS) -> DataFrame:
     """Per query: the texts of its top hits in rank order, joined by a newline."""
-    top = hits.where(F.col("rank") <= max_rank).join(docs, list(keys))
+    top = hits.where(F.col("rank") <= max_rank).join(docs.withColumn("document", F.xxhash64("text")), [*keys, "document"])
     texts = F.transform(F.array_sort(F.collect_list(F.struct("rank", "text"))),
                         lambda x: x["text"])
     return top.groupBy("query_id").agg(F.array_join(texts, "\n").alias("context"))
@@ -341,7 +341,7 @@ def review_vector_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_bm25_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bm25_top_k(_docs(spark, source_dir), query_table(spark))
+    return bm25_top_k(_docs(spark, source_dir), query_table(spark)).drop("document")
 
 
 def assemble_context_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from lakemart.functions.chunking import recursive_split
+from lakemart.functions.chunking import chunk_spans, recursive_split
 from lakemart.plans import retrieval as rt
 from lakemart.plans import retrieval_sql
 from lakemart.sources.tables import Tables
@@ -129,17 +129,25 @@ def test_vector_top_k_matches_brute_force(spark):
             assert [rid for _, rid in sorted(got[f"q{j}"])] == [f"r{i}" for i in order[:4]]
 
 
-def test_recursive_chunks_cover_every_word():
-    # made-up text for the test: paragraphs, lines, a very long word
-    text = ("alpha beta gamma\n\n" + "delta epsilon " * 80 + "\nzeta eta\n\n" + "x" * 1300
-            + " theta")
-    chunks = recursive_split(text, 500, 50)
-    assert all(0 < len(c) <= 500 for c in chunks)
-    joined = " ".join(chunks)
-    for word in text.split():
-        if len(word) <= 500:
-            assert word in joined
-    assert sum(len(c) for c in chunks if set(c) == {"x"}) >= 1300
+def test_chunks_are_substrings_that_cover_the_text():
+    # made-up text for the test: paragraphs, lines, a very long word, blank lines
+    text = ("alpha beta gamma\n\n\n" + "delta epsilon " * 80 + "\nzeta eta\n\n" + "x" * 1300 + " theta \n")
+    spans = chunk_spans(text, 500, 50)
+    assert spans[0][0] == 0 and spans[-1][1] == len(text)
+    assert all(0 < b - a <= 500 for a, b in spans)
+    assert all(0 <= before[1] - after[0] <= 50 and after[0] > before[0] for before, after in zip(spans, spans[1:]))
+    assert recursive_split(text) == [text[a:b] for a, b in spans]
+    assert recursive_split("") == recursive_split(None) == recursive_split(" \n ") == []
+
+
+def test_two_messages_under_one_key_are_two_documents(spark):
+    docs = spark.createDataFrame([("r", "o", "parcel late"), ("r", "o", "parcel from İstanbul"), ("s", "o", "fine")],
+                                 "review_id string, order_id string, text string")
+    queries = spark.createDataFrame([("q", "late parcel"), ("i", "İstanbul")], "query_id string, text string")
+    hits = rt.bm25_top_k(docs, queries)
+    assert sorted((r.query_id, r["rank"], r.review_id) for r in hits.collect()) == [("i", 1, "r"), ("q", 1, "r"), ("q", 2, "r")]
+    context = {r.query_id: r.context for r in rt.assemble_context(hits, docs).collect()}
+    assert context == {"q": "parcel late\nparcel from İstanbul", "i": "parcel from İstanbul"}
 
 
 def test_bm25_and_context_match_sql(spark, sf01, docs):
@@ -147,5 +155,5 @@ def test_bm25_and_context_match_sql(spark, sf01, docs):
     from tests.oracle import assert_same, duck
     con = duck(sf01, ["order_reviews"])
     hits = rt.bm25_top_k(docs, rt.query_table(spark))
-    assert_same(hits, con, retrieval_sql.REVIEW_BM25_SEARCH_SQL)
+    assert_same(hits.drop("document"), con, retrieval_sql.REVIEW_BM25_SEARCH_SQL)
     assert_same(rt.assemble_context(hits, docs), con, retrieval_sql.ASSEMBLE_CONTEXT_SQL)
