@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.tables import map_batches, stored, utf8
+from lakemart.llm.tables import map_batches, stored, utf8, with_texts
 
 MIN_WORDS = 50
 SALTS = 16
@@ -138,6 +138,5 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     shorter = F.array_join(F.filter(F.split("row.text", "\n", -1), lambda _, i: ~repeated(i)), "\n")
     out = (rows.join(stored(repeated_passages(docs)), ["id", "version"], "left")
-           .select("row", F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(shorter).alias("text")))
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return out.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
+           .select("row", F.col("runs").isNull().alias("same"), F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(shorter).alias("text")))
+    return with_texts(out, docs.columns)

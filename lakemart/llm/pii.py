@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.tables import stored
+from lakemart.llm.tables import stored, with_texts
 
 # Possessive forms of the formats: the same matches, without backtracking in long runs.
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -226,6 +226,5 @@ def mask_pii(docs: DataFrame) -> DataFrame:
     masked = F.concat(F.array_join(F.transform("spans", piece), ""), F.substring(text, end + 1, F.length(text)))
     same = F.col("r.id").eqNullSafe(F.col("h.id")) & (F.col("r.version") == F.col("h.version"))
     out = rows.alias("r").join(hits.alias("h"), same, "left").select(
-        "row", F.when(F.col("spans").isNull(), text).otherwise(masked).alias("text"))
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return out.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
+        "row", F.col("spans").isNull().alias("same"), F.when(F.col("spans").isNull(), text).otherwise(masked).alias("text"))
+    return with_texts(out, docs.columns)

@@ -19,7 +19,6 @@ _PLACES = _rng.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
-_powers: dict[str, np.ndarray] = {}
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -29,15 +28,24 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64, at least n of each."""
-    if len(_powers.get("up", ())) < n:
-        size = max(n, 1 << 20)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
-            p = np.full(size, base, np.uint64)
-            p[0] = 1
-            _powers[name] = np.multiply.accumulate(p)
-    return _powers["up"][:n], _powers["down"]
+class _Powers:
+    """Powers of the base and of its inverse modulo 2**64. Tasks get it empty and fill their own."""
+
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def __reduce__(self):
+        return type(self), ()
+
+    def first(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.up) < n:
+            tables = np.full((2, max(n, 1 << 20)), [[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64)
+            tables[:, 0] = 1
+            self.up, self.down = np.multiply.accumulate(tables, axis=1)
+        return self.up[:n], self.down
+
+
+_powers = _Powers()
 
 
 def slices(texts: list[bytes], limit: int = 1 << 19) -> Iterator[list[bytes]]:
@@ -67,7 +75,7 @@ def find_words(texts: list[bytes], breaks: np.ndarray = _SPACE) -> tuple[np.ndar
 
 def hash_words(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word, from running sums over the bytes."""
-    up, down = _power(len(raw))
+    up, down = _powers.first(len(raw))
     total = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_CODES[raw] * up, out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts])

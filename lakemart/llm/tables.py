@@ -36,3 +36,14 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
                 if out is not None and out.num_rows:
                     yield out
     return df.mapInArrow(run, schema)
+
+
+def with_texts(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of the struct ``row`` with a new ``text``; where it isn't the ``same``, n_chars follows it."""
+    def column(name: str):
+        old = F.col("row").getField(name)
+        if name == "n_chars":
+            return F.when(F.col("same"), old).otherwise(F.length("text").cast("long"))
+        return F.col("text") if name == "text" else old
+
+    return rows.select(*[column(c).alias(c) for c in columns])

@@ -79,7 +79,8 @@ class ToxicityModel:
     offset: float
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        return _sigmoid(np.clip(self.slope * document_logits(self.net, texts) + self.offset, -30, 30)).astype(float)
+        logits = np.maximum(document_logits(self.net, texts), -30)
+        return _sigmoid(np.clip(self.slope * logits + self.offset, -30, 30)).astype(float)
 
 
 def _batch(tokens: Tokens, windows: np.ndarray) -> tuple[Tokens, np.ndarray]:
