@@ -91,12 +91,13 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     following = with_fingerprint(texts.join(half, "doc_id"), "text", "next_fingerprint").select(
         F.col("for_id").alias("doc_id"), F.struct(F.expr("substring(text, 1, half)").alias("head"), "next_fingerprint").alias("next"))
     following = following.groupBy("doc_id").agg(F.min("next").alias("next"))
-    rows = (texts.join(following, "doc_id", "left")
-            .withColumn("n_chars", F.length("text").cast("long"))
-            .withColumn("half", F.floor(F.col("n_chars") / 2).cast("int"))
-            .select("doc_id", "n_chars", "text", F.col("next.next_fingerprint").alias("next_fingerprint"),
-                    F.expr("concat(substring(text, 1, int(n_chars) - half), coalesce(substring(next.head, 1, half), ''))").alias("edited")))
-    rows = with_fingerprint(rows, "text", "fingerprint").drop("text")
+    # fingerprinted before the join, a text only has to bring along the half that the edit keeps
+    own = (with_fingerprint(texts, "text", "fingerprint").withColumn("n_chars", F.length("text").cast("long"))
+           .withColumn("half", F.floor(F.col("n_chars") / 2).cast("int"))
+           .select("doc_id", "n_chars", "half", "fingerprint", F.expr("substring(text, 1, int(n_chars) - half)").alias("kept")))
+    rows = own.join(following, "doc_id", "left").select(
+        "doc_id", "n_chars", "fingerprint", F.col("next.next_fingerprint").alias("next_fingerprint"),
+        F.expr("concat(kept, coalesce(substring(next.head, 1, half), ''))").alias("edited"))
     rows = with_fingerprint(rows.withColumn("edited_sha256", F.sha2("edited", 256)), "edited", "edited_fingerprint")
     return rows.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
