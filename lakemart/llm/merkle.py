@@ -84,18 +84,27 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     with the same next document, whose least text counts. A row without doc_id has
     no next document: nothing replaces its last half, and near_next is null.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    def clean(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+
+    texts = clean(docs)
     order = stored(following_ids(docs))
     half = stored(texts.groupBy("doc_id").agg(F.max(F.floor(F.length("text") / 2)).cast("int").alias("half"))
                   .join(order, "doc_id").select(F.col("doc_id").alias("for_id"), "half", F.col("next_id").alias("doc_id")))
-    following = with_fingerprint(texts.join(half, "doc_id"), "text", "next_fingerprint").select(
+    # whole texts move once, by doc_id: both sides of the last join start from the same exchange, which
+    # Spark only recognises as the same while it holds plain columns
+    placed = clean(docs.where("doc_id is not null").select("doc_id", "text").repartition("doc_id"))
+    following = with_fingerprint(placed.join(half, "doc_id"), "text", "next_fingerprint").select(
         F.col("for_id").alias("doc_id"), F.struct(F.expr("substring(text, 1, half)").alias("head"), "next_fingerprint").alias("next"))
     following = following.groupBy("doc_id").agg(F.min("next").alias("next"))
-    # fingerprinted before the join, a text only has to bring along the half that the edit keeps
-    own = (with_fingerprint(texts, "text", "fingerprint").withColumn("n_chars", F.length("text").cast("long"))
-           .withColumn("half", F.floor(F.col("n_chars") / 2).cast("int"))
-           .select("doc_id", "n_chars", "half", "fingerprint", F.expr("substring(text, 1, int(n_chars) - half)").alias("kept")))
-    rows = own.join(following, "doc_id", "left").select(
+
+    def own(rows: DataFrame) -> DataFrame:
+        return (with_fingerprint(rows, "text", "fingerprint").withColumn("n_chars", F.length("text").cast("long"))
+                .withColumn("half", F.floor(F.col("n_chars") / 2).cast("int"))
+                .select("doc_id", "n_chars", "half", "fingerprint", F.expr("substring(text, 1, int(n_chars) - half)").alias("kept")))
+
+    alone = own(texts.where("doc_id is null")).withColumn("next", F.lit(None).cast(following.schema["next"].dataType))
+    rows = own(placed).join(following, "doc_id", "left").unionByName(alone).select(
         "doc_id", "n_chars", "fingerprint", F.col("next.next_fingerprint").alias("next_fingerprint"),
         F.expr("concat(kept, coalesce(substring(next.head, 1, half), ''))").alias("edited"))
     rows = with_fingerprint(rows.withColumn("edited_sha256", F.sha2("edited", 256)), "edited", "edited_fingerprint")
