@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,7 @@ class PieceTransducer:
         for piece in pieces:
             ends.setdefault(piece[-2:], {1}).add(len(piece))
         self.sizes = {end: tuple(sorted(sizes, reverse=True)) for end, sizes in ends.items()}
+        self.codes = {piece: np.int32(i).tobytes() for piece, (i, _) in pieces.items()}
         self.outputs = [b""] * size
         for piece, (i, _) in pieces.items():
             self.outputs[i] = piece.encode()
@@ -109,11 +110,10 @@ class PieceTransducer:
                             self.steps[step] = math.inf
         return self.steps[step]
 
-    def shortest_path(self, segment: str) -> list[str]:
-        """The pieces along the lattice's shortest path; characters outside the vocabulary stand alone."""
-        last = [""]  # the piece that the one finite path to each position ends with
+    def extend(self, last: list[str], segment: str) -> bool:
+        """Follow the lattice to the segment's end: ``last`` gets the piece that the one finite path to each position ends with."""
         pieces, steps, sizes = self.pieces, self.steps, self.sizes
-        for end in range(1, len(segment) + 1):
+        for end in range(len(last), len(segment) + 1):
             for size in sizes.get(segment[max(0, end - 2):end], (1,)):
                 if size <= end:
                     piece = segment[end - size:end]
@@ -122,31 +122,54 @@ class PieceTransducer:
                         weight = steps.get(step)
                         if size == end or (self.weight(*step) if weight is None else weight) == 0.0:
                             break  # every other path to this position has infinite weight
-            else:  # merges that come out of turn can leave no finite path
-                return self.merged(segment)
+            else:
+                return False
             last.append(piece)
-        path, end = [], len(segment)
-        while end:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
-
-    def _ids(self, segment: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.shortest_path(segment):
-            ids += [self.pieces[piece][0]] if piece in self.pieces else [self.byte_ids[b] for b in piece.encode()]
+        return True
+
+    def learn(self, segments: Iterable[str]) -> None:
+        """Encode the segments that aren't known yet.
+
+        In sorted order, a segment shares the beginning of its lattice with the one before and goes on from there.
+        """
         if len(self.known) >= REMEMBERED:
             self.known.clear()
-        self.known[segment] = coded = np.array(ids, np.int32).tobytes()
-        return coded
+        before, last = "", [""]
+        for segment in sorted(set(segments).difference(self.known)):
+            shared = 0
+            for a, b in zip(before, segment):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared + 1:]
+            if self.extend(last, segment):
+                path, end = [], len(segment)
+                while end:
+                    path.append(last[end])
+                    end -= len(last[end])
+                path.reverse()
+            else:  # merges that come out of turn can leave no finite path
+                path = self.merged(segment)
+            self.known[segment] = b"".join([self.codes.get(piece) or self.byte_codes(piece) for piece in path])
+            before = segment
+
+    def byte_codes(self, character: str) -> bytes:
+        """The byte pieces of a character outside the vocabulary."""
+        return np.array([self.byte_ids[b] for b in character.encode()], np.int32).tobytes()
+
+    def split(self, text: str) -> list[str]:
+        """The segments of a text, which are encoded one by one."""
+        return self.segments(BLANK + text.replace(" ", BLANK)) if text else []
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text's pieces."""
-        if not text:
-            return np.zeros(0, np.int32)
-        known = self.known
-        return np.frombuffer(b"".join([known.get(s) or self._ids(s) for s in
-                                       self.segments(BLANK + text.replace(" ", BLANK))]), np.int32)
+        segments = self.split(text)
+        try:
+            ids = b"".join(map(self.known.__getitem__, segments))
+        except KeyError:
+            self.learn(segments)
+            ids = b"".join(map(self.known.__getitem__, segments))
+        return np.frombuffer(ids, np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that are no UTF-8 become replacement characters."""
@@ -169,6 +192,7 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
+            transducer.learn({s for t in whole.column(1) for s in transducer.split(t.as_py().decode("utf-8", "replace"))})
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 texts = [t.decode("utf-8", "replace") for t in batch.column(1).to_pylist()]
