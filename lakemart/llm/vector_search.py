@@ -65,6 +65,7 @@ class _Postings:
         self.rows, terms = np.frombuffer(rows, np.int32), np.frombuffer(terms, np.int32)
         self.terms, begins = np.unique(terms, return_index=True)
         self.slices = dict(zip(self.terms.tolist(), zip(begins.tolist(), [*begins[1:].tolist(), len(terms)])))
+        self.peak = int(np.abs(self.weights).max(initial=0))
 
     def vectors(self) -> Iterator[tuple[int, list[tuple[int, int]]]]:
         """Each vector as its id and its (term, weight) pairs."""
@@ -74,22 +75,42 @@ class _Postings:
                 held[row].append((term, weight))
         return zip(self.ids.tolist(), held)
 
-    def search(self, query: int, terms: list[tuple[int, int]], k: int) -> tuple[np.ndarray, np.ndarray]:
-        scores = np.zeros(len(self.ids), np.int64)
-        for term, weight in terms:
-            if term in self.slices:
-                a, b = self.slices[term]
-                scores[self.rows[a:b]] += weight * self.weights[a:b]
-        others = self.ids != query
-        scores, ids = scores[others], self.ids[others]
-        top = best(scores, ids, k)
-        return ids[top], scores[top]
+    def lists(self, peak: int) -> dict[int, tuple[np.ndarray | slice, np.ndarray]]:
+        """Rows and weights by term, for queries whose weights are at most ``peak``.
+
+        The numbers are as narrow as exact sums allow. A term that most rows hold has a
+        weight for every row, so that it is added without looking up positions.
+        """
+        kind = np.int32 if peak * self.peak * len(self.terms) < 2**31 else np.int64
+        out = {}
+        for term, (a, b) in self.slices.items():
+            rows, weights = self.rows[a:b], self.weights[a:b].astype(kind)
+            if 2 * len(rows) > len(self.ids):
+                every = np.zeros(len(self.ids), kind)
+                every[rows] = weights
+                rows, weights = slice(None), every
+            out[term] = rows, weights
+        return out
+
+
+def search(ids: np.ndarray, lists: dict[int, tuple[np.ndarray | slice, np.ndarray]], query: int,
+           terms: list[tuple[int, int]], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the k best rows of a block for one query, whose own row doesn't count."""
+    known = [(*lists[term], weight) for term, weight in terms if term in lists]
+    scores = np.zeros(len(ids), known[0][1].dtype if known else np.int64)
+    for rows, weights, weight in known:
+        scores[rows] += weights * weight
+    own = np.searchsorted(ids, query)
+    if own < len(ids) and ids[own] == query:
+        scores, ids = np.delete(scores, own), np.delete(ids, own)
+    top = best(scores, ids, k)
+    return ids[top], scores[top].astype(np.int64)
 
 
 def _search(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        current, queries = None, []
+        current, asked, queries = None, None, []
 
         def flush():
             ids = [i for q, (i, _) in found.items()]
@@ -105,10 +126,12 @@ def _search(k: int):
                     if found:
                         yield flush()
                     found, current = {}, row[0]
-                    queries = list(_Postings(*row[:4]).vectors())
+                    asked = _Postings(*row[:4])
+                    queries = list(asked.vectors())
                 block = _Postings(*row[4:])
+                lists = block.lists(asked.peak)
                 for query, terms in queries:
-                    ids, scores = block.search(query, terms, k)
+                    ids, scores = search(block.ids, lists, query, terms, k)
                     if query in found:
                         ids, scores = np.append(found[query][0], ids), np.append(found[query][1], scores)
                         top = best(scores, ids, k)
