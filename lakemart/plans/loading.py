@@ -173,8 +173,7 @@ def validate_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
     slices = F.sequence(F.lit(0), ((F.col("__n") - 1) / c).cast("long"))
     sliced = checked.select(*LINE_COLUMNS, "__n", first_reason.alias("__first"),
                             F.explode(slices).alias("__slice"))
-    big = sliced.where(F.col("__n") > c).repartition("__slice", *LINE_COLUMNS[:2])
-    sliced = sliced.where(F.col("__n") <= c).unionByName(big)
+    sliced = sliced.repartition("__slice", *LINE_COLUMNS[:2])
     lo = F.col("__slice") * c + 1
     hi = F.least(F.col("__n"), (F.col("__slice") + 1) * c)
     exploded = sliced.select(*LINE_COLUMNS, "__first",
@@ -260,5 +259,5 @@ def warehouse_roundtrip_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish customer features to the serving warehouse and read them back."""
     from lakemart.plans import retail
     from lakemart.sources.warehouse import ServingWarehouse
-    feats = retail.customer_features(retail.sold_lines(Tables(spark, source_dir)))
+    feats = retail.customer_features_job(spark, source_dir)
     return ServingWarehouse(spark).publish(feats, "customer_features", mode="overwrite")

@@ -24,7 +24,6 @@ from lakemart.operators.scalars import with_scalars
 from lakemart.plans import retail
 from lakemart.plans.layers import Lake
 from lakemart.plans.operations import record_metrics
-from lakemart.sources.tables import Tables
 
 MODEL_FEATURES = ["total_orders", "unique_stores_visited", "avg_order_value",
                   "days_since_last_order", "median_order_value"]
@@ -122,6 +121,12 @@ def _safe_div(a, b):
 def classification_report(pairs: DataFrame, actual: str, predicted: str,
                           classes: Sequence[str] = TIERS) -> DataFrame:
     """Precision, recall, F1 and support per class, plus accuracy and averages."""
+    return counted_report(pairs, actual, predicted, classes).drop("predicted", "correct")
+
+
+def counted_report(pairs: DataFrame, actual: str, predicted: str,
+                   classes: Sequence[str] = TIERS) -> DataFrame:
+    """The classification report with the numbers of rows predicted as each class, and predicted rightly."""
     cm = confusion_matrix(pairs, actual, predicted, classes)
     per_actual = cm.groupBy(F.col("actual").alias("class")).agg(
         F.sum("n").alias("support"),
@@ -130,7 +135,7 @@ def classification_report(pairs: DataFrame, actual: str, predicted: str,
     per = per_actual.join(per_pred, "class")
     p = _safe_div(F.col("tp"), F.col("predicted_n"))
     r = _safe_div(F.col("tp"), F.col("support"))
-    per = per.select("class", p.alias("precision"), r.alias("recall"), "support", "tp")
+    per = per.select("class", p.alias("precision"), r.alias("recall"), "support", "tp", "predicted_n")
     per = per.withColumn("f1", _safe_div(2 * F.col("precision") * F.col("recall"),
                                          F.col("precision") + F.col("recall")))
     tot = per.agg(F.sum("support").alias("total"), F.sum("tp").alias("correct"),
@@ -139,18 +144,19 @@ def classification_report(pairs: DataFrame, actual: str, predicted: str,
                   F.sum(F.col("recall") * F.col("support")).alias("wr"),
                   F.sum(F.col("f1") * F.col("support")).alias("wf"))
     acc = _safe_div(F.col("correct"), F.col("total"))
+    counts = [F.col(c).cast("bigint").alias(n) for c, n in
+              (("total", "support"), ("total", "predicted"), ("correct", "correct"))]
     rows = [
-        per.select("class", "precision", "recall", "f1", F.col("support").cast("bigint")),
+        per.select("class", "precision", "recall", "f1", F.col("support").cast("bigint"),
+                   F.col("predicted_n").cast("bigint").alias("predicted"), F.col("tp").cast("bigint").alias("correct")),
         tot.select(F.lit("accuracy").alias("class"), acc.alias("precision"), acc.alias("recall"),
-                   acc.alias("f1"), F.col("total").cast("bigint").alias("support")),
+                   acc.alias("f1"), *counts),
         tot.select(F.lit("macro avg").alias("class"), F.col("mp").alias("precision"),
-                   F.col("mr").alias("recall"), F.col("mf").alias("f1"),
-                   F.col("total").cast("bigint").alias("support")),
+                   F.col("mr").alias("recall"), F.col("mf").alias("f1"), *counts),
         tot.select(F.lit("weighted avg").alias("class"),
                    _safe_div(F.col("wp"), F.col("total")).alias("precision"),
                    _safe_div(F.col("wr"), F.col("total")).alias("recall"),
-                   _safe_div(F.col("wf"), F.col("total")).alias("f1"),
-                   F.col("total").cast("bigint").alias("support")),
+                   _safe_div(F.col("wf"), F.col("total")).alias("f1"), *counts),
     ]
     return union_all(rows)
 
@@ -252,7 +258,8 @@ def training_losses(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 # -- jobs --------------------------------------------------------------------------------------
 def _features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return retail.customer_features(retail.sold_lines(Tables(spark, source_dir)))
+    """The stored customer features, so that fitting and scoring never build them again."""
+    return retail.customer_features_job(spark, source_dir)
 
 
 def value_tier_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -317,3 +324,9 @@ def tier_classifier_job(spark: SparkSession, source_dir: str) -> DataFrame:
     lake.replace(training_losses(spark, trained.model), "gold", "tier_training_loss")
     record_metrics(lake, "tier_classifier", trained.metrics)
     return lake.replace(trained.predictions, "gold", "tier_predictions")
+
+
+def tier_model_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the tier network and report on the customers it was not trained on."""
+    held = tier_classifier_job(spark, source_dir).where(~F.col("in_training"))
+    return counted_report(held, "actual_tier", "predicted_tier")

@@ -190,7 +190,7 @@ def sql_over_views(spark: SparkSession, sql: str, views: Mapping[str, DataFrame]
 def _gold_views(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     from lakemart.plans import marketplace, retail
     t = Tables(spark, source_dir)
-    lines = retail.sold_lines(t)
+    lines = retail.store_sold_lines(t, Lake.fresh(spark, "gold_views"))
     return {
         "daily_store_sales": retail.daily_store_sales(lines),
         "top_products_by_revenue": retail.top_products_by_revenue(t.order_lines, t.catalog_products),
@@ -232,7 +232,7 @@ def adhoc_sql_views_job(spark: SparkSession, source_dir: str, sql: str = SAMPLE_
 def baseline_mean_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean baseline for a customer's order count, recorded with the run."""
     from lakemart.plans import retail
-    feats = retail.customer_features(retail.sold_lines(Tables(spark, source_dir)))
+    feats = retail.customer_features_job(spark, source_dir)
     df = feats.select(F.col("total_orders").alias("y"), "avg_order_value", "lifetime_value")
     lake = Lake.fresh(spark, "baseline_mean")
     result = lake.replace(baseline_mean(df, "y"), "gold", "baseline_mean")

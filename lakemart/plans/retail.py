@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.money import as_money, money_sum
 from lakemart.functions.rules import stock_status
 from lakemart.operators.dedupe import distinct_rows, newest_per_key
+from lakemart.operators.scalars import with_scalars
 from lakemart.plans.layers import Lake, run_concurrently
 from lakemart.sources.tables import Tables
 
@@ -89,6 +90,15 @@ def sold_lines(t: Tables) -> DataFrame:
             .join(prods, "product_id"))
 
 
+SOLD_COLUMNS = ["order_id", "customer_id", "first_name", "last_name", "store_id", "store_name", "order_date",
+                "status", "total_price"]
+
+
+def store_sold_lines(t: Tables, lake: Lake) -> DataFrame:
+    """Write the columns of the sold lines that the marts need to silver once, so each mart reads those alone."""
+    return lake.replace(sold_lines(t).select(*SOLD_COLUMNS), "silver", "sold_lines")
+
+
 # -- gold marts -------------------------------------------------------------------
 def daily_store_sales(lines: DataFrame) -> DataFrame:
     """Per calendar day and store: distinct completed orders and their revenue.
@@ -281,8 +291,10 @@ def inventory_health_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_features_job(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
-    df = customer_features(sold_lines(Tables(spark, source_dir)), as_of)
-    return Lake.fresh(spark, "customer_features").replace(df, "gold", "gold_customer_features")
+    """Customer features, stored in gold; models and scalers read the stored table."""
+    lake = Lake.fresh(spark, "customer_features")
+    lines = store_sold_lines(Tables(spark, source_dir), lake)
+    return lake.replace(customer_features(lines, as_of), "gold", "gold_customer_features")
 
 
 def retail_gold_build(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
@@ -290,7 +302,8 @@ def retail_gold_build(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
     """Build the four gold marts in one lake; report each mart's row count."""
     t = Tables(spark, source_dir)
     lake = lake or Lake.fresh(spark, "retail_gold")
-    lines = sold_lines(t)
+    lake.create_layers()
+    lines = store_sold_lines(t, lake)
     marts = {
         "gold_daily_store_sales": daily_store_sales(lines),
         "gold_top_products": top_products_by_revenue(t.order_lines, t.catalog_products),
@@ -303,6 +316,35 @@ def retail_gold_build(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
     return _row_counts(stored)
 
 
+def customer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month of first purchase, how many of its customers buy again in each later month.
+
+    Counts current completed orders of known accounts; a person with several accounts is one
+    customer. Months without purchases appear with 0, up to the month of the latest order.
+    """
+    person = customers.select("customer_id", "customer_unique_id").distinct()
+    months = (current_orders(orders).where(F.col("status") == COMPLETED).join(person, "customer_id")
+              .select("customer_unique_id", F.trunc(F.to_date("order_date"), "month").alias("month")).distinct())
+    first = months.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
+    after = F.months_between("month", "cohort_month").cast("int")
+    active = (months.join(first, "customer_unique_id").groupBy("cohort_month", after.alias("months_after"))
+              .agg(F.count("*").alias("active")))
+    # from here on one row per pair of months
+    active = active.groupBy("cohort_month").agg(
+        F.map_from_entries(F.collect_list(F.struct("months_after", "active"))).alias("by_month"))
+    last = active.agg(F.max(F.expr("add_months(cohort_month, array_max(map_keys(by_month)))")).alias("last_month"))
+    span = F.sequence(F.lit(0), F.months_between("last_month", "cohort_month").cast("int"))
+    return (with_scalars(active, last).select("cohort_month", "by_month", F.explode(span).alias("months_after"))
+            .select("cohort_month", "months_after", F.col("by_month")[F.lit(0)].alias("customers"),
+                    F.coalesce(F.try_element_at("by_month", F.col("months_after")), F.lit(0)).cast("bigint").alias("active"))
+            .withColumn("retention", F.col("active") / F.col("customers")))
+
+
+def customer_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return customer_cohort_retention(t.purchase_orders, t.customer_accounts)
+
+
 def store_price_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_price_quantiles(sold_lines(Tables(spark, source_dir)))
 

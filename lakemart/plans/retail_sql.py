@@ -128,3 +128,22 @@ UNION ALL SELECT 'gold_top_products', count(*) FROM (""" + TOP_PRODUCTS_BY_REVEN
 UNION ALL SELECT 'gold_inventory_health', count(*) FROM (""" + INVENTORY_HEALTH_SQL + """)
 UNION ALL SELECT 'gold_customer_features', count(*) FROM (""" + CUSTOMER_FEATURES_SQL + """)
 """
+
+COHORT_RETENTION_SQL = """
+WITH newest AS (
+    SELECT * FROM (SELECT DISTINCT order_id, customer_id, order_date, status, updated_at FROM purchase_orders)
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, status DESC NULLS LAST) = 1),
+bought AS (
+    SELECT DISTINCT customer_unique_id AS person, CAST(date_trunc('month', order_date) AS DATE) AS month
+    FROM newest JOIN customer_accounts USING (customer_id) WHERE status = 'completed'),
+cohort AS (SELECT person, min(month) AS cohort_month FROM bought GROUP BY person),
+sizes AS (SELECT cohort_month, count(*) AS customers FROM cohort GROUP BY cohort_month),
+grid AS (
+    SELECT cohort_month, customers, CAST(unnest(range(
+        date_diff('month', cohort_month, (SELECT max(month) FROM bought)) + 1)) AS INT) AS months_after FROM sizes),
+seen AS (
+    SELECT cohort_month, date_diff('month', cohort_month, month) AS months_after, count(*) AS active
+    FROM bought JOIN cohort USING (person) GROUP BY ALL)
+SELECT cohort_month, months_after, customers, coalesce(active, 0) AS active, coalesce(active, 0) / customers AS retention
+FROM grid LEFT JOIN seen USING (cohort_month, months_after)
+"""

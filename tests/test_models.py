@@ -83,3 +83,11 @@ def test_labels_and_scalers_match_sql(spark, sf01, feats):
     assert_same(scaled, con, models_sql.MINMAX_SCALE_SQL)
     assert_same(models.minmax_inverse(scaled, models.MODEL_FEATURES, stats), con,
                 models_sql.MINMAX_INVERSE_SQL)
+
+
+def test_report_of_the_trained_tier_model(spark, sf01):
+    rows = {r["class"]: r for r in models.tier_model_report_job(spark, sf01).collect()}
+    tiers = [rows[c] for c in ("low", "medium", "high")]
+    total = sum(r.support for r in tiers)
+    assert total == sum(r.predicted for r in tiers) == rows["accuracy"].support == rows["macro avg"].predicted
+    assert rows["accuracy"].f1 == sum(r.correct for r in tiers) / total

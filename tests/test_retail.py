@@ -88,3 +88,14 @@ def test_last_month_revenue_overall_equals_store_sum(spark, sf01):
     per_store = retail.last_month_store_revenue(daily).collect()
     (overall,) = retail.last_month_store_revenue(daily, by_store=False).collect()
     assert abs(overall.revenue - sum(r.revenue for r in per_store)) < 1e-6
+
+
+def test_cohort_retention(spark, sf01, odd):
+    for folder in (sf01, odd):
+        con = duck(folder, ["purchase_orders", "customer_accounts"])
+        assert_same(retail.customer_cohort_retention_job(spark, folder), con, retail_sql.COHORT_RETENTION_SQL)
+
+
+def test_features_are_built_from_one_scan_of_the_lines(spark, sf01):
+    plan = retail.customer_features_job(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "order_lines" not in plan
