@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakemart.operators.cleaning import LOAD_COLUMN, drop_incomplete
 from lakemart.operators.dedupe import newest_per_key
@@ -15,7 +16,7 @@ from lakemart.operators.merge import merge_upsert
 from lakemart.operators.reconcile import count_matching_rows, union_all
 from lakemart.plans.layers import Lake, run_concurrently
 from lakemart.session import shared_dir
-from lakemart.sources.files import csv_export, csv_scan
+from lakemart.sources.files import csv_export, csv_scan, csv_scan_strings
 from lakemart.sources.tables import MARKETPLACE_TABLES, RETAIL_TABLES, Tables
 
 DEFAULT_LOAD_DATE = "2025-01-01"
@@ -203,21 +204,38 @@ def drop_incomplete_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- CSV files and the serving warehouse ----------------------------------------------------
 def csv_roundtrip_report(spark: SparkSession, frames: dict[str, DataFrame], folder: str,
-                         infer: bool = False) -> DataFrame:
-    """Write each frame as headered CSV, read it back, count rows equal to the source."""
+                         lake: Lake | None = None) -> DataFrame:
+    """Write each frame as headered CSV, land it in bronze with inferred types, count rows equal to the source."""
+    lake = lake or Lake.fresh(spark, "csv_landing")
     reports = []
     for name, df in frames.items():
         path = f"{folder}/{name}"
         csv_export(df, path)
-        back = csv_scan(spark, path, schema=None if infer else df.schema)
-        if infer:
-            back = back.select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields])
-        m = count_matching_rows(back, df)
+        landed = lake.replace(csv_scan(spark, path), "bronze", name)
+        m = count_matching_rows(landed.select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields]), df)
         reports.append(m.select(F.lit(name).alias("table_name"),
                                 F.col("rows_left").alias("rows_read"), "rows_equal"))
     return union_all(reports)
 
 
+def ingest_text_csv(lake: Lake, path: str, schema: StructType, table: str) -> DataFrame:
+    """Read headered CSV as text, convert it to ``schema`` and set aside rows with unreadable values.
+
+    An unreadable value becomes NULL and its column is named in ``bad_columns``. Rows without
+    such columns go to the bronze table, the others with their original text to
+    ``<table>_quarantine``. Returns all rows, converted.
+    """
+    text = csv_scan_strings(lake.spark, path)
+    typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    bad = F.array_compact(F.array(*[F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), f.name)
+                                    for f in schema.fields]))
+    text = text.select(*schema.names, bad.alias("bad_columns"))
+    good = lake.replace(text.where("size(bad_columns) = 0").select(*typed), "bronze", table)
+    others = lake.replace(text.where("size(bad_columns) > 0"), "bronze", f"{table}_quarantine")
+    return (good.withColumn("bad_columns", F.array().cast("array<string>"))
+            .unionByName(others.select(*typed, "bad_columns")))
+
+
 def csv_sample_export(spark: SparkSession, df: DataFrame, folder: str, n: int = 10) -> DataFrame:
     """Write an ``n``-row sample of ``df`` as one headered CSV file; return it read back."""
     csv_export(df, folder, limit=n, single_file=True)

@@ -144,68 +144,46 @@ def vector_top_k(queries: DataFrame, index: DataFrame, k: int = 4, metric: str =
     """Exact ``k`` nearest index rows per query by embedding.
 
     ``queries`` has ``query_id, embedding``; ``index`` has ``keys..., embedding``.
-    Queries are taken in blocks of at most ``max_block`` rows (their count is
-    checked first); each block is shipped to the tasks, every task scores its
-    index rows against the block with one matrix product per Arrow batch and
-    keeps only its top ``k`` per query, and a window group limit picks the
-    global top ``k``. No query x row pair is materialised. ``metric`` is
-    ``l2`` (ascending distance) or ``dot`` (descending similarity); ties by keys.
+    Both sides are dealt into blocks of about ``max_block`` rows by a hash of their keys.
+    Each block of queries meets each block of the index in a task of its own, which scores
+    them with one matrix product and passes on ``k`` rows per query; a window group limit
+    picks the best of those. ``metric`` is ``l2`` (ascending distance) or ``dot``
+    (descending similarity); ties by keys.
     """
     keys = list(keys)
-    spark = queries.sparkSession
-    n = queries.count()
-    blocks = max(1, -(-n // max_block))
-    tagged = queries.withColumn("__b", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                           for f in index.schema.fields if f.name in keys)
-    out_schema = f"query_id string, {key_schema}, score double"
-    parts = []
-    for b in range(blocks):
-        rows = tagged.where(F.col("__b") == b).select("query_id", "embedding").collect()
-        if not rows:
-            continue
-        if len(rows) > 2 * max_block:
-            raise ValueError(f"query block {b} holds {len(rows)} rows, above the bound")
-        qids = [r.query_id for r in rows]
-        qmat = np.asarray([r.embedding for r in rows], dtype=np.float64)
-
-        def score(batches, qids=qids, qmat=qmat):
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                emb = np.stack(pdf["embedding"].map(lambda v: np.asarray(v, dtype=np.float64)))
-                sims = emb @ qmat.T
-                if metric == "l2":
-                    d2 = (emb * emb).sum(1)[:, None] - 2 * sims + (qmat * qmat).sum(1)[None, :]
-                    vals = np.sqrt(np.maximum(d2, 0.0))
-                    order = vals
-                else:
-                    vals = sims
-                    order = -sims
-                take = min(k, len(pdf))
-                idx = np.argpartition(order, take - 1, axis=0)[:take] if take < len(pdf) \
-                    else np.tile(np.arange(len(pdf))[:, None], (1, len(qids)))
-                frames = []
-                for j, q in enumerate(qids):
-                    sel = idx[:, j]
-                    # include every row tied with the k-th value so the global tie-break is exact
-                    bound = order[sel, j].max()
-                    sel = np.nonzero(order[:, j] <= bound)[0]
-                    f = pdf.iloc[sel][keys].copy()
-                    f.insert(0, "query_id", q)
-                    f["score"] = vals[sel, j]
-                    frames.append(f)
-                yield pd.concat(frames, ignore_index=True)
-
-        parts.append(index.select(*keys, "embedding").mapInPandas(score, out_schema))
-    if not parts:
-        return spark.createDataFrame([], f"query_id string, rank int, {key_schema}, score double")
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
+    key_schema = ", ".join(f"{c} {index.schema[c].dataType.simpleString()}" for c in keys)
+
+    def dealt(rows: DataFrame, by: Sequence[str], own: str, other: str, blocks: int, others: int) -> DataFrame:
+        return (rows.select(*by, "embedding", F.pmod(F.xxhash64(*by), F.lit(blocks)).alias(own))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long")))))
+
+    def score(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if asked.empty or rows.empty:
+            return pd.DataFrame(columns=["query_id", *keys, "score"])
+        rows = rows.sort_values(keys, ignore_index=True)
+        x, q = (np.stack(side["embedding"].to_list()).astype(np.float64) for side in (rows, asked))
+        values = q @ x.T
+        if metric == "l2":
+            squares = (q * q).sum(1)[:, None] + (x * x).sum(1)[None, :] - 2 * values
+            values = np.sqrt(np.maximum(np.round(squares, 12), 0.0))   # equal vectors tie in every block
+        order = values if metric == "l2" else -values
+        last = np.partition(order, min(k, len(rows)) - 1, axis=1)[:, min(k, len(rows)) - 1]
+        best = []
+        for line, bound in zip(order, last):
+            near = np.flatnonzero(line <= bound)
+            best.append(near[np.argsort(line[near], kind="stable")][:k])
+        picked = rows.loc[np.concatenate(best), keys].reset_index(drop=True)
+        picked.insert(0, "query_id", np.repeat(asked["query_id"].to_numpy(), [len(b) for b in best]))
+        picked["score"] = np.concatenate([line[b] for line, b in zip(values, best)])
+        return picked
+
+    n, m = (max(1, -(-side.count() // max_block)) for side in (queries, index))
+    asked = dealt(queries, ["query_id"], "query_block", "index_block", n, m).groupBy("query_block", "index_block")
+    rows = dealt(index, keys, "index_block", "query_block", m, n).groupBy("query_block", "index_block")
+    found = asked.cogroup(rows).applyInPandas(score, f"query_id string, {key_schema}, score double")
     primary = F.asc("score") if metric == "l2" else F.desc("score")
     w = Window.partitionBy("query_id").orderBy(primary, *[F.asc(c) for c in keys])
-    return (cand.withColumn("rank", F.row_number().over(w).cast("int"))
+    return (found.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k).select("query_id", "rank", *keys, "score"))
 
 

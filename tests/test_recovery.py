@@ -59,3 +59,30 @@ def test_csv_keeps_empty_strings_and_nulls_apart(spark, tmp_path, read):
     rows = [("", None), (None, ""), (' "x",\n y ', "z")]
     csv_export(spark.createDataFrame(rows, "a string, b string"), f"{tmp_path}/out")
     assert {tuple(r) for r in read(spark, f"{tmp_path}/out").collect()} == set(rows)
+
+
+def test_csv_types_follow_the_values(spark, tmp_path):
+    rows = [("007", "1e3", "12", "1.5", "2024-01-02 03:04:05.600000", "2024-01-02", " a\n\"b\", c ", None),
+            ("1", "2", None, "-0.25", "2024-05-01 00:00:00.000000", "2024-02-29", "", None)]
+    df = spark.createDataFrame(rows, "code string, e string, n string, x string, at string, day string, note string, none string")
+    csv_export(df, f"{tmp_path}/typed")
+    back = csv_scan(spark, f"{tmp_path}/typed")
+    assert [t for _, t in back.dtypes] == ["string", "string", "bigint", "double", "timestamp_ntz", "date", "string", "string"]
+    assert {r.note for r in back.collect()} == {" a\n\"b\", c ", ""}
+
+
+def test_unreadable_csv_values_are_set_aside(spark, tmp_path):
+    from lakemart.plans.layers import Lake
+    from lakemart.plans.loading import ingest_text_csv
+    from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
+
+    # made-up rows, some of them damaged on purpose
+    rows = [("a", "1", "2.5"), ("b", "one", "x"), ("", None, "3"), ("a", "1", "2.5")]
+    csv_export(spark.createDataFrame(rows, "id string, n string, x string"), f"{tmp_path}/text")
+    schema = StructType().add("id", StringType()).add("n", IntegerType()).add("x", DoubleType())
+    lake = Lake.fresh(spark, "text_csv")
+    out = ingest_text_csv(lake, f"{tmp_path}/text", schema, "items").collect()
+    assert sorted((tuple(r) for r in out), key=str) == sorted(
+        [("a", 1, 2.5, []), ("a", 1, 2.5, []), ("b", None, None, ["n", "x"]), ("", None, 3.0, [])], key=str)
+    (kept,) = lake.read("bronze", "items_quarantine").collect()
+    assert tuple(kept) == ("b", "one", "x", ["n", "x"])
