@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from lakemart.functions.chunking import recursive_split
 from lakemart.functions.text import TOKEN_PATTERN, tokens
 from lakemart.operators.scalars import with_scalars
+from lakemart.plans.operations import column_catalog, schema_documents
 from lakemart.session import run_dir
 from lakemart.sources.tables import Tables
 
@@ -252,42 +253,60 @@ def fill_template(df: DataFrame, template: str = PROMPT_TEMPLATE) -> DataFrame:
                                                    F.col("question")))
 
 
-def answer_questions(questions: DataFrame, docs: DataFrame,
-                     generate: Generator = first_line_answer, k: int = 4) -> DataFrame:
-    """Retrieve, assemble context, prompt and generate an answer per question.
+def generated(prompts: DataFrame, generate: Generator, needs_context: bool = True) -> DataFrame:
+    """Add ``answer`` and ``error`` to rows with ``prompt`` and ``context``.
 
-    ``generate(prompt, context)`` runs in an Arrow-batched UDF; a question with
-    no context or an empty answer gets the fixed fallback, and an exception is
-    kept per row in ``error`` instead of failing the job.
+    ``generate(prompt, context)`` runs in an Arrow-batched UDF. An empty answer gets the
+    fixed fallback, as does an empty context where one is needed; an exception is kept in
+    the ``error`` of its own row instead of failing the job.
     """
+    def one(prompt: str, context: str | None) -> tuple[str, str | None]:
+        if needs_context and not (context or "").strip():
+            return NO_ANSWER, None
+        try:
+            answer = generate(prompt, context)
+        except Exception as exc:
+            return NO_ANSWER, f"{type(exc).__name__}: {exc}"
+        return (answer if answer and answer.strip() else NO_ANSWER), None
+
+    @F.pandas_udf("answer string, error string")
+    def run(prompt: pd.Series, context: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([one(p, c) for p, c in zip(prompt, context)], columns=["answer", "error"])
+
+    return prompts.withColumn("__r", run("prompt", "context")).select("*", "__r.answer", "__r.error").drop("__r")
+
+
+def answer_questions(questions: DataFrame, docs: DataFrame,
+                     generate: Generator = first_line_answer, k: int = 4) -> DataFrame:
+    """Retrieve by keywords, assemble context, prompt and generate an answer per question."""
     hits = bm25_top_k(docs, questions.select("query_id", "text"), k=k)
     ctx = assemble_context(hits, docs, max_rank=k)
     asked = questions.select("query_id", F.col("text").alias("question")) \
         .join(ctx, "query_id", "left")
-    prompts = fill_template(asked)
-    schema = T.StructType([T.StructField("answer", T.StringType()),
-                           T.StructField("error", T.StringType())])
+    return generated(fill_template(asked), generate).select("query_id", "question", "context", "answer", "error")
 
-    @F.pandas_udf(schema)
-    def run(prompt: pd.Series, context: pd.Series) -> pd.DataFrame:
-        answers, errors = [], []
-        for p, c in zip(prompt, context):
-            if c is None or not str(c).strip():
-                answers.append(NO_ANSWER)
-                errors.append(None)
-                continue
-            try:
-                a = generate(p, c)
-                answers.append(a if a and a.strip() else NO_ANSWER)
-                errors.append(None)
-            except Exception as exc:
-                answers.append(NO_ANSWER)
-                errors.append(f"{type(exc).__name__}: {exc}")
-        return pd.DataFrame({"answer": answers, "error": errors})
-
-    out = prompts.withColumn("__r", run(F.col("prompt"), F.col("context")))
-    return out.select("query_id", "question", "context", F.col("__r.answer").alias("answer"),
-                      F.col("__r.error").alias("error"))
+
+def second_line_answer(prompt: str, context: str) -> str:
+    """Offline stand-in for a model that writes SQL: names the closest table."""
+    return prompt.split("\n")[1]
+
+
+def answer_tickets(tickets: DataFrame, documents: DataFrame, generate: Generator = second_line_answer,
+                   k: int = 4) -> DataFrame:
+    """Answer each ticket with a summary from the ``k`` schema documents closest to it by embedding.
+
+    ``documents`` has ``table_name, document``. Only similarities above 0 count, so a context can be empty.
+    """
+    asked = tickets.where(F.col("summary").isNotNull()).select("key", "summary").distinct()
+    questions = embed_text(asked.select("summary").distinct(), "summary").select(F.col("summary").alias("query_id"), "embedding")
+    hits = (vector_top_k(questions, embed_text(documents, "document"), k=k, metric="dot", keys=["table_name"])
+            .where(F.col("score") > 0).join(documents, "table_name"))
+    texts = F.transform(F.array_sort(F.collect_list(F.struct("rank", "document"))), lambda x: x["document"])
+    context = hits.groupBy(F.col("query_id").alias("summary")).agg(F.array_join(texts, "\n").alias("context"))
+    prompts = asked.join(context, "summary", "left").select("key", F.coalesce("context", F.lit("")).alias("context"), "summary")
+    prompts = prompts.select("key", "context", F.concat(F.lit("Schema:\n"), "context", F.lit("\nQuestion: "), "summary",
+                                                        F.lit("\nSQL:")).alias("prompt"))
+    return generated(prompts, generate, needs_context=False).select("key", "prompt", "answer")
 
 
 # -- jobs --------------------------------------------------------------------------------------
@@ -330,3 +349,8 @@ def assemble_context_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def answer_questions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     questions = query_table(spark)
     return answer_questions(questions, _docs(spark, source_dir))
+
+
+def ticket_answers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    documents = schema_documents(column_catalog(spark, source_dir))
+    return answer_tickets(Tables(spark, source_dir).support_tickets, documents)

@@ -157,3 +157,22 @@ def test_bm25_and_context_match_sql(spark, sf01, docs):
     hits = rt.bm25_top_k(docs, rt.query_table(spark))
     assert_same(hits.drop("document"), con, retrieval_sql.REVIEW_BM25_SEARCH_SQL)
     assert_same(rt.assemble_context(hits, docs), con, retrieval_sql.ASSEMBLE_CONTEXT_SQL)
+
+
+def test_tickets_are_answered_from_the_closest_tables(spark):
+    # made-up tickets and schemas for the test
+    tickets = spark.createDataFrame([("A-1", "stock per store"), ("A-2", "zzz"), ("A-3", None)], "key string, summary string")
+    documents = spark.createDataFrame([("stock", "Table: stock\nColumns: store, stock"), ("mail", "Table: mail\nColumns: body")],
+                                      "table_name string, document string")
+    got = {r.key: r for r in rt.answer_tickets(tickets, documents).collect()}
+    assert set(got) == {"A-1", "A-2"}
+    assert got["A-1"].answer == "Table: stock"
+    assert got["A-2"].prompt == "Schema:\n\nQuestion: zzz\nSQL:" and got["A-2"].answer == rt.NO_ANSWER
+
+    def fails_once(prompt, context):
+        if "zzz" in prompt:
+            raise ValueError("no such thing")
+        return "fine"
+
+    assert {r.key: r.answer for r in rt.answer_tickets(tickets, documents, fails_once).collect()} == {
+        "A-1": "fine", "A-2": rt.NO_ANSWER}
