@@ -56,7 +56,7 @@ def luhn(digits: Column) -> Column:
 def _valid(kind: str, match: Column) -> Column:
     digits = _digits(match)
     if kind == "ip":
-        part = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+        part = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
         return match.rlike(rf"^{part}(?:\.{part}){{3}}$")
     if kind == "card":
         return F.when(F.length(digits).between(14, 19), luhn(digits)).otherwise(False)

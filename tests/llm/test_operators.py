@@ -145,7 +145,8 @@ def exact_spans(text):
 def test_personal_data_matches_plain_expressions(spark):
     """All addresses and numbers are made up."""
     texts = ["mail a.b@c.example now", "a@b.c_d@e.f x@y", "1.2.3.4.5.6.7.8 300.1.1.1", "4111 1111 1111 1111-2 4111-1111-1111-1111",
-             "+1 (456) 555-2186. +12345", "é😀 a.b@c.d.e, +49 30 1234 5678) 5", "9" * 50, "9 " * 5000, "a@b.c " * 500, "item 1234567 of 7654321"]
+             "+1 (456) 555-2186. +12345", "é😀 a.b@c.d.e, +49 30 1234 5678) 5", "9" * 50, "9 " * 5000, "a@b.c " * 500, "item 1234567 of 7654321",
+             "10.0.0.1 0.0.0.0 010.000.1.2 0256.0.0.1"]
     docs = table(spark, list(enumerate(texts)) + ODD)
     for r in pii.find_pii(docs).select("id", pii.listed("base").alias("base"), pii.listed("spans").alias("spans")).collect():
         if r.id is not None and r.id < 90:
