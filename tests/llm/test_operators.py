@@ -117,6 +117,22 @@ def test_licenses_are_found_by_line(spark):
     assert all(v == [] for k, v in got.items() if k not in (1, 2))
 
 
+def test_full_licence_texts_and_notices_within_lines_are_found():
+    """The holders and sentences around the licences are made up."""
+    ready = licenses.compiled(licenses.TEMPLATES, licenses.THRESHOLD)
+
+    def found(text):
+        return [(m["license"], m["first_line"], m["last_line"]) for m in licenses.scan(text, ready)]
+
+    for name in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MIT", "MPL-2.0"):
+        text = " ".join(licenses.TEMPLATES[name][-1].replace("COPYRIGHT HOLDER", "EXAMPLE LTD").split())
+        assert found(f"Our terms\nCopyright 2020 Example Ltd.\n{text}\nThe end") == [(name, 2, 2)]
+    assert found("Copyright 2020 Example Ltd. All rights reserved.") == [("all-rights-reserved", 0, 0)]
+    assert found("a\nThe parser, which we wrote in spring, is released under the MIT License. All rights reserved. It reads tables.") == \
+        [("MIT", 1, 1), ("all-rights-reserved", 1, 1)]
+    assert found("Licensed under CC BY-ND 4.0.") == found("licensed under the GNU General Public License") == []
+
+
 def test_pieces_match_the_library_and_decode(spark):
     from sentencepiece import SentencePieceProcessor
     path = pieces.model_path(os.environ["TOKENIZER_DIR"])
