@@ -3,8 +3,10 @@
 Winnowing over line hashes: every run of lines with at least ``MIN_WORDS`` words
 selects its least fingerprint, a hash over the lines that make up about half of
 it. Two documents that share such a run select the same fingerprint, wherever it
-stands. Fingerprints are joined with their first position in the corpus, matches
-are extended line by line in both directions, and the later copy is deleted.
+stands. Around fingerprints that occur more than once, the shortest runs of
+enough words are joined with the first place that holds the whole run, and the
+later copies are deleted. As every line of a longer repeated run lies in such a
+shortest run, the whole passage goes, whichever documents hold parts of it.
 """
 
 from __future__ import annotations
@@ -64,59 +66,71 @@ def _fingerprinted(batch: pa.RecordBatch) -> pa.RecordBatch:
         ["id", "version", "marks", "places", "hashes", "words"])
 
 
-def repeated_runs(later: np.ndarray, words: np.ndarray, first: np.ndarray,
-                  matches: list[tuple[int, int]], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """Extend matching positions both ways; return the runs [start, end) of ``later`` to delete."""
-    runs, reached = [], {}
-    for p, q in sorted(matches):
-        if p < reached.get(p - q, 0) or later[p] != first[q]:
-            continue
-        start, end, shift = p, p + 1, p - q
-        while start > 0 and start > shift and later[start - 1] == first[start - 1 - shift]:
-            start -= 1
-        while end < len(later) and end - shift < len(first) and later[end] == first[end - shift]:
-            end += 1
-        reached[shift] = end
-        if words[start:end].sum() >= min_words:
-            runs.append((start, end))
-    return runs
-
-
-def _extended(batch: pa.RecordBatch) -> pa.RecordBatch:
+def shortest_runs(words: np.ndarray, places: list[int], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """The runs [start, end) that hold a fingerprint from one of ``places`` and can't lose lines at one of their ends.
+
+    Each line of a run with enough words is in a shortest run within it.
+    """
+    total = np.concatenate([[0], np.cumsum(words)])
+    lines = np.arange(len(total))
+    ends, starts = _run_ends(total, min_words), np.searchsorted(total, total - min_words, "right") - 1
+    runs = np.unique(np.concatenate([np.column_stack([lines[:-1], ends])[ends >= 0],
+                                     np.column_stack([starts, lines])[starts >= 0]]), axis=0)
+    marked = np.sort(np.array(places, np.int64))
+    grams = _run_ends(total, (min_words + 1) // 2)[marked]
+    at = np.searchsorted(marked, runs[:, 0])
+    inside = (at < len(marked)) & (grams[np.minimum(at, len(marked) - 1)] <= runs[:, 1])
+    return [(a, b) for a, b in runs[inside].tolist()]
+
+
+def _with_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    out = []
+    for hashes, words, places in zip(*(c.to_pylist() for c in batch.columns[2:5])):
+        out.append([{"run": int.from_bytes(blake2b(hashes[8 * a:8 * b], digest_size=8).digest(), "little", signed=True),
+                     "start": a, "end": b} for a, b in shortest_runs(np.frombuffer(words, np.int32), places)])
+    kind = pa.list_(pa.struct([("run", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
+    return pa.record_batch([*batch.columns[:2], pa.array(out, kind)], ["id", "version", "runs"])
+
+
+def _merged(batch: pa.RecordBatch) -> pa.RecordBatch:
     out = []
-    for later, words, first, matches in zip(*(c.to_pylist() for c in batch.columns[2:6])):
-        found = repeated_runs(np.frombuffer(later, np.int64), np.frombuffer(words, np.int32),
-                              np.frombuffer(first, np.int64), [(m["place"], m["first_place"]) for m in matches])
-        out.append([{"start": int(a), "end": int(b)} for a, b in found])
+    for runs in batch.column(2).to_pylist():
+        merged: list[dict] = []
+        for r in sorted(runs, key=lambda r: r["start"]):
+            if merged and r["start"] <= merged[-1]["end"]:
+                merged[-1]["end"] = max(merged[-1]["end"], r["end"])
+            else:
+                merged.append(r)
+        out.append(merged)
     return pa.record_batch([*batch.columns[:2], pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
                            ["id", "version", "runs"])
 
 
+def _salted(keys: DataFrame) -> DataFrame:
+    """Repeat keys for each salt: a passage that a third of all documents hold is spread over several join keys."""
+    return keys.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """The runs of lines to delete: (id, version, runs)."""
+    salt = F.pmod(F.hash("id"), F.lit(SALTS)).alias("salt")
     marked = stored(map_batches(docs.where("doc_id is not null")
                                 .select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"),
                                         utf8().alias("body")).distinct(), _fingerprinted,
                                 "id long, version long, marks array<long>, places array<int>, hashes binary, words binary"))
-    seen = marked.select("id", "version", F.explode(F.arrays_zip("marks", "places")).alias("at")).select(
-        "id", "version", F.col("at.marks").alias("mark"), F.col("at.places").alias("place"))
-    first = (seen.groupBy("mark").agg(F.min(F.struct("id", "version", "place")).alias("first"), F.count("*").alias("uses"))
-             .where("uses > 1").select("mark", F.col("first.id").alias("first_id"), F.col("first.version").alias("first_version"),
-                                       F.col("first.place").alias("first_place")))
-    # a passage that a third of all documents hold is spread over several join keys
-    first = first.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    seen = seen.withColumn("salt", F.pmod(F.hash("id"), F.lit(SALTS)))
-    matches = (seen.join(first, ["mark", "salt"])
-               .where("id <> first_id or (version = first_version and place > first_place)")
-               .groupBy("id", "version", "first_id", "first_version")
-               .agg(F.collect_list(F.struct("place", "first_place")).alias("matches")))
-    source = marked.select(F.col("id").alias("first_id"), F.col("version").alias("first_version"),
-                           F.col("hashes").alias("first_hashes"))
-    pairs = (stored(matches).join(marked.select("id", "version", "hashes", "words"), ["id", "version"])
-             .join(source, ["first_id", "first_version"])
-             .select("id", "version", "hashes", "words", "first_hashes", "matches"))
-    runs = map_batches(pairs, _extended, "id long, version long, runs array<struct<start: int, end: int>>")
-    return runs.where("size(runs) > 0").groupBy("id", "version").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    seen = marked.select("id", "version", salt, F.explode(F.arrays_zip("marks", "places")).alias("at")).select(
+        "id", "version", "salt", F.col("at.marks").alias("mark"), F.col("at.places").alias("place"))
+    common = seen.groupBy("mark").agg(F.count("*").alias("uses")).where("uses > 1").select("mark")
+    places = seen.join(_salted(common), ["mark", "salt"]).groupBy("id", "version").agg(F.collect_list("place").alias("places"))
+    near = marked.select("id", "version", "hashes", "words").join(places, ["id", "version"])
+    runs = stored(map_batches(near, _with_runs, "id long, version long, runs array<struct<run: long, start: int, end: int>>"))
+    runs = runs.select("id", "version", salt, F.explode("runs").alias("r")).select("id", "version", "salt", "r.*")
+    first = (runs.groupBy("run").agg(F.min(F.struct("id", "version", "start")).alias("first"), F.count("*").alias("uses"))
+             .where("uses > 1").select("run", "first"))
+    later = (runs.join(_salted(first), ["run", "salt"])
+             .where("id <> first.id or (version = first.version and start > first.start)")
+             .groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("runs")))
+    return map_batches(later, _merged, "id long, version long, runs array<struct<start: int, end: int>>")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

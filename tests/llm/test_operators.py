@@ -57,6 +57,21 @@ def test_repeated_passages_are_deleted_from_later_places(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).isEmpty()
 
 
+def test_passages_are_deleted_though_earlier_documents_hold_parts_of_them(spark):
+    def line(name, words=30):
+        return " ".join(f"{name}w{k}" for k in range(words))
+
+    rows, want = [], {}
+    for i in range(0, 120, 10):
+        one, two, three = line(f"a{i}"), line(f"b{i}"), line(f"c{i}", 60)
+        rows += [(i, [one, line(f"d{i}")]), (i + 1, [line(f"e{i}"), two]), (i + 2, [one, two]), (i + 3, [one, two]),
+                 (i + 4, [three]), (i + 5, [line(f"f{i}"), three, "the end"]), (i + 6, [three, "the end", "more"])]
+        want |= {i + 2: [one, two], i + 3: [], i + 5: [line(f"f{i}"), "the end"], i + 6: ["more"]}
+    out = line_dedup.drop_repeated_lines(table(spark, [(i, "\n".join(x)) for i, x in rows]))
+    want = {i: "\n".join(x) for i, x in rows} | {i: "\n".join(x) for i, x in want.items()}
+    assert {r.doc_id: r.text for r in out.collect()} == want
+
+
 def test_fingerprints_follow_equality_and_edits(spark):
     texts = {1: "one two three. " * 30, 2: "four five\n" * 12, 3: "one two three. " * 30} | {i: t for i, t in ODD if i}
     out = {r.doc_id: r for r in merkle.compare_with_edits(table(spark, list(texts.items()) + [(None, "no id")])).collect()}
