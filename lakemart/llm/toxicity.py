@@ -140,19 +140,26 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = DOCUMENTS) -> Toxic
     """Learn from a sample of labelled documents outside the held-out fifth.
 
     The sample has up to ``documents`` whole texts of each label, drawn by a hash
-    of doc_id, and ends before ``TEXT_BYTES`` bytes.
+    of doc_id, within half of ``TEXT_BYTES`` for each label. Texts over a hundredth
+    of that come last, so that they don't crowd out the others. Raises ValueError
+    if all texts of a label are too long.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
     known = known.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").alias("toxic"))
     drawn = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id")).limit(documents) for y in (0, 1)]
     rows = docs.select(F.col("doc_id").cast("long"), utf8().alias("body")).join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
-    texts, marks, size = [], [], 0
-    for r in rows.orderBy(F.xxhash64("doc_id")).toLocalIterator():
-        size += len(r.body)
-        if size > TEXT_BYTES:
-            break
+    share, size = TEXT_BYTES // 2, F.length("body")
+    rows = rows.select("doc_id", "toxic", F.when(size <= share, F.col("body")).alias("body"), (size > share // 100).alias("long"))
+    texts, marks, room, left_out = [], [], {0: share, 1: share}, set()
+    for r in rows.orderBy("long", F.xxhash64("doc_id")).toLocalIterator():
+        if r.body is None or len(r.body) > room[r.toxic]:
+            left_out.add(r.toxic)
+            continue
+        room[r.toxic] -= len(r.body)
         texts.append(bytes(r.body))
         marks.append(r.toxic)
+    if left_out - set(marks):
+        raise ValueError(f"All texts labelled toxic = {min(left_out - set(marks))} are longer than {share} bytes")
     return train(texts, np.array(marks))
 
 

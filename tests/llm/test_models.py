@@ -68,6 +68,19 @@ def test_models_without_labels_score_everything_alike(spark):
     assert all(0 <= r.s < 0.5 for r in bad)
 
 
+def test_long_texts_leave_room_for_others_to_learn_from(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TEXT_BYTES", 20_000)
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: (texts, labels.tolist()))
+    rows = [(i, "long " * 5000 if i % 5 == 0 else f"text {i}", i % 2) for i in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs, labels = table.drop("toxic"), table.select("doc_id", "toxic")
+    texts, marks = toxicity.fit(docs, labels)
+    short = table.where(~quality.held_out() & (F.col("doc_id") % 5 != 0)).collect()
+    assert sorted(zip(texts, marks)) == sorted((r.text.encode(), r.toxic) for r in short)
+    with pytest.raises(ValueError, match="toxic = 1"):
+        toxicity.fit(docs, labels.where("toxic = 0 or doc_id % 5 = 0"))
+
+
 def test_quality_of_held_out_documents(spark):
     rng = np.random.default_rng(2)
     rows = [(i, prose(rng, 60) + "." if i % 3 else "BUY NOW!!! " * 30, int(i % 3 > 0)) for i in range(600)]
