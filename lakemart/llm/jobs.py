@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.llm import (licenses, line_dedup, merkle, near_dedup, packing, pieces, pii, quality, toxicity,
-                          vector_search)
+from lakemart.llm import (licenses, line_dedup, merkle, near_dedup, packing, pieces, pii, quality, simhash,
+                          toxicity, vector_search)
 from lakemart.sources.tables import read_table
 
 GOOD_ENOUGH = 0.3   # quality score from which a document is kept
@@ -75,3 +75,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select(F.col("id").alias("doc_id"), *[count(k) for k in pii.KINDS],
                         F.sha2(pii.listed("base"), 256).alias("base_sha256"), pii.listed("spans").alias("spans"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints are linked by steps of two bits or fewer."""
+    return simhash.similar_documents(read_table(spark, folder, "documents"))
