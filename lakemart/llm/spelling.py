@@ -1,10 +1,11 @@
 """Spelling variants: words that differ by one letter, grouped under their commonest form.
 
-Words meet by asymmetric chunks. One word of a pair gives two disjoint chunks, its
-first and its last half; the other gives the positional grams of the same lengths at
-the places where such a chunk can stand. One edit touches one half only, so the other
-is found in the second word, at its own place or, as the edit may have made the word
-longer or shorter, one place beside it. Pairs that meet are verified by their edit distance.
+Words meet by asymmetric chunks. The shorter word of a pair gives two disjoint chunks,
+its first and its last half; the other gives the positional grams of the same lengths at
+the places where such a chunk can stand. One edit touches one half only, so the other is
+found in the longer word, at its own place or one place beside it. The touched half in turn
+keeps one of its own two halves; a key holds both, so that few words share it. Pairs that
+meet are verified by their edit distance.
 """
 
 from __future__ import annotations
@@ -56,23 +57,33 @@ def document_words(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), utf8()).mapInArrow(_count_words, "doc_id long, word string, n long")
 
 
+def _chunks(size: str) -> list[tuple[str, str]]:
+    """Lengths of the beginning and the end that stay if one edit strikes one of the other quarters of a word."""
+    half, quarter = f"({size} div 2)", f"(({size} - {size} div 2) div 2)"
+    return [(f"{half} + {quarter}", "0"), (half, quarter), (quarter, half), ("0", f"{half} + {quarter}")]
+
+
+def _keys(word: str, size: str):
+    """The numbered chunks of a word of the given size; of a longer word, the grams in their places."""
+    return F.explode(F.expr("array(" + ", ".join(
+        f"struct({size} as size, {i} as kept, concat(left({word}, {a}), right({word}, {b})) as chunk)"
+        for i, (a, b) in enumerate(_chunks(size))) + ")"))
+
+
 def near_words(vocabulary: DataFrame) -> DataFrame:
     """All ordered pairs of words that differ by one inserted, deleted or replaced letter.
 
     ``vocabulary`` has distinct words and their counts n. Returns (word, near, near_n), each pair once.
     """
-    size = F.length("word")
-    chunks = vocabulary.select("word", size.alias("size"), F.explode(F.array(*[
-        F.struct(F.lit(end).alias("end"), F.expr(f"{end}(word, length(word) div 2)").alias("gram"))
-        for end in ("left", "right")])).alias("c")).select("word", "size", "c.*")
-    # of a word one letter shorter, as long, or one letter longer: its last chunk then stands one place earlier, here, or one later
-    grams = vocabulary.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(F.array(*[
-        F.struct((size + d).alias("size"), F.lit(end).alias("end"),
-                 F.expr(f"{end}(word, (length(word) + {d}) div 2)").alias("gram"))
-        for d in (-1, 0, 1) for end in ("left", "right")])).alias("g")).select("near", "near_n", "g.*")
-    once = "(end = 'left' or left(word, size div 2) <> left(near, size div 2))"
-    return (chunks.join(grams, ["size", "end", "gram"])
-            .where(f"word <> near and {once} and levenshtein(word, near, 1) = 1").select("word", "near", "near_n"))
+    short = vocabulary.select("word", "n", _keys("word", "length(word)").alias("k")).select("word", "n", "k.*")
+    long = vocabulary.selectExpr("word as near", "n as near_n", "explode(array(length(word), length(word) - 1)) as size")
+    long = long.select("near", "near_n", _keys("near", "size").alias("k")).select("near", "near_n", "k.*")
+    # two words may share several chunks; they meet by the first
+    shared = " ".join(f"when left(word, {a}) = left(near, {a}) and right(word, {b}) = right(near, {b}) then {i}"
+                      for i, (a, b) in enumerate(_chunks("size")))
+    return (short.join(long, ["size", "kept", "chunk"])
+            .where(f"(length(near) > size or word < near) and levenshtein(word, near, 1) = 1 and kept = case {shared} end")
+            .selectExpr("inline(array(struct(word, near, near_n), struct(near as word, word as near, n as near_n)))"))
 
 
 def roots(forms: DataFrame) -> DataFrame:
