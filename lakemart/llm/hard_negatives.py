@@ -24,7 +24,7 @@ from lakemart.llm.whole_numbers import EXACT, as_longs, exact, peak, scaled
 
 SCALE = 256
 TREE, ANCHORS = 8192, 512   # vectors in a tree, anchors that search it in one task
-LEAF, FAN_OUT = 64, 8
+LEAF, FAN_OUT = 256, 8
 LEADING = 4                 # components that deal vectors to trees, after the label
 
 
@@ -81,34 +81,41 @@ class Tree:
         Rows count if their label is (``same``) or isn't the given one. Equal scores go to the smaller id.
         """
         found = [(np.zeros(0, np.int64), np.zeros(0, vector.dtype)) for _ in lows]
-        least = lows.copy()   # per window what a row must reach; rises with the k-th best
+        least, highest = lows.tolist(), highs.max()   # what a row must reach for each window; rises with the k-th best
+        floor = min(least)
         up, down = np.maximum(vector, 0), np.minimum(vector, 0)
 
         def opened(level: int, begin: int, end: int) -> None:
             low, high, first, last = (x[begin:end] for x in self.levels[level])
             top, bottom = high @ up + low @ down, low @ up + high @ down
             wanted = (first <= label) & (label <= last) if same else (first != label) | (last != label)
-            for i in np.flatnonzero(wanted & (top >= least.min()) & (bottom <= highs.max())).tolist():
+            for i in np.flatnonzero(wanted & (top >= floor) & (bottom <= highest)).tolist():
                 heapq.heappush(queue, (-top[i], level, begin + i))
 
         queue: list[tuple[float, int, int]] = []
         opened(len(self.levels) - 1, 0, 1)
-        while queue and -queue[0][0] >= least.min():
+        while queue and -queue[0][0] >= floor:
             _, level, box = heapq.heappop(queue)
             if level:
                 opened(level - 1, box * FAN_OUT, (box + 1) * FAN_OUT)
                 continue
-            rows = slice(self.begins[box], self.begins[box + 1])
-            scores, ids = self.vectors[rows] @ vector, self.ids[rows]
-            counts = ((self.labels[rows] == label) == same) & (ids != own)
+            begin, end = self.begins[box], self.begins[box + 1]
+            scores = self.vectors[begin:end] @ vector
+            rows = np.flatnonzero(scores >= floor)
+            if not len(rows):
+                continue
+            scores, rows = scores[rows], rows + begin
+            ids, counts = self.ids[rows], (self.labels[rows] == label) == same
+            counts &= ids != own
             for w, (held, reached) in enumerate(found):
-                fit = np.flatnonzero(counts & (scores >= least[w]) & (scores <= highs[w]))
-                if len(fit):
+                fit = counts & (scores >= least[w]) & (scores <= highs[w])
+                if fit.any():
                     held, reached = np.append(held, ids[fit]), np.append(reached, scores[fit])
                     order = np.lexsort((held, -reached))[:k]
                     found[w] = held[order], reached[order]
                     if len(order) == k:
                         least[w] = reached[order[-1]]
+            floor = min(least)
         return found
 
 
