@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 AUDIT_COLUMNS = ("insert_dt", "update_dt")
 LOAD_COLUMN = "load_date"
+KEY_BUCKET = "key_bucket"   # of tables cut by a hash of their match key
 
 
 def _date_lit(value: dt.date | str | None):
@@ -38,8 +39,8 @@ def stamp_audit(df: DataFrame, now: dt.datetime | str | None = None) -> DataFram
 
 
 def strip_audit(df: DataFrame) -> DataFrame:
-    """Drop the load date and audit stamps, leaving the business columns."""
-    return df.drop(LOAD_COLUMN, *AUDIT_COLUMNS)
+    """Drop the load date, audit stamps and key bucket, leaving the business columns."""
+    return df.drop(LOAD_COLUMN, KEY_BUCKET, *AUDIT_COLUMNS)
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:

@@ -13,12 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.operators.cleaning import AUDIT_COLUMNS, LOAD_COLUMN, _ts_lit
+from lakemart.operators.cleaning import AUDIT_COLUMNS, KEY_BUCKET, LOAD_COLUMN, _ts_lit
 
 
 def business_columns(df: DataFrame) -> list[str]:
-    """Every column except the load date and audit stamps."""
-    skip = {LOAD_COLUMN, *AUDIT_COLUMNS, "is_new"}
+    """Every column except the load date, audit stamps and key bucket."""
+    skip = {LOAD_COLUMN, KEY_BUCKET, *AUDIT_COLUMNS, "is_new"}
     return [c for c in df.columns if c not in skip]
 
 

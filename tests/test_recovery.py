@@ -1,6 +1,7 @@
 """Loads that stop midway, arrive in parts or come back empty."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakemart.plans.layers import Lake
 from lakemart.plans.loading import IncrementalLoader
@@ -11,11 +12,16 @@ class Stop(Exception):
     pass
 
 
-def test_replacement_stopped_at_any_step_keeps_the_rows(spark, monkeypatch):
+@pytest.mark.parametrize("part", [None, "part"])
+def test_replacement_stopped_at_any_step_keeps_the_rows(spark, monkeypatch, part):
     lake = Lake.fresh(spark, "t_replace")
     run = type(spark).sql
-    for stop_at in range(1, 6):
-        lake.replace(spark.range(3), "silver", "t")
+
+    def rows(n):
+        return spark.range(n).withColumn("part", F.col("id") % 2)
+
+    for stop_at in range(1, 9):
+        lake.replace(rows(3), "silver", "t", part)
         seen = []
 
         def stopping(self, query, *args, **kw):
@@ -26,13 +32,13 @@ def test_replacement_stopped_at_any_step_keeps_the_rows(spark, monkeypatch):
 
         monkeypatch.setattr(type(spark), "sql", stopping)
         try:
-            lake.replace(spark.range(5), "silver", "t")
+            lake.replace(rows(5), "silver", "t", part)
         except Stop:
             pass
         monkeypatch.setattr(type(spark), "sql", run)
         assert lake.exists("silver", "t")
         assert lake.read("silver", "t").count() in (3, 5)
-        assert lake.replace(lake.read("silver", "t").limit(2), "silver", "t").count() == 2
+        assert lake.replace(lake.read("silver", "t").limit(2), "silver", "t", part).count() == 2
 
 
 def test_reloading_a_day_without_rows_empties_it(spark):
