@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.money import as_money, money_sum
 from lakemart.functions.rules import stock_status
 from lakemart.operators.dedupe import distinct_rows, newest_per_key
+from lakemart.operators.quantiles import grouped_quantiles
 from lakemart.operators.scalars import with_scalars
 from lakemart.plans.layers import Lake, run_concurrently
 from lakemart.sources.tables import Tables
@@ -133,13 +134,14 @@ def customer_features(lines: DataFrame, as_of: str | dt.date = AS_OF) -> DataFra
     """Per customer, features of completed orders.
 
     ``median_order_value`` is the lower median of the customer's line values
-    (exact, ``percentile_disc``); NULL line values are skipped everywhere.
+    (exact); NULL line values are skipped everywhere.
 
     Planned in two parts that meet on ``customer_id`` without a further
     shuffle: (1) lines are first reduced to one row per order -- the sold lines
     are already hash-partitioned by ``order_id``, so this step shuffles
     nothing -- and the per-order rows are rolled up per customer; (2) the
-    median is a mergeable per-customer aggregate over the line values. No
+    median comes from counts of equal line values, so a customer with very many
+    lines is reduced before its values meet in one task. No
     ``Expand`` multiplies the lines for the two distinct counts.
     """
     as_of = as_of if isinstance(as_of, str) else as_of.isoformat()
@@ -157,10 +159,9 @@ def customer_features(lines: DataFrame, as_of: str | dt.date = AS_OF) -> DataFra
                          F.sum("priced_lines").alias("priced_lines"),
                          F.min("first_date").alias("first_order_date"),
                          F.max("last_date").alias("last_order_date")))
-    medians = done.groupBy("customer_id").agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY total_price)").alias("median_order_value"))
+    medians = grouped_quantiles(done, ["customer_id"], "total_price", {"median_order_value": "1/2"})
     lifetime = F.col("value").cast("double")
-    return (per_customer.join(medians, "customer_id")
+    return (per_customer.join(medians, "customer_id", "left")
             .select("customer_id", "first_name", "last_name", "total_orders",
                     "unique_stores_visited", lifetime.alias("lifetime_value"),
                     F.when(F.col("priced_lines") > 0, lifetime / F.col("priced_lines"))
