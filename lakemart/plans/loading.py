@@ -137,6 +137,17 @@ def apply_order_feed(state: DataFrame | None, feed: DataFrame) -> DataFrame:
     return newest_per_key(rows, ["order_id"], ["updated_at", "status"])
 
 
+def changed_orders(lake: Lake, table: str, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new versions that ``feed`` brings to a silver table of current orders, and the table's present rows.
+
+    The table may not exist yet. Rows of the feed that were merged before bring nothing.
+    """
+    shared_dir(lake.spark)
+    state = lake.read("silver", table).select(*ORDER_COLUMNS) if lake.exists("silver", table) else feed.select(*ORDER_COLUMNS).limit(0)
+    known = state.join(feed.select("order_id").distinct(), "order_id", "left_semi").select(*ORDER_COLUMNS)
+    return apply_order_feed(known, feed).subtract(known).checkpoint(), state
+
+
 def order_feed_upsert(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Apply the whole order feed to a current-state orders table in silver."""
     lake = lake or Lake.fresh(spark, "order_feed")

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from lakemart.plans import retail
 from lakemart.plans.layers import Lake
-from lakemart.plans.loading import ORDER_COLUMNS, apply_order_feed
-from lakemart.session import shared_dir
+from lakemart.plans.loading import changed_orders
 from lakemart.sources.tables import Tables
 
 SALES, CHANGES, STATE = "gold_daily_store_sales", "daily_store_sales_changes", "orders_current"
@@ -47,10 +46,7 @@ def refresh_daily_sales(lake: Lake, tables: Tables, feed: DataFrame) -> DataFram
     partitions of touched days are rewritten, and days without sales are dropped. The changes are also kept in gold.
     """
     lake.create_layers()
-    shared_dir(lake.spark)
-    state = lake.read("silver", STATE).select(*ORDER_COLUMNS) if lake.exists("silver", STATE) else feed.select(*ORDER_COLUMNS).limit(0)
-    known = state.join(feed.select("order_id").distinct(), "order_id", "left_semi").select(*ORDER_COLUMNS)
-    changed = apply_order_feed(known, feed).subtract(known).checkpoint()
+    changed, state = changed_orders(lake, STATE, feed)
     left = state.join(changed.select("order_id"), "order_id", "left_semi")
     cells = _cells(left).union(_cells(changed)).distinct().checkpoint()
 

@@ -6,25 +6,30 @@ results across restarts through their checkpoint folders:
 * :func:`dedupe_lines` -- streaming ``dropDuplicates`` (state store keyed by the
   whole row, no watermark because no row may be dropped for lateness) into an
   append-only Parquet sink.
-* :class:`OrderStateStream` -- the newest version per order kept in the state
-  store (a streaming max aggregation); each micro-batch's changed orders are
-  written to a change log under their batch id, so a replayed batch overwrites
-  its own output. The current-state table reads the newest version per order
-  from the log.
-* :class:`DailyRevenueStream` -- orders and lines as one event stream keyed by
-  order; per-order state turns each change into exact contribution deltas
-  per day and store, written per batch id.
+* :class:`OrderStateStream` -- each micro-batch is merged into a silver table of
+  current orders, which holds the batch result after every batch.
+* :class:`DailyRevenueStream` -- orders and lines as one stream; each micro-batch
+  moves the figures of the days and stores that its orders count for.
+
+The tables are rewritten in the buckets that a batch has rows for. Applying a batch
+twice changes nothing, so a batch that stopped midway is simply run again.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakemart.operators.dedupe import newest_per_key
-from lakemart.plans.loading import ORDER_COLUMNS
+from lakemart.functions.money import as_money
+from lakemart.operators.reconcile import union_all
+from lakemart.plans import retail
+from lakemart.plans.layers import Lake
+from lakemart.plans.loading import ORDER_COLUMNS, changed_orders
+from lakemart.session import shared_dir
+from lakemart.sources.tables import Tables
 
 
 def read_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -33,14 +38,6 @@ def read_stream(spark: SparkSession, folder: str, schema, files_per_batch: int =
             .parquet(folder))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet files under ``path``, or no rows when nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()
@@ -57,162 +54,96 @@ def dedupe_lines(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuer
 
 
 # -- current state of orders --------------------------------------------------------------
-_ORDER_SCHEMA = ("order_id string, customer_id string, store_id string, order_date timestamp_ntz, "
-                 "status string, updated_at timestamp_ntz, batch_id long")
-
 class OrderStateStream:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log = f"{self.root}/changes"
+    """The newest version of each order, kept in the silver table ``orders_current`` of a lake."""
+
+    TABLE = "orders_current"
+
+    def __init__(self, lake: Lake, checkpoint: str):
+        lake.create_layers()
+        self.lake, self.checkpoint = lake, checkpoint
 
     def start(self, stream: DataFrame) -> StreamingQuery:
-        newest = stream.groupBy("order_id").agg(
-            F.max(F.struct("updated_at", "status", "customer_id", "store_id", "order_date"))
-            .alias("v"))
-        changed = newest.select("order_id", "v.customer_id", "v.store_id", "v.order_date",
-                                "v.status", "v.updated_at")
-        log = self.log
-
-        def write_changes(batch: DataFrame, batch_id: int) -> None:
-            (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .parquet(f"{log}/batch_id={batch_id}"))
-
-        return (changed.writeStream.outputMode("update").foreachBatch(write_changes)
-                .option("checkpointLocation", f"{self.root}/checkpoint")
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            changed, _ = changed_orders(self.lake, self.TABLE, batch)
+            self.lake.upsert(changed, "silver", self.TABLE, keys=["order_id"])
+
+        return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", self.checkpoint)
                 .trigger(availableNow=True).start())
 
     def current(self) -> DataFrame:
-        """The current-state table: newest version per order over the change log."""
-        changes = _read_or_empty(self.spark, self.log, _ORDER_SCHEMA).select(*ORDER_COLUMNS)
-        return newest_per_key(changes, ["order_id"], ["updated_at", "status"])
+        """The current-state table; it exists from the first batch on."""
+        return self.lake.read("silver", self.TABLE).select(*ORDER_COLUMNS)
 
 
 # -- daily completed revenue per store --------------------------------------------------------
-_EVENT_COLUMNS = ["kind", "order_id", "version", "status", "day", "store_id", "store_name",
-                  "known", "line_key", "micros"]
-_DELTA_SCHEMA = ("order_date date, store_id string, store_name string, d_orders long, "
-                 "d_micros long, d_priced long")
-_STATE_SCHEMA = ("has_version boolean, version string, status string, day date, store_id string, "
-                 "store_name string, known boolean, line_keys array<string>, line_micros array<long>")
-
-
-def _contribution(st: dict):
-    """The (day, store) an order counts towards, with its line value, or None."""
-    if not (st["has_version"] and st["status"] == "completed" and st["known"] and st["line_keys"]):
-        return None
-    priced = [m for m in st["line_micros"] if m is not None]
-    return (st["day"], st["store_id"], st["store_name"]), sum(priced), len(priced)
-
-
-def _update_order(key, batches, state):
-    """Fold one order's new versions and lines into its state; emit contribution deltas."""
-    import pandas as pd
-
-    if state.exists:
-        (has_v, version, status, day, store_id, store_name, known, keys, micros) = state.get
-        st = {"has_version": has_v, "version": version, "status": status, "day": day,
-              "store_id": store_id, "store_name": store_name, "known": known,
-              "line_keys": list(keys or []), "line_micros": list(micros or [])}
-    else:
-        st = {"has_version": False, "version": None, "status": None, "day": None,
-              "store_id": None, "store_name": None, "known": False,
-              "line_keys": [], "line_micros": []}
-    before = _contribution(st)
-    seen = set(st["line_keys"])
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if row.kind == "o":
-                new = (row.version, row.status if isinstance(row.status, str) else None)
-                cur = (st["version"], st["status"])
-                if not st["has_version"] or (new[0], new[1] or "") > (cur[0], cur[1] or "") \
-                        or (new[0] == cur[0] and cur[1] is None and new[1] is not None):
-                    st.update(has_version=True, version=row.version, status=new[1], day=row.day,
-                              store_id=row.store_id, store_name=row.store_name,
-                              known=bool(row.known))
-            elif row.line_key not in seen:
-                seen.add(row.line_key)
-                st["line_keys"].append(row.line_key)
-                st["line_micros"].append(None if pd.isna(row.micros) else int(row.micros))
-    after = _contribution(st)
-    state.update((st["has_version"], st["version"], st["status"], st["day"], st["store_id"],
-                  st["store_name"], st["known"], st["line_keys"], st["line_micros"]))
-    rows = []
-    if before != after:
-        if before is not None:
-            (d, sid, name), m, n = before
-            rows.append((d, sid, name, -1, -m, -n))
-        if after is not None:
-            (d, sid, name), m, n = after
-            rows.append((d, sid, name, 1, m, n))
-    yield pd.DataFrame(rows, columns=["order_date", "store_id", "store_name", "d_orders",
-                                      "d_micros", "d_priced"])
+VERSION = ["updated_at", "status", "customer_id", "store_id", "order_date"]   # newest first by these
+FIGURES = ["total_orders", "value", "priced"]
 
 
 class DailyRevenueStream:
     """Daily completed revenue per store, kept current from streamed orders and lines.
 
-    Orders and lines are merged into one event stream keyed by ``order_id``.
-    Each order's state holds its newest version and its distinct lines; when a
-    micro-batch changes what the order contributes to a (day, store) -- a new
-    version, a status change, a late line -- the old contribution is retracted
-    and the new one added. Line values are summed as integer micro-units, so
-    retractions are exact. The deltas of each batch are written under its
-    batch id (a replayed batch overwrites its own output) and the result sums
-    the deltas per day and store. Work per batch is proportional to the batch;
-    state is one row per order, as no event may be dropped for lateness.
-    Unknown products drop a line, and an order counts only while its newest
-    version has a known customer and store, exactly as in the batch mart.
+    A streaming aggregation keeps each order's newest version and its distinct lines. When a micro-batch
+    touches an order, what it counts for now is computed by the rules of the batch mart, and what it counted
+    for before is taken back. The differences are added to the touched rows of the gold table
+    ``daily_revenue``; each row knows the last batch that moved it, so a batch that runs again is not
+    counted twice. One lake serves one checkpoint folder. Sums are decimals, so taking back is exact.
+
+    Work per batch follows the batch; state is one row per order, as no event may be dropped for lateness.
+    ``tables`` gives the customers, stores and products known at the time of a batch.
     """
 
-    def __init__(self, spark: SparkSession, root: str, customers: DataFrame, stores: DataFrame,
-                 products: DataFrame):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.customers, self.stores, self.products = customers, stores, products
-        self.deltas = f"{self.root}/deltas"
+    TABLE, COUNTED = "daily_revenue", "orders_counted"
+    CELL = ["order_date", "store_id"]
+
+    def __init__(self, lake: Lake, checkpoint: str, tables: Tables):
+        lake.create_layers()
+        self.lake, self.checkpoint, self.tables = lake, checkpoint, tables
 
     def events(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
-        cust = self.customers.select("customer_id", F.lit(True).alias("__ck"))
-        stores = self.stores.select("store_id", "store_name", F.lit(True).alias("__sk"))
-        o = (orders.join(cust, "customer_id", "left").join(stores, "store_id", "left")
-             .select(F.lit("o").alias("kind"), "order_id",
-                     F.date_format("updated_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("version"),
-                     "status", F.to_date("order_date").alias("day"), "store_id", "store_name",
-                     (F.col("__ck").isNotNull() & F.col("__sk").isNotNull()).alias("known"),
-                     F.lit(None).cast("string").alias("line_key"),
-                     F.lit(None).cast("long").alias("micros")))
-        known_lines = lines.join(self.products.select("product_id"), "product_id", "left_semi")
-        line_cols = ["order_id", "order_item_id", "product_id", "seller_id", "quantity",
-                     "unit_price", "total_price", "freight_value", "shipping_limit_date"]
-        micros = (F.col("total_price").cast("decimal(24,6)") * F.lit(1000000)).cast("long")
-        ln = known_lines.select(
-            F.lit("l").alias("kind"), "order_id", F.lit(None).cast("string").alias("version"),
-            F.lit(None).cast("string").alias("status"), F.lit(None).cast("date").alias("day"),
-            F.lit(None).cast("string").alias("store_id"),
-            F.lit(None).cast("string").alias("store_name"), F.lit(None).cast("boolean").alias("known"),
-            F.to_json(F.struct(*line_cols)).alias("line_key"), micros.alias("micros"))
-        return o.select(*_EVENT_COLUMNS).unionByName(ln.select(*_EVENT_COLUMNS))
+        """Both streams as one: per touched order its newest version and all distinct lines."""
+        line = F.struct(*[c for c in lines.columns if c != "order_id"])
+        version = F.struct(*VERSION)
+        both = (orders.select("order_id", version.alias("version"))
+                .unionByName(lines.select("order_id", line.alias("line")), allowMissingColumns=True))
+        return both.groupBy("order_id").agg(F.max("version").alias("version"), F.collect_set("line").alias("lines"))
+
+    def counted(self, batch: DataFrame) -> DataFrame:
+        """What each order of a batch counts for: its day, store and figures, or NULLs if for nothing."""
+        known = {n: self.tables[n] for n in ("customer_accounts", "store_sites", "catalog_products")}
+        sold = retail.sold_lines(SimpleNamespace(
+            purchase_orders=batch.where("version is not null").select("order_id", "version.*"),
+            order_lines=batch.select("order_id", F.inline("lines")), **known))
+        per_order = (sold.where(F.col("status") == retail.COMPLETED)
+                     .groupBy("order_id", F.to_date("order_date").alias("order_date"), "store_id", "store_name")
+                     .agg(F.sum(as_money("total_price")).alias("value"), F.count("total_price").alias("priced")))
+        return batch.select("order_id").join(per_order, "order_id", "left")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Move the figures of the days and stores that the orders of a batch count for."""
+        now = self.counted(batch).checkpoint()
+        parts = [now.select(*self.CELL, "store_name", F.lit(1).alias("total_orders"), F.coalesce("value", F.lit(0)).alias("value"), "priced")]
+        if self.lake.exists("silver", self.COUNTED):
+            before = self.lake.read("silver", self.COUNTED).join(now.select("order_id"), "order_id", "left_semi")
+            parts.append(before.select(*self.CELL, "store_name", F.lit(-1).alias("total_orders"), (-F.coalesce("value", F.lit(0))).alias("value"),
+                                       (-F.col("priced")).alias("priced")))
+        moved = (union_all(parts).where("order_date is not null").groupBy(*self.CELL, "store_name")
+                 .agg(*[F.sum(c).alias(c) for c in FIGURES]).withColumn("batch", F.lit(batch_id)))
+        if self.lake.exists("gold", self.TABLE):
+            held = self.lake.read("gold", self.TABLE).select(*self.CELL, *[F.col(c).alias(f"held_{c}") for c in [*FIGURES, "batch"]])
+            moved = (moved.join(held, self.CELL, "left").where(f"held_batch is null or held_batch < {batch_id}")
+                     .select(*self.CELL, "store_name", *[(F.col(c) + F.coalesce(f"held_{c}", F.lit(0))).alias(c) for c in FIGURES], "batch"))
+        self.lake.upsert(moved.withColumn("value", F.col("value").cast("decimal(38,6)")).checkpoint(), "gold", self.TABLE, keys=self.CELL)
+        self.lake.upsert(now, "silver", self.COUNTED, keys=["order_id"])
 
     def start(self, orders: DataFrame, lines: DataFrame) -> StreamingQuery:
-        deltas = self.events(orders, lines).groupBy("order_id").applyInPandasWithState(
-            _update_order, _DELTA_SCHEMA, _STATE_SCHEMA, "append", "NoTimeout")
-        target = self.deltas
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-
-        return (deltas.writeStream.outputMode("append").foreachBatch(write)
-                .option("checkpointLocation", f"{self.root}/checkpoint")
-                .trigger(availableNow=True).start())
+        shared_dir(self.lake.spark)
+        return (self.events(orders, lines).writeStream.outputMode("update").foreachBatch(self.apply)
+                .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
 
     def result(self) -> DataFrame:
-        d = _read_or_empty(self.spark, self.deltas, _DELTA_SCHEMA + ", batch_id long")
-        per = d.groupBy("order_date", "store_id", "store_name").agg(
-            F.sum("d_orders").alias("total_orders"), F.sum("d_micros").alias("micros"),
-            F.sum("d_priced").alias("priced"))
-        revenue = F.when(F.col("priced") > 0,
-                         (F.col("micros").cast("decimal(38,6)") / F.lit(1000000)).cast("double"))
-        return (per.where(F.col("total_orders") > 0)
-                .select("order_date", "store_id", "store_name", "total_orders",
-                        revenue.alias("revenue")))
+        """The table's days and stores with sales; it exists from the first batch on."""
+        return (self.lake.read("gold", self.TABLE).where("total_orders > 0")
+                .select(*self.CELL, "store_name", "total_orders",
+                        F.when(F.col("priced") > 0, F.col("value").cast("double")).alias("revenue")))

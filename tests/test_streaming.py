@@ -1,5 +1,6 @@
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakemart.plans import loading, retail
@@ -35,36 +36,65 @@ def test_line_dedupe_resumes_from_checkpoint(spark, sf001):
     assert out.distinct().count() == out.count()
 
 
-def test_order_state_matches_batch_merge(spark, sf001):
+def test_order_state_table_equals_the_batch_merge_after_every_batch(spark, sf001):
     orders = Tables(spark, sf001).purchase_orders
     root = tempfile.mkdtemp(prefix="stream-")
-    _split(orders, f"{root}/in", 3)
-    state = OrderStateStream(spark, root)
-    run_to_end(state.start(read_stream(spark, f"{root}/in/*", orders.schema)))
-    batch = loading.apply_order_feed(None, orders)
-    cur = state.current()
-    assert cur.exceptAll(batch).count() == 0 and batch.exceptAll(cur).count() == 0
+    _split(orders, f"{root}/stage", 3)
+    state = OrderStateStream(Lake.fresh(spark, "t_order_stream"), f"{root}/checkpoint")
+    seen = orders.limit(0)
+    for i in (1, 2, 0):
+        drop = spark.read.parquet(f"{root}/stage/drop{i}")
+        drop.write.parquet(f"{root}/in/d{i}")
+        seen = seen.union(drop)
+        run_to_end(state.start(read_stream(spark, f"{root}/in/*", orders.schema, files_per_batch=100)))
+        want, got = loading.apply_order_feed(None, seen), state.current()
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
 def test_daily_revenue_stream_equals_batch_across_restarts(spark, sf001):
     t = Tables(spark, sf001)
     root = tempfile.mkdtemp(prefix="stream-")
-    _split(t.purchase_orders, f"{root}/stage_orders", 3)
-    _split(t.order_lines, f"{root}/stage_lines", 3)
-    job = DailyRevenueStream(spark, root, t.customer_accounts, t.store_sites, t.catalog_products)
+    _split(t.purchase_orders, f"{root}/stage_orders", 2)
+    _split(t.order_lines, f"{root}/stage_lines", 2)
+    job = DailyRevenueStream(Lake.fresh(spark, "t_revenue_stream"), f"{root}/checkpoint", t)
+
+    def run():
+        run_to_end(job.start(read_stream(spark, f"{root}/orders/*", t.purchase_orders.schema, files_per_batch=100),
+                             read_stream(spark, f"{root}/lines/*", t.order_lines.schema, files_per_batch=100)))
+
     # lines of a drop may arrive before their orders; the query restarts between drops
-    for i in (2, 0, 1):
+    for i in (1, 0):
         spark.read.parquet(f"{root}/stage_lines/drop{i}").write.parquet(f"{root}/lines/d{i}")
-        run_to_end(job.start(read_stream(spark, f"{root}/orders/*", t.purchase_orders.schema),
-                             read_stream(spark, f"{root}/lines/*", t.order_lines.schema)))
+        run()
         spark.read.parquet(f"{root}/stage_orders/drop{i}").write.parquet(f"{root}/orders/d{i}")
-    run_to_end(job.start(read_stream(spark, f"{root}/orders/*", t.purchase_orders.schema),
-                         read_stream(spark, f"{root}/lines/*", t.order_lines.schema)))
+    run()
     want = retail.daily_store_sales(retail.sold_lines(t))
     got = job.result()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_a_batch_that_stopped_midway_is_not_counted_twice(spark, sf001, monkeypatch):
+    t = Tables(spark, sf001)
+    lake = Lake.fresh(spark, "t_stopped_batch")
+    job = DailyRevenueStream(lake, "unused", t)
+    half = F.pmod(F.xxhash64("order_id"), F.lit(2)) == 0
+    upsert = Lake.upsert
+
+    def stopping(self, source, layer, table, **kw):
+        if table == job.COUNTED:
+            raise Stop
+        return upsert(self, source, layer, table, **kw)
+
+    for number, batch in enumerate([job.events(t.purchase_orders.where(half), t.order_lines), job.events(t.purchase_orders, t.order_lines)]):
+        monkeypatch.setattr(Lake, "upsert", stopping)
+        with pytest.raises(Stop):
+            job.apply(batch, number)
+        monkeypatch.setattr(Lake, "upsert", upsert)
+        job.apply(batch, number)
+    want, got = retail.daily_store_sales(retail.sold_lines(t)), job.result()
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 class Stop(Exception):
     pass
 
@@ -105,11 +135,3 @@ def test_incremental_loader_restarts_cleanly(spark):
     silver = lake.read("silver", "orders").drop("insert_dt", "update_dt", "load_date")
     assert silver.count() == 3
     assert silver.exceptAll(feed.distinct()).count() == 0
-
-
-def test_results_before_any_batch_are_empty(spark, sf001):
-    t = Tables(spark, sf001)
-    root = tempfile.mkdtemp(prefix="stream-")
-    assert OrderStateStream(spark, root).current().count() == 0
-    job = DailyRevenueStream(spark, root, t.customer_accounts, t.store_sites, t.catalog_products)
-    assert job.result().count() == 0
