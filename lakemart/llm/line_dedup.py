@@ -125,10 +125,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     near = marked.select("id", "version", "hashes", "words").join(places, ["id", "version"])
     runs = stored(map_batches(near, _with_runs, "id long, version long, runs array<struct<run: long, start: int, end: int>>"))
     runs = runs.select("id", "version", salt, F.explode("runs").alias("r")).select("id", "version", "salt", "r.*")
-    first = (runs.groupBy("run").agg(F.min(F.struct("id", "version", "start")).alias("first"), F.count("*").alias("uses"))
+    first = (runs.groupBy("run").agg(F.min(F.struct("id", "version", "start", "end")).alias("first"), F.count("*").alias("uses"))
              .where("uses > 1").select("run", "first"))
     later = (runs.join(_salted(first), ["run", "salt"])
-             .where("id <> first.id or (version = first.version and start > first.start)")
+             .where("id <> first.id or (version = first.version and start >= first.end)")
              .groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("runs")))
     return map_batches(later, _merged, "id long, version long, runs array<struct<start: int, end: int>>")
 
@@ -137,7 +137,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Return ``docs`` without the passages that stand in an earlier place.
 
     A passage is a run of whole lines with at least 50 words. Earlier means a
-    smaller doc_id, or a line further up in the same document. All rows and
+    smaller doc_id, or a place in the same document that ends before this one begins,
+    so a table of equal rows keeps its first 50 words. All rows and
     columns stay; text loses its repeated lines, and n_chars, if present, follows.
 
     Null and empty texts stay as they are. Rows that repeat both doc_id and text

@@ -19,31 +19,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.llm.tables import stored
+from lakemart.llm.whole_numbers import as_longs, exact, peak, scaled
 
 SCALE = 64
 CANDIDATES, QUERIES = 8192, 1024   # vectors in a block
-LARGEST = 2.0**24                  # components are held within these bounds, so that sums stay exact
 BLOCK = "vec_ids binary, rows binary, terms binary, weights binary"
 
 
-def _blocks(vectors: DataFrame, size: int) -> DataFrame:
-    """Gather vectors into blocks: their ids in order, and (row, term, weight) of all non-zero components."""
+def _blocks(vectors: DataFrame, number: int) -> DataFrame:
+    """Gather vectors into blocks: their ids in order, and (row, term, component) of all components that count."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = pa.Table.from_batches(list(batches), pa.schema([("vec_id", pa.int64()), ("vector", pa.list_(pa.float64()))]))
         if not held.num_rows:
             return
         held = held.sort_by("vec_id").combine_chunks()
         vector = held.column("vector").combine_chunks()
-        values = np.clip(np.floor(SCALE * vector.flatten().to_numpy(zero_copy_only=False)), -LARGEST, LARGEST).astype(np.int64)
+        values = vector.flatten().to_numpy(zero_copy_only=False)
         sizes = np.diff(vector.offsets.to_numpy())
         rows = np.repeat(np.arange(len(sizes)), sizes)
         terms = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        order = np.flatnonzero(values)[np.argsort(terms[values != 0], kind="stable")]
+        counts = (values < 0) | (values >= 1 / SCALE)
+        order = np.flatnonzero(counts)[np.argsort(terms[counts], kind="stable")]
         yield pa.record_batch([pa.array([x.tobytes()], pa.binary()) for x in (
             held.column("vec_id").to_numpy(), rows[order].astype(np.int32), terms[order].astype(np.int32), values[order])],
             ["vec_ids", "rows", "terms", "weights"])
 
-    return stored(vectors.repartition(max(1, math.ceil(vectors.count() / size))).mapInArrow(gather, BLOCK))
+    return stored(vectors.repartition(number).mapInArrow(gather, BLOCK))
 
 
 def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -61,30 +62,32 @@ class _Postings:
     """One block, its components listed by term."""
 
     def __init__(self, ids: bytes, rows: bytes, terms: bytes, weights: bytes):
-        self.ids, self.weights = np.frombuffer(ids, np.int64), np.frombuffer(weights, np.int64)
+        self.ids, self.weights = np.frombuffer(ids, np.int64), scaled(np.frombuffer(weights, np.float64), SCALE)
         self.rows, terms = np.frombuffer(rows, np.int32), np.frombuffer(terms, np.int32)
         self.terms, begins = np.unique(terms, return_index=True)
         self.slices = dict(zip(self.terms.tolist(), zip(begins.tolist(), [*begins[1:].tolist(), len(terms)])))
-        self.peak = int(np.abs(self.weights).max(initial=0))
+        self.peak = peak(self.weights)
 
     def vectors(self) -> Iterator[tuple[int, list[tuple[int, int]]]]:
         """Each vector as its id and its (term, weight) pairs."""
         held: list[list[tuple[int, int]]] = [[] for _ in self.ids]
         for term, (a, b) in self.slices.items():
             for row, weight in zip(self.rows[a:b].tolist(), self.weights[a:b].tolist()):
-                held[row].append((term, weight))
+                held[row].append((term, int(weight)))
         return zip(self.ids.tolist(), held)
 
-    def lists(self, peak: int) -> dict[int, tuple[np.ndarray | slice, np.ndarray]]:
-        """Rows and weights by term, for queries whose weights are at most ``peak``.
+    def lists(self, highest: float) -> dict[int, tuple[np.ndarray | slice, np.ndarray]]:
+        """Rows and weights by term, for queries whose weights are at most ``highest``.
 
         The numbers are as narrow as exact sums allow. A term that most rows hold has a
         weight for every row, so that it is added without looking up positions.
         """
-        kind = np.int32 if peak * self.peak * len(self.terms) < 2**31 else np.int64
+        most = highest * self.peak * len(self.terms)
+        kind = np.int32 if most < 2**31 else np.int64 if most < 2**62 else object
         out = {}
         for term, (a, b) in self.slices.items():
-            rows, weights = self.rows[a:b], self.weights[a:b].astype(kind)
+            rows, weights = self.rows[a:b], self.weights[a:b]
+            weights = exact(weights) if kind is object else weights.astype(kind)
             if 2 * len(rows) > len(self.ids):
                 every = np.zeros(len(self.ids), kind)
                 every[rows] = weights
@@ -104,7 +107,7 @@ def search(ids: np.ndarray, lists: dict[int, tuple[np.ndarray | slice, np.ndarra
     if own < len(ids) and ids[own] == query:
         scores, ids = np.delete(scores, own), np.delete(ids, own)
     top = best(scores, ids, k)
-    return ids[top], scores[top].astype(np.int64)
+    return ids[top], as_longs(scores[top])
 
 
 def _search(k: int):
@@ -142,7 +145,7 @@ def _search(k: int):
     return run
 
 
-def top_k(vectors: DataFrame, is_query, k: int = 20, groups: int = 64) -> DataFrame:
+def top_k(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     """For each query vector the k other vectors with the highest integer inner product.
 
     ``vectors`` has vec_id and embedding (an array of numbers); ``is_query`` is a
@@ -151,14 +154,16 @@ def top_k(vectors: DataFrame, is_query, k: int = 20, groups: int = 64) -> DataFr
 
     Vectors that are null, or hold a null or non-finite component, take no part, nor do rows
     without vec_id. Of rows that repeat a vec_id the one with the least embedding counts. Vectors may differ in
-    length; missing components are zeros.
+    length; missing components are zeros. Scores beyond the range of a long are held at its ends.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     valid = stored(vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
                    .where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & finite)
                    .groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    queries = _blocks(valid.where(is_query), QUERIES).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    candidates = _blocks(valid, CANDIDATES).withColumn("part", F.pmod(F.xxhash64("vec_ids"), F.lit(groups)).cast("int"))
+    asked = valid.where(is_query)
+    number, blocks = (math.ceil(rows.count() / size) or 1 for rows, size in ((valid, CANDIDATES), (asked, QUERIES)))
+    queries = _blocks(asked, blocks).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(number - 1))))
+    candidates = _blocks(valid, number).withColumn("part", F.spark_partition_id())
     q, c = queries.alias("q"), candidates.alias("c")
     names = ("vec_ids", "rows", "terms", "weights")
     found = (q.join(c, F.col("q.part") == F.col("c.part"))

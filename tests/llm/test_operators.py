@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import os
+import random
 import re
 
 import numpy as np
@@ -24,12 +25,14 @@ def test_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = {i: rng.normal(size=6) * 0.3 for i in range(90)}
     rows |= {40: rows[20], 41: rows[20], 60: np.zeros(6)}
-    odd = [(200, None), (220, [1.0, None]), (240, [float("nan")]), (260, [float("inf")]), (None, [1.0]), (280, []), (281, [1e30])]
+    odd = [(200, None), (220, [1.0, None]), (240, [float("nan")]), (260, [float("inf")]), (None, [1.0]), (280, []), (281, [1e6, 3e5]),
+           (300, [-2.5e6, 1e7 + 0.3])]
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in rows.items()] + odd, "vec_id long, embedding array<double>")
     got = {}
     for r in vector_search.top_k(vectors, F.col("vec_id") % 20 == 0, k=7).collect():
         got.setdefault(r.query_id, {})[r["rank"]] = r.vec_id, r.score
-    whole = {i: np.floor(64 * v).astype(int) for i, v in rows.items()} | {280: np.zeros(6, int), 281: np.array([2**24] + [0] * 5)}
+    whole = {i: np.floor(64 * v).astype(int) for i, v in rows.items()} | {
+        280: np.zeros(6, int), 281: np.array([64_000_000, 19_200_000] + [0] * 4), 300: np.array([-160_000_000, 640_000_019] + [0] * 4)}
     assert set(got) == {i for i in whole if i % 20 == 0}
     for q, ranks in got.items():
         best = sorted(((-int(v @ whole[q]), i) for i, v in whole.items() if i != q))[:7]
@@ -72,6 +75,30 @@ def test_passages_are_deleted_though_earlier_documents_hold_parts_of_them(spark)
     assert {r.doc_id: r.text for r in out.collect()} == want
 
 
+def first_places_only(rows, words=50):
+    """Delete each line of a shortest run of so many words that stands in an earlier place, by comparing all runs."""
+    places, later = {}, set()
+    for doc, lines in rows:
+        sizes = [len(x.split()) for x in lines]
+        runs = {(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1) if sum(sizes[a:b]) >= words
+                and (sum(sizes[a:b - 1]) < words or sum(sizes[a + 1:b]) < words)}
+        for a, b in sorted(runs):
+            first = places.setdefault(tuple(lines[a:b]), (doc, b))
+            if first[0] != doc or first[1] <= a:
+                later |= {(doc, i) for i in range(a, b)}
+    return {doc: "\n".join(x for i, x in enumerate(lines) if (doc, i) not in later) for doc, lines in rows}
+
+
+def test_tables_and_repeated_lines_stay_once(spark):
+    draw = random.Random(4)
+    pool = ["| - | - |", "a b c d e f g h i j", " ".join(f"w{i}" for i in range(25)), "one", *passage("p", 3)]
+    rows = [(0, ["| - | - |"] * 60), (1, [pool[2]] * 3), (2, [pool[2]] * 5), (3, ["x", *["| - | - |"] * 30, "y"])]
+    rows += [(i, [draw.choice(pool) for _ in range(draw.randint(3, 40))]) for i in range(4, 60)]
+    out = line_dedup.drop_repeated_lines(table(spark, [(i, "\n".join(x)) for i, x in rows]))
+    got, want = {r.doc_id: r.text for r in out.collect()}, first_places_only(rows)
+    assert got == want and len(got[0].split("\n")) == 10 and got[1] == "\n".join([pool[2]] * 3)
+
+
 def test_fingerprints_follow_equality_and_edits(spark):
     texts = {1: "one two three. " * 30, 2: "four five\n" * 12, 3: "one two three. " * 30} | {i: t for i, t in ODD if i}
     out = {r.doc_id: r for r in merkle.compare_with_edits(table(spark, list(texts.items()) + [(None, "no id")])).collect()}
