@@ -23,13 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemart.functions.chunking import recursive_split
-from lakemart.functions.text import TOKEN_PATTERN, tokens
-from lakemart.operators.scalars import with_scalars
+from lakemart.functions.text import TOKEN_PATTERN
+from lakemart.plans.keyword_index import DOC_KEYS, bm25_top_k, build_keyword_index, search_keyword_index
 from lakemart.plans.operations import column_catalog, schema_documents
 from lakemart.session import run_dir
 from lakemart.sources.tables import Tables
 
-DOC_KEYS = ["review_id", "order_id"]
 # Sample keyword queries over the reviews (id, text).
 SAMPLE_QUERIES = (
     ("q1", "late delivery"),
@@ -163,10 +162,10 @@ def vector_top_k(queries: DataFrame, index: DataFrame, k: int = 4, metric: str =
             return pd.DataFrame(columns=["query_id", *keys, "score"])
         rows = rows.sort_values(keys, ignore_index=True)
         x, q = (np.stack(side["embedding"].to_list()).astype(np.float64) for side in (rows, asked))
-        values = q @ x.T
+        values = np.round(q @ x.T, 12)   # equal scores tie in every block
         if metric == "l2":
-            squares = (q * q).sum(1)[:, None] + (x * x).sum(1)[None, :] - 2 * values
-            values = np.sqrt(np.maximum(np.round(squares, 12), 0.0))   # equal vectors tie in every block
+            squares = (q * q).sum(1)[:, None] + (x * x).sum(1)[None, :] - 2 * (q @ x.T)
+            values = np.sqrt(np.maximum(np.round(squares, 12), 0.0))
         order = values if metric == "l2" else -values
         last = np.partition(order, min(k, len(rows)) - 1, axis=1)[:, min(k, len(rows)) - 1]
         best = []
@@ -189,45 +188,6 @@ def vector_top_k(queries: DataFrame, index: DataFrame, k: int = 4, metric: str =
 
 
 # -- keyword search --------------------------------------------------------------------------
-def bm25_top_k(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2,
-               b: float = 0.75, keys: Sequence[str] = DOC_KEYS) -> DataFrame:
-    """Okapi BM25 (Robertson and Zaragoza, 2009): the ``k`` best documents per query.
-
-    A document is a distinct (keys, text); ``document`` in the result is the hash of its
-    text, which tells apart two texts under the same keys. Adaptive execution decides
-    how the query terms reach the document tokens.
-
-    score = sum over distinct query tokens t of idf(t) * tf * (k1 + 1) /
-    (tf + k1 * (1 - b + b * len / avglen)), idf = ln(1 + (N - df + 0.5) / (df + 0.5)).
-    Only documents with score > 0 rank; ties by the document keys.
-    """
-    keys = [*keys, "document"]
-    toks = docs.withColumn("document", F.xxhash64("text")).select(*keys, tokens(F.col("text")).alias("__toks"))
-    stats = toks.agg(F.count(F.lit(1)).alias("__N"),
-                     F.avg(F.size("__toks")).alias("__avglen"))
-    qterms = (queries.select("query_id", F.explode(F.array_distinct(tokens(F.col("text"))))
-                             .alias("term")).distinct())
-    wanted = qterms.select("term").distinct()
-    doc_terms = (toks.select(*keys, F.size("__toks").alias("__len"),
-                             F.explode("__toks").alias("term"))
-                 .join(wanted, "term", "left_semi")
-                 .groupBy(*keys, "__len", "term").agg(F.count(F.lit(1)).alias("__tf")))
-    dfreq = doc_terms.groupBy("term").agg(F.count(F.lit(1)).alias("__df"))
-    n, d = F.col("__N"), F.col("__df")
-    idf = F.log(F.lit(1.0) + (n - d + 0.5) / (d + 0.5))
-    tf = F.col("__tf")
-    norm = F.lit(k1) * (F.lit(1 - b) + F.lit(b) * F.col("__len") / F.col("__avglen"))
-    scored = (with_scalars(doc_terms.join(dfreq, "term"), stats)
-              .join(qterms, "term")
-              .withColumn("__s", idf * tf * F.lit(k1 + 1) / (tf + norm))
-              .groupBy("query_id", *keys).agg(F.sum("__s").alias("score"))
-              .where(F.col("score") > 0))
-    w = Window.partitionBy("query_id").orderBy(F.desc("score"), *[F.asc(c) for c in keys])
-    return (scored.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k)
-            .select("query_id", "rank", *keys, "score"))
-
-
 def assemble_context(hits: DataFrame, docs: DataFrame, max_rank: int = 4,
                      keys: Sequence[str] = DOC_KEYS) -> DataFrame:
     """Per query: the texts of its top hits in rank order, joined by a newline."""
@@ -277,9 +237,13 @@ def generated(prompts: DataFrame, generate: Generator, needs_context: bool = Tru
 
 
 def answer_questions(questions: DataFrame, docs: DataFrame,
-                     generate: Generator = first_line_answer, k: int = 4) -> DataFrame:
-    """Retrieve by keywords, assemble context, prompt and generate an answer per question."""
-    hits = bm25_top_k(docs, questions.select("query_id", "text"), k=k)
+                     generate: Generator = first_line_answer, k: int = 4, index: str | None = None) -> DataFrame:
+    """Retrieve by keywords, assemble context, prompt and generate an answer per question.
+
+    ``index`` is the path of the documents' keyword index, if there is one.
+    """
+    asked = questions.select("query_id", "text")
+    hits = search_keyword_index(docs.sparkSession, index, asked, k=k) if index else bm25_top_k(docs, asked, k=k)
     ctx = assemble_context(hits, docs, max_rank=k)
     asked = questions.select("query_id", F.col("text").alias("question")) \
         .join(ctx, "query_id", "left")
@@ -337,18 +301,24 @@ def review_vector_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return vector_top_k(questions.select("query_id", "embedding"), index, k=4)
 
 
+def _keyword_index(spark: SparkSession, docs: DataFrame) -> str:
+    return build_keyword_index(docs, f"{run_dir(spark, 'review_keywords')}/index")
+
+
 def review_bm25_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bm25_top_k(_docs(spark, source_dir), query_table(spark)).drop("document")
+    """Store the keyword index of the reviews and search it with the sample queries."""
+    index = _keyword_index(spark, _docs(spark, source_dir))
+    return search_keyword_index(spark, index, query_table(spark)).drop("document")
 
 
 def assemble_context_job(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _docs(spark, source_dir)
-    return assemble_context(bm25_top_k(docs, query_table(spark)), docs)
+    return assemble_context(search_keyword_index(spark, _keyword_index(spark, docs), query_table(spark)), docs)
 
 
 def answer_questions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    questions = query_table(spark)
-    return answer_questions(questions, _docs(spark, source_dir))
+    docs = _docs(spark, source_dir)
+    return answer_questions(query_table(spark), docs, index=_keyword_index(spark, docs))
 
 
 def ticket_answers_job(spark: SparkSession, source_dir: str) -> DataFrame:
