@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.money import MONEY
@@ -57,6 +57,30 @@ def order_payment_mismatch(orders: DataFrame, lines: DataFrame, payments: DataFr
                     diff.cast("double").alias("diff")))
 
 
+def products_bought_together(lines: DataFrame, k: int = 5, block: int = 256) -> DataFrame:
+    """Per product, the ``k`` others that most orders hold together with it, ties by product id.
+
+    An order counts once for each pair of its products, whatever its size. Products of an order are cut into
+    blocks and pairs of blocks are spread over the tasks, so a very large order neither stays in one task
+    nor repeats its whole list. Pairs are counted within tasks before they are exchanged, so a product in a
+    third of all orders costs one row per partner and task. ``share`` is taken of the orders with the product.
+    """
+    held = lines.select("order_id", "product_id").where("order_id is not null and product_id is not null").distinct()
+    orders = held.groupBy("product_id").agg(F.count("*").alias("orders"))
+    baskets = held.groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("items")).where("size(items) > 1")
+    cut = F.expr(f"transform(sequence(0, (size(items) - 1) div {block}), i -> slice(items, i * {block} + 1, {block}))")
+    pairs = (baskets.select(cut.alias("blocks"))
+             .select(F.posexplode("blocks").alias("i", "left"), "blocks")
+             .select("left", F.explode(F.expr("slice(blocks, i + 1, size(blocks))")).alias("right")).hint("rebalance")
+             .select(F.explode("left").alias("a"), "right").select("a", F.explode("right").alias("b")).where("a < b")
+             .groupBy("a", "b").agg(F.count("*").alias("orders_together")))
+    both = pairs.selectExpr("inline(array(struct(a as product_id, b as other_product_id, orders_together), "
+                            "struct(b as product_id, a as other_product_id, orders_together)))")
+    best = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "other_product_id")
+    return (both.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k).join(orders, "product_id")
+            .select("product_id", "rank", "other_product_id", "orders_together", (F.col("orders_together") / F.col("orders")).alias("share")))
+
+
 def approx_distinct_customers_by_store_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_customers_by_store_month(Tables(spark, source_dir).purchase_orders)
 
@@ -72,3 +96,7 @@ def approx_heavy_sellers_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_payment_mismatch_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return order_payment_mismatch(t.purchase_orders, t.order_lines, t.order_payments)
+
+
+def products_bought_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products_bought_together(Tables(spark, source_dir).order_lines)

@@ -55,3 +55,14 @@ MEDIAN_LINE_BY_STATE_COUNTS_SQL = SOLD_LINES_SQL + """
 SELECT customer_state, count(total_price) AS lines FROM sold_lines
 WHERE status = 'completed' AND total_price IS NOT NULL GROUP BY customer_state
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_lines),
+orders AS (SELECT product_id, count(*) AS orders FROM held GROUP BY 1),
+pairs AS (SELECT a.product_id, b.product_id AS other_product_id, count(*) AS orders_together
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY orders_together DESC, other_product_id) AS INTEGER) AS rank
+           FROM pairs)
+SELECT product_id, rank, other_product_id, orders_together, orders_together / orders AS share
+FROM ranked JOIN orders USING (product_id) WHERE rank <= 5
+"""

@@ -56,6 +56,21 @@ def test_median_by_state_rank_bound(spark, sf01):
         assert lo + 1 - tol <= mid <= hi + tol
 
 
+def test_products_bought_together(spark, sf01):
+    df = insights.products_bought_together(Tables(spark, sf01).order_lines, block=2)
+    assert_same(df, duck(sf01, ["order_lines"]), insights_sql.PRODUCTS_BOUGHT_TOGETHER_SQL)
+
+
+def test_pairs_of_a_very_large_order_count(spark):
+    # made-up lines for the test: one order with 700 products, two small ones, a repeated line
+    lines = [("big", f"p{i:03}") for i in range(700)] + [("x", "p001"), ("x", "p699"), ("x", "p699"), ("y", "p005"), (None, "p001")]
+    got = insights.products_bought_together(spark.createDataFrame(lines, "order_id string, product_id string"))
+    rows = {(r.product_id, r["rank"]): (r.other_product_id, r.orders_together, r.share) for r in got.collect()}
+    assert len(rows) == 3500
+    assert rows["p001", 1] == ("p699", 2, 1.0) and rows["p001", 2] == ("p000", 1, 0.5)
+    assert rows["p005", 5] == ("p004", 1, 0.5) and rows["p000", 1] == ("p001", 1, 1.0)
+
+
 def test_knn_with_a_hot_cell_matches_brute_force(spark):
     import math
     import random
