@@ -157,6 +157,15 @@ def vector_top_k(queries: DataFrame, index: DataFrame, k: int = 4, metric: str =
         return (rows.select(*by, "embedding", F.pmod(F.xxhash64(*by), F.lit(blocks)).alias(own))
                 .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long")))))
 
+    n, m = (max(1, -(-side.count() // max_block)) for side in (queries, index))
+    asked = dealt(queries, ["query_id"], "query_block", "index_block", n, m).groupBy("query_block", "index_block")
+    rows = dealt(index, keys, "index_block", "query_block", m, n).groupBy("query_block", "index_block")
+    found = asked.cogroup(rows).applyInPandas(block_scorer(keys, k, metric), f"query_id string, {key_schema}, score double")
+    return best_k(found, keys, k, metric)
+
+
+def block_scorer(keys: Sequence[str], k: int, metric: str) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A function that scores a block of queries against a block of rows and passes on ``k`` rows per query."""
     def score(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or rows.empty:
             return pd.DataFrame(columns=["query_id", *keys, "score"])
@@ -177,10 +186,11 @@ def vector_top_k(queries: DataFrame, index: DataFrame, k: int = 4, metric: str =
         picked["score"] = np.concatenate([line[b] for line, b in zip(values, best)])
         return picked
 
-    n, m = (max(1, -(-side.count() // max_block)) for side in (queries, index))
-    asked = dealt(queries, ["query_id"], "query_block", "index_block", n, m).groupBy("query_block", "index_block")
-    rows = dealt(index, keys, "index_block", "query_block", m, n).groupBy("query_block", "index_block")
-    found = asked.cogroup(rows).applyInPandas(score, f"query_id string, {key_schema}, score double")
+    return score
+
+
+def best_k(found: DataFrame, keys: Sequence[str], k: int, metric: str) -> DataFrame:
+    """The ``k`` best of the rows that blocks passed on for each query, ties by keys."""
     primary = F.asc("score") if metric == "l2" else F.desc("score")
     w = Window.partitionBy("query_id").orderBy(primary, *[F.asc(c) for c in keys])
     return (found.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -295,10 +305,12 @@ def review_index_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_vector_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the review index, embed the sample questions alike, search the index."""
-    index = build_index(_docs(spark, source_dir), f"{run_dir(spark, 'review_index')}/index")
-    questions = embed_text(query_table(spark))
-    return vector_top_k(questions.select("query_id", "embedding"), index, k=4)
+    """Build the review index, cut it into cells, embed the sample questions alike, search the cells."""
+    from lakemart.plans.vector_cells import build_cells, search_cells
+    folder = run_dir(spark, "review_index")
+    index = build_index(_docs(spark, source_dir), f"{folder}/index")
+    cells = build_cells(index, f"{folder}/cells")
+    return search_cells(spark, cells, embed_text(query_table(spark)).select("query_id", "embedding"), k=4)
 
 
 def _keyword_index(spark: SparkSession, docs: DataFrame) -> str:
