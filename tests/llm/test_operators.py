@@ -213,3 +213,17 @@ def test_personal_data_matches_plain_expressions(spark):
     masked = {r.doc_id: r.text for r in pii.mask_pii(docs).collect()}
     assert masked[0] == "mail [EMAIL] now" and masked[90] is None and masked[93] == "é 漢字 😀"
     assert pii.mask_pii(docs).columns == docs.columns and pii.find_pii(docs.limit(0)).isEmpty()
+
+
+def test_personal_data_beyond_the_exact_formats(spark):
+    """All addresses and numbers are made up."""
+    texts = {"call 020 7946 0958 now": "call [NUMBER] now", "my number is (415) 555-0134": "my number is [NUMBER]",
+             "write to anna (at) example.org": "write to [CONTACT]", "bob [at] example [dot] com is mine": "[CONTACT] is mine",
+             "IBAN DE89 3704 0044 0532 0130 00 ok": "IBAN [ACCOUNT] ok"}
+    texts |= {t: t for t in ("order 12345678 shipped", "we sold apples @ 3.50 each", "on 2024-01-15 12 we met", "until 03.04.2021 or 2022/10/11", "key 681c09b8e9075180f595f646")}
+    many = " ".join(f"name{i}@host.example, 10.0.{i % 256}.1" for i in range(20_000))
+    docs = table(spark, list(enumerate(texts)) + [(50, many), (50, many), (51, "é" * 1500 + " a@b.example " + "ü" * 1100)])
+    masked = {r.doc_id: r.text for r in pii.mask_pii(docs).collect()}
+    assert [masked[i] for i in range(len(texts))] == list(texts.values())
+    assert masked[50] == " ".join(["[EMAIL], [IP]"] * 20_000)
+    assert masked[51] == "é" * 1500 + " [EMAIL] " + "ü" * 1100
