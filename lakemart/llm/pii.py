@@ -16,6 +16,8 @@ Time grows evenly with the length of a text and the number of its matches.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -26,7 +28,7 @@ from lakemart.llm.tables import stored, with_texts
 
 # Possessive forms of the formats: the same matches, without backtracking in long runs.
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+"
+IP = r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}+"
 CARD = r"[0-9](?:[\x20-]?[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
@@ -34,8 +36,9 @@ KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 CONTACT = (r"(?<![^\s(\[<])[^\s@(\[]{1,64}+(?:\s?(?:@|\(at\)|\[at\])\s?|\sat\s(?=\S{1,63}\sdot\s))[^\s@(\[]{2,255}+"
            r"(?:\s?(?:\(dot\)|\[dot\]|\sdot\s)\s?[^\s@(\[]{2,63}+)*+")
 NUMBER = r"[+(]?[0-9](?:[\x20().\-/]{0,2}+[0-9]){6,}+"
-ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[0-9]{1,3})?+(?![A-Za-z0-9])"
+ACCOUNT = r"[A-Z]{2}[0-9]{2}(?<![A-Za-z0-9][A-Z]{2}[0-9]{2})(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[0-9]{1,3})?+(?![A-Za-z0-9])"
 GENERATORS = {"contact": CONTACT, "number": NUMBER, "account": ACCOUNT}
+SIGNS = {"email": ("@",), "phone": ("+",), "contact": ("@", "(at)", "[at]", "dot")}   # every match holds one of them
 
 TRAINING_ROWS = 20_000   # candidates of the corpus that the trees learn from
 PHRASES = 8_000          # made-up phrases that they learn from
@@ -117,8 +120,15 @@ def _matches(docs: DataFrame) -> DataFrame:
     """
     patterns = KINDS | GENERATORS
     others = [c for c in docs.columns if c != "body"]
-    rows = docs.select("*", *[F.regexp_extract_all("body", F.lit(p), F.lit(0)).alias(f"{k}_match") for k, p in patterns.items()])
-    rows = rows.select("*", *[F.when(F.size(f"{k}_match") > 0, F.split("body", p, -1)).otherwise(F.array().cast("array<string>")).alias(f"{k}_before")
+    nothing = F.array().cast("array<string>")
+
+    def matches(kind: str) -> Column:
+        found = F.regexp_extract_all("body", F.lit(patterns[kind]), F.lit(0))
+        signs = [F.col("body").contains(sign) for sign in SIGNS.get(kind, ())]
+        return F.when(reduce(or_, signs), found).otherwise(nothing) if signs else found
+
+    rows = docs.select("*", *[matches(k).alias(f"{k}_match") for k in patterns])
+    rows = rows.select("*", *[F.when(F.size(f"{k}_match") > 0, F.split("body", p, -1)).otherwise(nothing).alias(f"{k}_before")
                               for k, p in patterns.items()])
     rows = rows.select("*", *[F.slice(f"{k}_before", F.lit(2), F.size(f"{k}_match")).alias(f"{k}_after") for k in patterns])
 
