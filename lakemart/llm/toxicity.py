@@ -21,6 +21,7 @@ from lakemart.llm.shingles import find_words, hash_words, slices
 from lakemart.llm.tables import utf8
 
 WINDOW, STRIDE = 24, 12
+WINDOWS = 8192            # scored at once
 DOCUMENTS = 3000          # of each label, to learn from
 TEXT_BYTES = 12_000_000   # of text to learn from
 STEPS, BATCH = 400, 256
@@ -54,6 +55,11 @@ def tokenize(texts: list[bytes]) -> tuple[Tokens, np.ndarray, np.ndarray]:
     return tokens, np.where(inside, padded[np.where(inside, positions, -1)], 0), owner
 
 
+def window_logits(net: GatedNet, x: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The logit of each window, some thousand at a time, so that memory doesn't follow the length of a text."""
+    return np.concatenate([net.forward(x, windows[at:at + WINDOWS]) for at in range(0, len(windows), WINDOWS)])
+
+
 def document_logits(net: GatedNet, texts: list[bytes]) -> np.ndarray:
     """For each text the mean of its two highest windows; -inf without words."""
     out = []
@@ -61,7 +67,7 @@ def document_logits(net: GatedNet, texts: list[bytes]) -> np.ndarray:
         tokens, windows, owner = tokenize(run)
         top = np.full((2, len(run)), -np.inf, np.float32)
         if len(windows):
-            logits = net.forward(net.inputs(tokens), windows)
+            logits = window_logits(net, net.inputs(tokens), windows)
             order = np.lexsort((-logits, owner))
             first = np.searchsorted(owner, np.unique(owner))
             top[0, owner[first]] = logits[order[first]]
@@ -116,8 +122,7 @@ def train(texts: list[bytes], labels: np.ndarray, steps: int = STEPS, seed: int
 def _suspicious(net, tokens, windows, owner, labels) -> np.ndarray:
     """Of each toxic text the fifth of its windows that scores highest, one at least."""
     rows = np.flatnonzero(labels[owner] == 1)
-    x = net.inputs(tokens)
-    logits = np.concatenate([net.forward(x, windows[rows[i:i + 8192]]) for i in range(0, len(rows), 8192)])
+    logits = window_logits(net, net.inputs(tokens), windows[rows])
     order = np.lexsort((-logits, owner[rows]))
     begins = np.searchsorted(owner[rows], owner[rows])
     size = np.bincount(owner[rows])[owner[rows]]

@@ -54,6 +54,14 @@ def test_toxic_texts_are_told_from_clean_ones():
     assert (model.score([b"", b" ", b"?!"]) < 0.5).all()
 
 
+def test_scores_do_not_depend_on_how_many_windows_are_scored_at_once(monkeypatch):
+    rng = np.random.default_rng(7)
+    texts, net = [prose(rng, n).encode() for n in (3, 900, 40)] + [b""], GatedNet.fresh()
+    whole = toxicity.document_logits(net, texts)
+    monkeypatch.setattr(toxicity, "WINDOWS", 5)
+    assert toxicity.document_logits(net, texts) == pytest.approx(whole, abs=1e-5)
+
+
 def test_hash_tables_do_not_travel_with_functions():
     list(shingles.shingle_sets([b"a b c d e f" * 500_000]))
     assert len(cloudpickle.dumps(toxicity.document_logits)) < 1_000_000
