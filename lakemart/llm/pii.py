@@ -212,7 +212,7 @@ def fit(located: DataFrame, rows: int = TRAINING_ROWS) -> PiiModel:
     phrases = (_located(_matches(made_up_phrases(located.sparkSession))).where(loose)
                .select("kind", "features", F.greatest(F.col("touches").cast("double"), F.col("label").cast("double")).alias("label"),
                        F.xxhash64("row", "start").alias("draw")))
-    sample = stored(corpus.union(phrases))
+    sample = stored(corpus.union(phrases).coalesce(4))  # a small table, read once for each level of each tree
     known = sample.where("pmod(draw, 4) <> 0").withColumn("vector", array_to_vector("features"))
     model = PiiModel(GBTClassifier(featuresCol="vector", maxIter=12, maxDepth=5, seed=5).fit(known), {})
     curve = (model.probability(sample.where("pmod(draw, 4) = 0")).groupBy("kind", F.floor(F.col("p") * 100).alias("p"))
