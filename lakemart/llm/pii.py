@@ -40,8 +40,8 @@ ACCOUNT = r"[A-Z]{2}[0-9]{2}(?<![A-Za-z0-9][A-Z]{2}[0-9]{2})(?:\x20?[A-Z0-9]{4})
 GENERATORS = {"contact": CONTACT, "number": NUMBER, "account": ACCOUNT}
 SIGNS = {"email": ("@",), "phone": ("+",), "contact": ("@", "(at)", "[at]", "dot")}   # every match holds one of them
 
-TRAINING_ROWS = 20_000   # candidates of the corpus that the trees learn from
-PHRASES = 8_000          # made-up phrases that they learn from
+PHRASES = 8_000          # made-up phrases that the trees learn from
+PHRASE_SHARE = 0.4       # their least weight, as a share of that of the corpus
 PRECISION = 0.95         # of candidates above a threshold, on examples kept back
 NEAR = 24                # characters before and after a candidate that count as its context
 BLOCK_BITS = 10          # texts are masked in blocks of 1024 characters
@@ -195,11 +195,12 @@ class PiiModel:
         return scored.withColumn("p", vector_to_array("probability")[1])
 
 
-def fit(located: DataFrame, rows: int = TRAINING_ROWS) -> PiiModel:
-    """Learn from at most ``rows`` candidates of the corpus and from made-up phrases.
+def examples(located: DataFrame) -> DataFrame:
+    """All candidates of the corpus and of made-up phrases to learn from (kind, features, label, kept_back, made_up, weight).
 
     Candidates that touch an exact span are personal data. Others are not, unless their
-    form or the words before them speak for it; those are left out.
+    form or the words before them speak for it; those are left out. Equal candidates
+    are one row, with their number as weight.
     """
     def feature(name: str) -> Column:
         return F.get("features", F.lit(FEATURES.index(name))) > 0
@@ -207,16 +208,25 @@ def fit(located: DataFrame, rows: int = TRAINING_ROWS) -> PiiModel:
     unclear = feature("calls") | feature("accounts") | feature("domain") | feature("spelt_at") | feature("leading_zero")
     loose = F.col("features").isNotNull()
     corpus = (located.where(loose & (F.col("touches") | ~unclear))
-              .select("kind", "features", F.col("touches").cast("double").alias("label"), F.xxhash64("id", "version", "start", "end").alias("draw"))
-              .orderBy("draw", "kind").limit(rows))
+              .select("kind", "features", F.col("touches").cast("double").alias("label"), F.lit(False).alias("made_up"),
+                      F.xxhash64("id", "version", "start", "end").alias("draw")))
     phrases = (_located(_matches(made_up_phrases(located.sparkSession))).where(loose)
                .select("kind", "features", F.greatest(F.col("touches").cast("double"), F.col("label").cast("double")).alias("label"),
-                       F.xxhash64("row", "start").alias("draw")))
-    sample = stored(corpus.union(phrases).coalesce(4))  # a small table, read once for each level of each tree
-    known = sample.where("pmod(draw, 4) <> 0").withColumn("vector", array_to_vector("features"))
-    model = PiiModel(GBTClassifier(featuresCol="vector", maxIter=12, maxDepth=5, seed=5).fit(known), {})
-    curve = (model.probability(sample.where("pmod(draw, 4) = 0")).groupBy("kind", F.floor(F.col("p") * 100).alias("p"))
-             .agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("p")).collect())
+                       F.lit(True).alias("made_up"), F.xxhash64("row", "start").alias("draw")))
+    return (corpus.union(phrases).groupBy("kind", "features", "label", (F.pmod("draw", F.lit(4)) == 0).alias("kept_back"), "made_up")
+            .agg(F.count("*").cast("double").alias("weight")))
+
+
+def fit(located: DataFrame) -> PiiModel:
+    """Learn from all candidates of the corpus and from made-up phrases, which keep their share however large the corpus is."""
+    rows = stored(examples(located))  # read once for each level of each tree
+    total = {r["made_up"]: r["weight"] for r in rows.groupBy("made_up").agg(F.sum("weight").alias("weight")).collect()}
+    share = max(1.0, PHRASE_SHARE * total.get(False, 0.0) / total[True])
+    rows = rows.withColumn("weight", F.col("weight") * F.when(F.col("made_up"), share).otherwise(1.0))
+    known = rows.where("not kept_back").withColumn("vector", array_to_vector("features"))
+    model = PiiModel(GBTClassifier(featuresCol="vector", weightCol="weight", maxIter=12, maxDepth=5, seed=5).fit(known), {})
+    curve = (model.probability(rows.where("kept_back")).groupBy("kind", F.floor(F.col("p") * 100).alias("p"))
+             .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).orderBy(F.desc("p")).collect())
     for kind in GENERATORS:
         right = total = 0
         for r in (r for r in curve if r["kind"] == kind and r["p"] >= 50):

@@ -215,6 +215,14 @@ def test_personal_data_matches_plain_expressions(spark):
     assert pii.mask_pii(docs).columns == docs.columns and pii.find_pii(docs.limit(0)).isEmpty()
 
 
+def test_personal_data_is_learnt_from_every_candidate(spark):
+    """All numbers are made up."""
+    texts = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("item "), F.col("id") + 1_000_000, F.lit(" sold")).alias("text"))
+    rows = texts.select(F.col("doc_id").alias("id"), F.lit(0).alias("version"), F.col("doc_id").alias("row"), F.col("text").alias("body"))
+    weights = {r.made_up: r.weight for r in pii.examples(pii._located(pii._matches(rows))).groupBy("made_up").agg(F.sum("weight").alias("weight")).collect()}
+    assert weights[False] == 30_000 and weights[True] > 0
+
+
 def test_personal_data_beyond_the_exact_formats(spark):
     """All addresses and numbers are made up."""
     texts = {"call 020 7946 0958 now": "call [NUMBER] now", "my number is (415) 555-0134": "my number is [NUMBER]",
