@@ -3,6 +3,7 @@
 import pytest
 
 from lakemart.plans import insights, marketplace, retail, retrieval
+from lakemart.sources.files import document_scan
 from lakemart.sources.tables import Tables
 
 
@@ -70,3 +71,12 @@ def test_latest_partition_prunes_at_scan(spark, t):
     plan = plan_of(df)
     assert "PartitionFilters: [isnotnull(load_date" in plan and "Subquery" in plan
     assert {r.load_date.isoformat() for r in df.collect()} == {"2025-01-02"}
+
+
+def test_text_files_are_read_as_plain_bytes(spark, tmp_path):
+    texts = {"a.txt": "﻿ one\r\n\ntwo \n", "b.txt": " ", "c.txt": "漢字 😀"}
+    for name, text in {**texts, "d.csv": "no text file"}.items():
+        (tmp_path / name).write_bytes(text.encode())
+    docs = document_scan(spark, str(tmp_path))
+    assert {r.file_name: r.text for r in docs.collect()} == texts
+    assert "FileScan binaryFile" in plan_of(docs)   # the text source sets up codecs for each file
