@@ -222,9 +222,10 @@ def tier_classifier(features: DataFrame, bounds=(500.0, 1500.0), seed: int = 42,
     Trained with MLlib's multilayer perceptron (L-BFGS, sigmoid hidden units)
     on a hashed four fifths of customers; the rest are scored for metrics.
     """
-    scaled = standard_scale(features, MODEL_FEATURES)
-    labelled = scaled.join(with_value_tier(features, bounds).select("customer_id", "value_tier"),
-                           "customer_id")
+    # the tier comes from a column of the same row, so no pass over the customers needs a join
+    scaled = standard_scale(features, MODEL_FEATURES, keep=("customer_id", "lifetime_value"))
+    labelled = scaled.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", *MODEL_FEATURES, value_tier(F.col("lifetime_value"), bounds).alias("value_tier"))
     filled = labelled.na.fill(0.0, subset=MODEL_FEATURES) \
         .withColumn("in_training", ~holdout_flag("customer_id", seed=seed))
     indexer = StringIndexer(inputCol="value_tier", outputCol="__label",
@@ -239,7 +240,9 @@ def tier_classifier(features: DataFrame, bounds=(500.0, 1500.0), seed: int = 42,
         IndexToString(inputCol="prediction", outputCol="predicted_tier",
                       labels=indexer.labelsArray[0]),
     ])
-    model = pipe.fit(filled.where(F.col("in_training")))
+    # each round of the optimiser waits for its largest task: even parts, one for each core
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    model = pipe.fit(filled.where(F.col("in_training")).repartition(cores, "customer_id"))
     scored = model.transform(filled).select(
         "customer_id", F.col("value_tier").alias("actual_tier"), "predicted_tier", "in_training")
     held = scored.where(~F.col("in_training"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakemart.plans import insights, marketplace, retail, retrieval
+from lakemart.plans import insights, marketplace, models, retail, retrieval
 from lakemart.sources.files import document_scan
 from lakemart.sources.tables import Tables
 
@@ -80,3 +80,14 @@ def test_text_files_are_read_as_plain_bytes(spark, tmp_path):
     docs = document_scan(spark, str(tmp_path))
     assert {r.file_name: r.text for r in docs.collect()} == texts
     assert "FileScan binaryFile" in plan_of(docs)   # the text source sets up codecs for each file
+
+
+def test_tier_training_joins_no_customers(spark):
+    rows = [(f"c{i}" if i else None, float(i * 40), i % 7, i % 3, float(i), i % 90, None if i % 5 == 0 else float(i)) for i in range(60)]
+    feats = spark.createDataFrame(rows, "customer_id string, lifetime_value double, total_orders long, unique_stores_visited long, "
+                                        "avg_order_value double, days_since_last_order int, median_order_value double")
+    scored = models.tier_classifier(feats, layers=(4,), max_iter=5).predictions
+    assert {(r.customer_id, r.actual_tier) for r in scored.collect()} == {
+        (r.customer_id, r.value_tier) for r in models.with_value_tier(feats).collect() if r.customer_id}
+    plan = plan_of(scored)
+    assert "HashJoin" not in plan and "SortMergeJoin" not in plan
