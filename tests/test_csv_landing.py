@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from lakemart.plans.csv_landing import land_csv, marketplace_drops_to_gold
 from lakemart.plans.layers import Lake
 from lakemart.plans.marketplace import order_details
-from lakemart.sources.files import csv_export
+from lakemart.sources.files import csv_export, csv_scan, value_types
 from lakemart.sources.tables import MARKETPLACE_TABLES, Tables
 
 
@@ -30,6 +30,28 @@ def test_columns_widen_over_drops_and_keep_their_values(spark):
                    ("2024-01-02", "A7", "2024-02-03", 6.5, None, "true"), ("2024-01-03", "8", None, None, None, None)}
 
 
+def test_types_of_text_values(spark):
+    # made-up columns for the test, each with the type that its values have as text
+    columns = {
+        "bigint": ["0", "-12", None, "9223372036854775807"], "double": ["1.5", "-0.0", "1.0E10", "NaN"],
+        "date": ["2024-02-29", None, "0001-01-01", "1999-12-31"],
+        "timestamp_ntz": ["2024-01-05 10:00:00", "2024-01-05 10:00:00.100000", "2024-01-05 10:00:00.123456", None],
+        "none": [None] * 4,
+    }
+    text = ["007", "+5", "9223372036854775808", " 5", "5\n", "1e3", "1.50", "2024-02-30", "2024-1-5", "2024-01-05T10:00:00", "2024-01-05 25:00:00", ""]
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} string" for c in columns))
+    assert value_types(df, without_values=None) == {c: None if c == "none" else c for c in columns}
+    for odd in text:
+        assert value_types(spark.createDataFrame([(odd, "1"), (odd, "1.5")], "odd string, mixed string")) == {"odd": "string", "mixed": "string"}
+
+
+def test_rows_of_one_task_are_exported_as_several_files(spark, tmp_path):
+    csv_export(spark.range(450_000).coalesce(1), f"{tmp_path}/rows")
+    back = csv_scan(spark, f"{tmp_path}/rows")
+    assert len(back.inputFiles()) == 3
+    assert back.dtypes == [("id", "bigint")] and back.distinct().count() == back.count() == 450_000
+
+
 def test_drops_give_the_same_fact_as_the_raw_tables(spark, sf001):
     t = Tables(spark, sf001)
     lake = Lake.fresh(spark, "t_drops")
