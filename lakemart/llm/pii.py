@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from math import isqrt
 from operator import or_
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -217,6 +218,14 @@ def examples(located: DataFrame) -> DataFrame:
             .agg(F.count("*").cast("double").alias("weight")))
 
 
+def split_bins(rows: int) -> int:
+    """How many bins a feature needs for the trees to take their split points from all rows.
+
+    Spark ML takes them from a sample once there are more rows than 10,000 and the square of the bins.
+    """
+    return 32 if rows <= 10_000 else isqrt(rows - 1) + 1
+
+
 def fit(located: DataFrame) -> PiiModel:
     """Learn from all candidates of the corpus and from made-up phrases, which keep their share however large the corpus is."""
     rows = stored(examples(located))  # read once for each level of each tree
@@ -224,7 +233,8 @@ def fit(located: DataFrame) -> PiiModel:
     share = max(1.0, PHRASE_SHARE * total.get(False, 0.0) / total[True])
     rows = rows.withColumn("weight", F.col("weight") * F.when(F.col("made_up"), share).otherwise(1.0))
     known = rows.where("not kept_back").withColumn("vector", array_to_vector("features"))
-    model = PiiModel(GBTClassifier(featuresCol="vector", weightCol="weight", maxIter=12, maxDepth=5, seed=5).fit(known), {})
+    trees = GBTClassifier(featuresCol="vector", weightCol="weight", maxIter=12, maxDepth=5, maxBins=split_bins(known.count()), seed=5)
+    model = PiiModel(trees.fit(known), {})
     curve = (model.probability(rows.where("kept_back")).groupBy("kind", F.floor(F.col("p") * 100).alias("p"))
              .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).orderBy(F.desc("p")).collect())
     for kind in GENERATORS:

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from lakemart.llm import licenses, line_dedup, merkle, packing, pieces, pii, vector_search
@@ -235,3 +236,16 @@ def test_personal_data_beyond_the_exact_formats(spark):
     assert [masked[i] for i in range(len(texts))] == list(texts.values())
     assert masked[50] == " ".join(["[EMAIL], [IP]"] * 20_000)
     assert masked[51] == "é" * 1500 + " [EMAIL] " + "ü" * 1100
+
+
+def test_the_trees_take_their_split_points_from_all_candidates(spark, monkeypatch):
+    """The seed only matters where Spark ML draws a sample of the rows. The candidates are made up."""
+    others = [F.lit(0.0)] * (len(pii.FEATURES) - 1)
+    located = spark.range(16_000).select(
+        "id", F.lit(0).alias("version"), F.lit(0).alias("start"), F.lit(1).alias("end"), F.lit("number").alias("kind"),
+        F.array(F.col("id").cast("double"), *others).alias("features"), (F.col("id") > 8_003).alias("touches"))
+    found = []
+    for seed in (1, 2):
+        monkeypatch.setattr(pii, "GBTClassifier", lambda s=seed, **given: GBTClassifier(**given | {"seed": s, "maxIter": 1}))
+        found.append(re.findall(r"feature \d+ <= [\d.E]+", pii.fit(located).trees.trees[0].toDebugString))
+    assert found[0] == found[1] != []
